@@ -14,3 +14,22 @@ Streaming versions of the incremental jobs).
 """
 
 __all__ = ["functions", "sources", "operators", "plans", "streaming"]
+
+
+def _ship_by_value() -> None:
+    """Send this package's functions to Python workers by value.
+
+    The few pandas task functions (``mapInPandas`` and streaming state
+    handlers) then run on executors that do not have the package installed.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    try:
+        cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    except ValueError:
+        pass
+
+
+_ship_by_value()
