@@ -50,7 +50,7 @@ log = logging.getLogger(__name__)
 
 DEFAULT_BLOCK_EDGES = 1 << 20
 DEFAULT_TELEPORT = 0.01
-STATE_COLUMNS = ["id", "out_weight", "blocks", "has_in", "seed", "rank"]
+STATE_COLUMNS = ["id", "out_weight", "blocks", "has_in", "seed", "rank", "prev"]
 
 
 @dataclass
@@ -153,7 +153,13 @@ def build_link_graph(
 
 def initial_state(graph: LinkGraph) -> DataFrame:
     """Every vertex with rank 1/N."""
-    return graph.vertices.withColumn("rank", F.lit(1.0 / graph.n) if graph.n else F.lit(0.0))
+    start = F.lit(1.0 / graph.n) if graph.n else F.lit(0.0)
+    return graph.vertices.withColumn("rank", start).withColumn("prev", F.lit(None).cast("double"))
+
+
+def seed_state(graph: LinkGraph) -> DataFrame:
+    """Every vertex with its teleport share as rank (a start for seeded models)."""
+    return graph.vertices.withColumn("rank", F.col("seed")).withColumn("prev", F.lit(None).cast("double"))
 
 
 def messages(graph: LinkGraph, state: DataFrame, hand_back: float = 0.0) -> DataFrame:
@@ -255,6 +261,8 @@ class RankRun:
       last hand-back.
     * ``drop`` -- ``r' = (1-a) * sum r(u)/out(u) + a s`` for vertices with an
       in-edge only; the mass of dangling vertices is lost.
+    * ``stationary`` -- the same map as the textbook iterate, stored with the
+      hand-back already applied, iterated by ``converge`` to its fixed point.
     """
 
     spark: SparkSession
@@ -298,11 +306,18 @@ class RankRun:
         return float(self.spark.read.parquet(self.commit_path(k)).first()["dangling_mass"])
 
     def _stats(self, state: DataFrame) -> tuple[float, float]:
+        row = self._full_stats(state)
+        return row["s"], row["d"]
+
+    def _full_stats(self, state: DataFrame) -> dict:
         row = state.agg(
             F.coalesce(F.sum("rank"), F.lit(0.0)).alias("s"),
             F.coalesce(F.sum(F.when(F.col("out_weight") == 0, F.col("rank"))), F.lit(0.0)).alias("d"),
+            F.min("rank").alias("lo"),
+            F.min(F.when(F.col("rank") > 0, F.col("rank"))).alias("lo_pos"),
+            F.coalesce(F.sum(F.abs(F.col("rank") - F.coalesce(F.col("prev"), F.lit(0.0)))), F.lit(0.0)).alias("delta"),
         ).first()
-        return float(row["s"]), float(row["d"])
+        return {k: (None if row[k] is None else float(row[k])) for k in ("s", "d", "lo", "lo_pos", "delta")}
 
     def _commit(self, k: int, dangling_mass: float, rank_sum: float, delta: float | None = None) -> None:
         row = [
@@ -326,6 +341,8 @@ class RankRun:
 
     def start(self, state: DataFrame, iteration: int = 0, dangling_mass: float = 0.0) -> "RankRun":
         """Save ``state`` as iteration ``iteration`` and commit it with its dangling mass."""
+        if "prev" not in state.columns:
+            state = state.withColumn("prev", F.lit(None).cast("double"))
         state.select(*STATE_COLUMNS).write.mode("overwrite").parquet(self.ranks_path(iteration))
         rank_sum, _ = self._stats(self.state(iteration))
         self._commit(iteration, dangling_mass, rank_sum)
@@ -357,6 +374,43 @@ class RankRun:
             k += 1
         return self
 
+    def converge(
+        self, *, rel_tol: float = 1e-6, abs_tol: float = 0.0, max_iterations: int = 10_000
+    ) -> int:
+        """Iterate the stationary model until the result meets the precision.
+
+        Model: ``x = (1-a) * (sum x(u)/out(u) + D s) + a s`` with D the mass on
+        dangling vertices. For this column-stochastic map the L1 error after
+        an iteration is at most ``(1-a)/a`` times the L1 change it made, so
+        iteration stops once that bound is below ``abs_tol`` or below
+        ``rel_tol`` times half the smallest positive value, which bounds
+        every vertex's error. Returns the iterations used.
+        """
+        if self.model != "stationary":
+            raise ValueError("converge() needs model='stationary'")
+        k = self.last_committed()
+        state = self.state(k)
+        stats = self._full_stats(state)
+        c = 1.0 - self.teleport
+        used = 0
+        while used < max_iterations:
+            extra = c * stats["d"]
+            new = step(self.graph, state, teleport=self.teleport, keep="all", extra_teleport=extra)
+            new.select(*STATE_COLUMNS).write.mode("overwrite").parquet(self.ranks_path(k + 1))
+            state = self.state(k + 1)
+            stats = self._full_stats(state)
+            self._commit(k + 1, stats["d"], stats["s"], stats["delta"])
+            k += 1
+            used += 1
+            bound = c / (1.0 - c) * stats["delta"]
+            floor = 0.5 * rel_tol * (stats["lo_pos"] or 0.0)
+            if bound <= max(abs_tol, floor):
+                break
+        else:
+            log.warning("run %s: precision not reached after %d iterations", self.run_id, used)
+        self.iterations_used = used
+        return used
+
     def _dangling_seed_share(self) -> float:
         if not hasattr(self, "_dss"):
             row = self.graph.vertices.agg(
@@ -378,5 +432,7 @@ def open_run(
     """A run at ``root``; starts from 1/N unless a committed iteration exists there."""
     run = RankRun(spark, root.rstrip("/"), graph, teleport, model, run_id)
     if not path_exists(spark, f"{run.root}/commits") or not run.committed_iterations():
-        run.start(initial_state(graph), 0, 0.0)
+        start = seed_state(graph) if model == "stationary" else initial_state(graph)
+        _, dangling = run._stats(start) if model == "stationary" else (0.0, 0.0)
+        run.start(start, 0, dangling)
     return run
