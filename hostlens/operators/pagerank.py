@@ -36,15 +36,16 @@ Two models are provided, as documented on ``RankRun``:
 from __future__ import annotations
 
 import datetime as dt
+import json
 import logging
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hostlens.operators.graph import edge_pairs
-from hostlens.workspace import list_dir, path_exists
+from hostlens.workspace import list_dir, path_exists, read_small_file, write_small_file
 
 log = logging.getLogger(__name__)
 
@@ -242,15 +243,23 @@ class Commit:
     delta: float | None = None
 
 
+COMMIT_SCHEMA = (
+    "run_id string, iteration int, committed_at timestamp_ntz, dangling_mass double, teleport double, "
+    "rank_sum double, dangling_rank double, min_rank double, min_positive_rank double, delta double"
+)
+
+
 @dataclass
 class RankRun:
     """A PageRank run whose state is saved after every iteration.
 
     Layout below ``root``: ``ranks/iteration=<k>/`` (the state after
-    iteration k) and ``commits/iteration=<k>/`` (one row: run_id,
-    iteration, committed_at, dangling_mass, teleport, rank_sum, delta). A
-    state without its commit row is incomplete and never used, so a stop
-    at any point resumes from the last commit.
+    iteration k, a Parquet table) and ``commits/iteration=<k>.json`` (one
+    record: run_id, iteration, committed_at, dangling_mass, teleport and
+    the sums observed while the state was written). The commit record is
+    written only after the state is complete, atomically, so a state
+    without one is never used and a stop at any point resumes from the
+    last commit.
 
     ``model``:
 
@@ -277,15 +286,20 @@ class RankRun:
         return f"{self.root}/ranks/iteration={k}"
 
     def commit_path(self, k: int) -> str:
-        return f"{self.root}/commits/iteration={k}"
+        return f"{self.root}/commits/iteration={k}.json"
 
     def committed_iterations(self) -> list[int]:
         names = list_dir(self.spark, f"{self.root}/commits")
-        return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("iteration="))
+        return sorted(
+            int(n[len("iteration=") : -len(".json")]) for n in names if n.startswith("iteration=") and n.endswith(".json")
+        )
 
     def commits(self) -> DataFrame:
-        """The commit rows of this run, one per committed iteration."""
-        return self.spark.read.parquet(f"{self.root}/commits")
+        """The commit records of this run, one row per committed iteration."""
+        return self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/commits/iteration=*.json")
+
+    def commit_record(self, k: int) -> dict:
+        return json.loads(read_small_file(self.spark, self.commit_path(k)))
 
     def state(self, k: int) -> DataFrame:
         return self.spark.read.parquet(self.ranks_path(k)).select(*STATE_COLUMNS)
@@ -303,49 +317,43 @@ class RankRun:
 
     def dangling_mass(self, k: int | None = None) -> float:
         k = self.last_committed() if k is None else k
-        return float(self.spark.read.parquet(self.commit_path(k)).first()["dangling_mass"])
-
-    def _stats(self, state: DataFrame) -> tuple[float, float]:
-        row = self._full_stats(state)
-        return row["s"], row["d"]
-
-    def _full_stats(self, state: DataFrame) -> dict:
-        row = state.agg(
-            F.coalesce(F.sum("rank"), F.lit(0.0)).alias("s"),
-            F.coalesce(F.sum(F.when(F.col("out_weight") == 0, F.col("rank"))), F.lit(0.0)).alias("d"),
-            F.min("rank").alias("lo"),
-            F.min(F.when(F.col("rank") > 0, F.col("rank"))).alias("lo_pos"),
+        return float(self.commit_record(k)["dangling_mass"])
+
+    def _write_state(self, k: int, state: DataFrame) -> dict:
+        """Write the state of iteration k, observing its sums in the same pass."""
+        obs = Observation(f"rank-state-{k}")
+        observed = state.select(*STATE_COLUMNS).observe(
+            obs,
+            F.coalesce(F.sum("rank"), F.lit(0.0)).alias("rank_sum"),
+            F.coalesce(F.sum(F.when(F.col("out_weight") == 0, F.col("rank"))), F.lit(0.0)).alias("dangling_rank"),
+            F.min("rank").alias("min_rank"),
+            F.min(F.when(F.col("rank") > 0, F.col("rank"))).alias("min_positive_rank"),
             F.coalesce(F.sum(F.abs(F.col("rank") - F.coalesce(F.col("prev"), F.lit(0.0)))), F.lit(0.0)).alias("delta"),
-        ).first()
-        return {k: (None if row[k] is None else float(row[k])) for k in ("s", "d", "lo", "lo_pos", "delta")}
-
-    def _commit(self, k: int, dangling_mass: float, rank_sum: float, delta: float | None = None) -> None:
-        row = [
-            (
-                self.run_id,
-                k,
-                dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
-                float(dangling_mass),
-                float(self.teleport),
-                float(rank_sum),
-                None if delta is None else float(delta),
-            )
-        ]
-        schema = (
-            "run_id string, iteration int, committed_at timestamp_ntz, dangling_mass double, "
-            "teleport double, rank_sum double, delta double"
         )
-        self.spark.createDataFrame(row, schema).coalesce(1).write.mode("overwrite").parquet(self.commit_path(k))
-        self.history.append(Commit(k, dangling_mass, rank_sum, delta))
+        observed.write.mode("overwrite").parquet(self.ranks_path(k))
+        return {key: (None if v is None else float(v)) for key, v in obs.get.items()}
+
+    def _commit(self, k: int, dangling_mass: float, stats: dict) -> None:
+        record = {
+            "run_id": self.run_id,
+            "iteration": k,
+            "committed_at": dt.datetime.now(dt.timezone.utc).replace(tzinfo=None).isoformat(),
+            "dangling_mass": float(dangling_mass),
+            "teleport": float(self.teleport),
+            **stats,
+        }
+        write_small_file(self.spark, self.commit_path(k), json.dumps(record) + "\n")
+        self.history.append(Commit(k, dangling_mass, stats["rank_sum"], stats.get("delta")))
         log.info("run %s: committed iteration %d (dangling mass %.6g)", self.run_id, k, dangling_mass)
 
     def start(self, state: DataFrame, iteration: int = 0, dangling_mass: float = 0.0) -> "RankRun":
         """Save ``state`` as iteration ``iteration`` and commit it with its dangling mass."""
         if "prev" not in state.columns:
             state = state.withColumn("prev", F.lit(None).cast("double"))
-        state.select(*STATE_COLUMNS).write.mode("overwrite").parquet(self.ranks_path(iteration))
-        rank_sum, _ = self._stats(self.state(iteration))
-        self._commit(iteration, dangling_mass, rank_sum)
+        stats = self._write_state(iteration, state)
+        if self.model == "stationary":
+            dangling_mass = stats["dangling_rank"]
+        self._commit(iteration, dangling_mass, stats)
         return self
 
     def _hand_back(self, dangling_mass: float) -> float:
@@ -356,21 +364,22 @@ class RankRun:
 
     def advance(self, until: int) -> "RankRun":
         """Run iterations after the last commit up to ``until`` (inclusive)."""
+        if self.model == "stationary":
+            raise ValueError("use converge() for the stationary model")
         k = self.last_committed()
+        record = self.commit_record(k)
+        dangling, dangling_rank = float(record["dangling_mass"]), float(record["dangling_rank"])
         state = self.state(k)
-        dangling = self.dangling_mass(k)
-        _, dangling_rank = self._stats(state)
+        keep = "linked" if self.model == "drop" else "all"
         while k < until:
             hand = self._hand_back(dangling)
-            # mass that dangling vertices hold after the hand-back of this iteration
+            # mass the dangling vertices hold once this iteration's hand-back is applied
             next_dangling = dangling_rank + hand * self._dangling_seed_share()
-            keep = "linked" if self.model == "drop" else "all"
             new = step(self.graph, state, teleport=self.teleport, hand_back=hand, keep=keep)
-            new.select(*STATE_COLUMNS).write.mode("overwrite").parquet(self.ranks_path(k + 1))
+            stats = self._write_state(k + 1, new)
+            self._commit(k + 1, next_dangling, stats)
             state = self.state(k + 1)
-            rank_sum, dangling_rank = self._stats(state)
-            self._commit(k + 1, next_dangling, rank_sum)
-            dangling = next_dangling
+            dangling, dangling_rank = next_dangling, stats["dangling_rank"]
             k += 1
         return self
 
@@ -389,21 +398,20 @@ class RankRun:
         if self.model != "stationary":
             raise ValueError("converge() needs model='stationary'")
         k = self.last_committed()
+        dangling = float(self.commit_record(k)["dangling_rank"])
         state = self.state(k)
-        stats = self._full_stats(state)
         c = 1.0 - self.teleport
         used = 0
         while used < max_iterations:
-            extra = c * stats["d"]
-            new = step(self.graph, state, teleport=self.teleport, keep="all", extra_teleport=extra)
-            new.select(*STATE_COLUMNS).write.mode("overwrite").parquet(self.ranks_path(k + 1))
+            new = step(self.graph, state, teleport=self.teleport, keep="all", extra_teleport=c * dangling)
+            stats = self._write_state(k + 1, new)
+            self._commit(k + 1, stats["dangling_rank"], stats)
             state = self.state(k + 1)
-            stats = self._full_stats(state)
-            self._commit(k + 1, stats["d"], stats["s"], stats["delta"])
+            dangling = stats["dangling_rank"]
             k += 1
             used += 1
             bound = c / (1.0 - c) * stats["delta"]
-            floor = 0.5 * rel_tol * (stats["lo_pos"] or 0.0)
+            floor = 0.5 * rel_tol * (stats["min_positive_rank"] or 0.0)
             if bound <= max(abs_tol, floor):
                 break
         else:
@@ -433,6 +441,5 @@ def open_run(
     run = RankRun(spark, root.rstrip("/"), graph, teleport, model, run_id)
     if not path_exists(spark, f"{run.root}/commits") or not run.committed_iterations():
         start = seed_state(graph) if model == "stationary" else initial_state(graph)
-        _, dangling = run._stats(start) if model == "stationary" else (0.0, 0.0)
-        run.start(start, 0, dangling)
+        run.start(start, 0, 0.0)
     return run

@@ -139,7 +139,7 @@ def mass_invariant_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     result = batch_pagerank(spark, tables_dir, "pagerank-invariant")
     a = result.ranks.teleport
     return result.ranks.commits().select(
-        "iteration",
+        F.col("iteration").cast("int").alias("iteration"),
         "rank_sum",
         "dangling_mass",
         (F.col("rank_sum") + F.lit(1.0 - a) * F.col("dangling_mass")).alias("total"),
