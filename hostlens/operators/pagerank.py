@@ -115,39 +115,49 @@ def build_link_graph(
     """
     spark = edges.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    pairs = edge_pairs(edges).select(
-        "src", "dst", (F.lit(1.0) if distinct else F.col("lines").cast("double")).alias("weight")
+    # Pairs feed both the vertex table and the edge blocks: aggregate them once.
+    pairs = (
+        edge_pairs(edges)
+        .select("src", "dst", (F.lit(1.0) if distinct else F.col("lines").cast("double")).alias("weight"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    verts = _vertex_table(pairs, block_edges)
-    links = pairs.join(verts.select(F.col("id").alias("src"), "blocks"), "src").select(
-        "src",
-        F.pmod(F.xxhash64("dst"), F.col("blocks")).cast("int").alias("block"),
-        "dst",
-        "weight",
-    )
-    if store_path:
-        verts.write.parquet(f"{store_path}/vertices")
-        links.write.parquet(f"{store_path}/links")
-        verts = spark.read.parquet(f"{store_path}/vertices")
-        links = spark.read.parquet(f"{store_path}/links")
-    verts = verts.persist(StorageLevel.MEMORY_AND_DISK)
-    counts = verts.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("out_weight") == 0).alias("d")).first()
-    n, dangling = int(counts["n"]), int(counts["d"])
+    try:
+        verts = _vertex_table(pairs, block_edges)
+        obs = Observation("link-graph")
+        counted = verts.observe(
+            obs, F.count(F.lit(1)).alias("n"), F.count_if(F.col("out_weight") == 0).alias("dangling")
+        )
+        if store_path:
+            counted.write.parquet(f"{store_path}/vertices")
+            verts = spark.read.parquet(f"{store_path}/vertices")
+        else:
+            verts = verts.persist(StorageLevel.MEMORY_AND_DISK)
+            counted.write.format("noop").mode("overwrite").save()
+        n, dangling = int(obs.get["n"]), int(obs.get["dangling"])
+        links = pairs.join(verts.select(F.col("id").alias("src"), "blocks"), "src").select(
+            "src",
+            F.pmod(F.xxhash64("dst"), F.col("blocks")).cast("int").alias("block"),
+            "dst",
+            "weight",
+        )
+        if store_path:
+            links.write.parquet(f"{store_path}/links")
+            links = spark.read.parquet(f"{store_path}/links")
+        links = links.repartition(parts, "src", "block").persist(StorageLevel.MEMORY_AND_DISK)
+        links.count()
+    finally:
+        pairs.unpersist()
     if seeds is not None:
         marked = verts.join(seeds.select("id").distinct().withColumn("_seed", F.lit(True)), "id", "left")
-        s = marked.agg(F.count_if(F.col("_seed"))).first()[0]
+        s = int(marked.agg(F.count_if(F.col("_seed"))).first()[0])
         share = F.when(F.col("_seed"), F.lit(1.0 / s) if s else F.lit(0.0)).otherwise(F.lit(0.0))
         seeded = marked.select("id", "out_weight", "blocks", "has_in", share.alias("seed"))
-        n_seeds = int(s)
+        n_seeds = s
     else:
         norm = num_vertices or n
         seeded = verts.withColumn("seed", F.lit(1.0 / norm) if norm else F.lit(0.0))
         n_seeds = n
     seeded = seeded.persist(StorageLevel.MEMORY_AND_DISK)
-    seeded.count()
-    verts.unpersist()
-    links = links.repartition(parts, "src", "block").persist(StorageLevel.MEMORY_AND_DISK)
-    links.count()
     id_type = "string" if edges.schema["src"].dataType.simpleString() == "string" else "long"
     return LinkGraph(seeded, links, num_vertices or n, dangling, n_seeds, parts, id_type)
 
