@@ -69,3 +69,24 @@ def write_single_text_file(
     finally:
         lines.unpersist()
     return path
+
+
+def expand_counts(df: DataFrame, count: str, chunk: int = 1 << 16) -> DataFrame:
+    """One row per unit of ``count`` (the inverse of counting identical rows).
+
+    A row with a huge count is first cut into chunks of at most ``chunk``
+    copies, the chunks are spread over all partitions, and only then
+    expanded, so no single task or array ever holds one row's full count.
+    """
+    cols = [c for c in df.columns if c != count]
+    n = F.col(count).cast("long")
+    chunks = df.select(
+        *cols,
+        n.alias("_n"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / F.lit(chunk)).cast("long"))).alias("_chunk"),
+    )
+    sizes = chunks.select(
+        *cols, F.least(F.lit(chunk).cast("long"), F.col("_n") - F.col("_chunk") * F.lit(chunk)).alias("_size")
+    )
+    spread = sizes.repartition(df.sparkSession.sparkContext.defaultParallelism)
+    return spread.select(*cols, F.explode(F.array_repeat(F.lit(0), F.col("_size").cast("int"))).alias("_one")).drop("_one")

@@ -37,8 +37,7 @@ def write_daily_counts(clicks: DataFrame, path: str) -> str:
     """
     daily = ops.count_clicks(ops.click_hosts(clicks), by=["log_day"])
     (
-        daily.repartition("log_day", "host")
-        .write.mode("overwrite")
+        daily.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("log_day")
         .parquet(path)

@@ -203,3 +203,13 @@ def test_report_plan_prunes_before_the_shuffle(spark, sf0001):
 def test_click_scan_reads_only_needed_columns(spark, sf0001):
     plan = cs._counts(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<line:string>" in plan
+
+
+def test_expand_counts_splits_large_counts(spark):
+    from hostlens.operators.ordering import expand_counts
+
+    df = spark.createDataFrame([("a", 10), ("b", 1), ("c", 7)], "k string, n long")
+    out = expand_counts(df, "n", chunk=3)
+    got = {r["k"]: r["c"] for r in out.groupBy("k").agg(F.count("*").alias("c")).collect()}
+    assert got == {"a": 10, "b": 1, "c": 7}
+    assert out.columns == ["k"]
