@@ -27,7 +27,7 @@ class InDegreeStream:
 
     @property
     def pairs(self) -> BatchLog:
-        return BatchLog(f"{self.root}/pairs")
+        return BatchLog(f"{self.root}/pairs", ["src", "dst"])
 
     @property
     def quarantine(self) -> BatchLog:
