@@ -191,6 +191,44 @@ def messages(graph: LinkGraph, state: DataFrame, hand_back: float = 0.0) -> Data
     )
 
 
+def handed_back(state: DataFrame, hand_back: float) -> DataFrame:
+    """Every vertex's rank plus its share of the handed-back dangling mass.
+
+    ``hand_back`` is the damped dangling mass ``(1-a) L``; each vertex gains
+    ``hand_back * seed`` (``(1-a) L / N`` with the uniform teleport).
+    """
+    return state.withColumn("rank", F.col("rank") + F.lit(hand_back) * F.col("seed"))
+
+
+def dangling_mass(state: DataFrame, hand_back: float = 0.0) -> DataFrame:
+    """One row: ``dangling_vertices`` and the rank they hold once ``hand_back`` is applied."""
+    dangling = F.col("out_weight") == 0
+    p = F.col("rank") + F.lit(hand_back) * F.col("seed")
+    return state.agg(
+        F.count_if(dangling).alias("dangling_vertices"),
+        F.coalesce(F.sum(F.when(dangling, p)), F.lit(0.0)).alias("dangling_mass"),
+    )
+
+
+def line_contributions(lines: DataFrame, state: DataFrame, hand_back: float = 0.0) -> DataFrame:
+    """Rank carried by every edge line ``(.., src, dst)``: ``p(src) / out_weight(src)``.
+
+    ``lines`` keeps all its columns and gains ``mass``; parallel lines each
+    carry their own share, so per source the masses add up to ``p(src)``.
+    """
+    unit = state.where(F.col("out_weight") > 0).select(
+        F.col("id").alias("src"),
+        ((F.col("rank") + F.lit(hand_back) * F.col("seed")) / F.col("out_weight")).alias("mass"),
+    )
+    return lines.join(unit, "src")
+
+
+def apply_teleport(incoming: DataFrame, teleport: float, extra: float = 0.0) -> DataFrame:
+    """``rank = (1-a) * mass + (a + extra) * seed`` for rows with ``mass`` and ``seed``."""
+    rank = F.lit(1.0 - teleport) * F.col("mass") + F.lit(teleport + extra) * F.col("seed")
+    return incoming.withColumn("rank", rank)
+
+
 def incoming_mass(graph: LinkGraph, state: DataFrame, hand_back: float = 0.0) -> DataFrame:
     """Total mass into every vertex with at least one in-edge: ``(id, mass)``."""
     return messages(graph, state, hand_back).groupBy("id").agg(F.sum("mass").alias("mass"))
@@ -238,8 +276,9 @@ def step(
         F.max("prev").alias("prev"),
         F.sum("mass").alias("mass"),
     )
-    rank = F.lit(1.0 - teleport) * F.col("mass") + F.lit(teleport + extra_teleport) * F.col("seed")
-    return grouped.select("id", "out_weight", "blocks", "has_in", "seed", rank.alias("rank"), "prev")
+    return apply_teleport(grouped, teleport, extra_teleport).select(
+        "id", "out_weight", "blocks", "has_in", "seed", "rank", "prev"
+    )
 
 
 # ------------------------------------------------------------------ runs
@@ -453,3 +492,31 @@ def open_run(
         start = seed_state(graph) if model == "stationary" else initial_state(graph)
         run.start(start, 0, 0.0)
     return run
+
+
+def pagerank(
+    edges: DataFrame,
+    root: str,
+    *,
+    iterations: int = 7,
+    teleport: float = DEFAULT_TELEPORT,
+    num_vertices: int | None = None,
+    distinct_edges: bool = False,
+    dangling: str = "deferred",
+    block_edges: int = DEFAULT_BLOCK_EDGES,
+) -> DataFrame:
+    """PageRank of ``edges (src, dst)`` in one call: ``(id, rank)``.
+
+    ``dangling``: ``"deferred"`` (stored ranks, hand-back pending),
+    ``"textbook"`` (deferred plus the last hand-back) or ``"drop"``
+    (dangling mass lost; only vertices with an in-edge). State is saved
+    under ``root`` after every iteration, so calling again with the same
+    ``root`` resumes instead of starting over.
+    """
+    spark = edges.sparkSession
+    model = "drop" if dangling == "drop" else "deferred"
+    graph = build_link_graph(
+        edges, distinct=distinct_edges, block_edges=block_edges, num_vertices=num_vertices, store_path=f"{root}/graph"
+    )
+    run = open_run(spark, f"{root}/state", graph, teleport=teleport, model=model).advance(iterations)
+    return run.textbook_ranks(iterations) if dangling == "textbook" else run.ranks(iterations)

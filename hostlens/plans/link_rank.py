@@ -17,9 +17,12 @@ from hostlens.operators.pagerank import (
     LinkGraph,
     RankRun,
     build_link_graph,
+    handed_back,
     incoming_mass,
+    line_contributions,
     open_run,
 )
+from hostlens.operators.pagerank import dangling_mass as dangling_mass_of
 from hostlens.plans.link_graph import VALID_EDGES_SQL, edge_lines, vertex_hosts
 from hostlens.sources.clicks import read_click_log
 from hostlens.sources.edges import edge_line_rejects, read_edge_list
@@ -258,6 +261,11 @@ class SavedStart:
     state: DataFrame
     graph: LinkGraph
 
+    @property
+    def hand_back(self) -> float:
+        """The damped dangling mass ``(1-a) L`` still to hand back."""
+        return (1.0 - self.teleport) * self.dangling_mass
+
 
 def committed_start(
     rank_state: DataFrame, rank_commits: DataFrame, graph: LinkGraph, run_id: str | None = None
@@ -296,43 +304,29 @@ def _saved_start(spark: SparkSession, tables_dir: str, run: RunDir) -> SavedStar
     return committed_start(read_table(spark, tables_dir, "rank_state"), read_table(spark, tables_dir, "rank_commits"), graph)
 
 
-def _handed_back(start: SavedStart) -> F.Column:
-    """p = r + (1-a) L s: the saved rank with the pending hand-back applied."""
-    return F.col("rank") + F.lit((1.0 - start.teleport) * start.dangling_mass) * F.col("seed")
-
-
 def redistribute_dangling(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Saved ranks with the committed dangling mass handed back."""
     start = _saved_start(spark, tables_dir, new_run(spark, "redistribute-dangling"))
-    return start.state.select("id", _handed_back(start).alias("rank"))
+    return handed_back(start.state, start.hand_back).select("id", "rank")
 
 
 def dangling_mass(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of dangling vertices and the handed-back rank they hold."""
     start = _saved_start(spark, tables_dir, new_run(spark, "dangling-mass"))
-    dangling = F.col("out_weight") == 0
-    return start.state.agg(
-        F.count_if(dangling).alias("dangling_vertices"),
-        F.coalesce(F.sum(F.when(dangling, _handed_back(start))), F.lit(0.0)).alias("dangling_mass"),
-    )
+    return dangling_mass_of(start.state, start.hand_back)
 
 
 def link_contributions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rank each valid edge line carries from the saved state."""
-    run = new_run(spark, "link-contributions")
-    start = _saved_start(spark, tables_dir, run)
-    unit = start.state.where(F.col("out_weight") > 0).select(
-        F.col("id").alias("src"), (_handed_back(start) / F.col("out_weight")).alias("mass")
-    )
+    start = _saved_start(spark, tables_dir, new_run(spark, "link-contributions"))
     lines = read_edge_list(edge_lines(spark, tables_dir), "long")
-    return lines.join(unit, "src").select("file_name", "line_no", "src", "dst", "mass")
+    return line_contributions(lines, start.state, start.hand_back).select("file_name", "line_no", "src", "dst", "mass")
 
 
 def incoming_mass_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total rank flowing into each vertex with an in-edge, from the saved state."""
     start = _saved_start(spark, tables_dir, new_run(spark, "incoming-mass"))
-    hand = (1.0 - start.teleport) * start.dangling_mass
-    return incoming_mass(start.graph, start.state, hand)
+    return incoming_mass(start.graph, start.state, start.hand_back)
 
 
 def _resume(spark: SparkSession, tables_dir: str, job: str, until: int | None) -> tuple[RankRun, RunDir, int]:

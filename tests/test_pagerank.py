@@ -177,3 +177,15 @@ def test_iteration_plan_keeps_edges_in_place(spark, scratch):
     assert "InMemoryTableScan" in plan
     assert "Python" not in plan
     _ = F
+
+
+def test_one_call_pagerank(spark, scratch):
+    from hostlens.operators.pagerank import pagerank
+
+    edges = golden_edges(spark)
+    close(ranks_dict(pagerank(edges, f"{scratch}/d")), DEFERRED[7], 5e-13)
+    close(ranks_dict(pagerank(edges, f"{scratch}/x", dangling="drop", distinct_edges=True)), DROP[7], 5e-13)
+    textbook = ranks_dict(pagerank(edges, f"{scratch}/t", dangling="textbook"))
+    assert abs(textbook[3] - 0.388177627586) < 5e-13
+    # calling again on the same folder resumes from the saved state
+    close(ranks_dict(pagerank(edges, f"{scratch}/d")), DEFERRED[7], 5e-13)
