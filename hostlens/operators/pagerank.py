@@ -38,6 +38,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import logging
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -94,27 +95,10 @@ def _vertex_table(pairs: DataFrame, block_edges: int) -> DataFrame:
     return grouped.select("id", "out_weight", blocks.alias("blocks"), "has_in")
 
 
-def build_link_graph(
-    edges: DataFrame,
-    *,
-    distinct: bool = False,
-    block_edges: int = DEFAULT_BLOCK_EDGES,
-    partitions: int | None = None,
-    store_path: str | None = None,
-    seeds: DataFrame | None = None,
-    num_vertices: int | None = None,
-) -> LinkGraph:
-    """Prepare ``edges (src, dst)`` for rank propagation.
-
-    ``distinct`` collapses parallel edges (weight 1) instead of adding their
-    weight. ``seeds`` (a frame of ``id``) restricts the teleport to those
-    vertices, equally; by default it is uniform. ``store_path`` writes the
-    prepared graph once, so the persisted copies can be rebuilt from it
-    after losing executors. ``num_vertices`` overrides N in the uniform
-    teleport (the vertex count is used otherwise).
-    """
-    spark = edges.sparkSession
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+def _prepare(
+    spark: SparkSession, edges: DataFrame, distinct: bool, block_edges: int, parts: int, store_path: str | None
+) -> tuple[DataFrame, DataFrame, int, int]:
+    """Aggregate pairs once; derive the vertex table and the persisted edge blocks."""
     # Pairs feed both the vertex table and the edge blocks: aggregate them once.
     pairs = (
         edge_pairs(edges)
@@ -147,6 +131,47 @@ def build_link_graph(
         links.count()
     finally:
         pairs.unpersist()
+    return verts, links, n, dangling
+
+
+def build_link_graph(
+    edges: DataFrame,
+    *,
+    distinct: bool = False,
+    block_edges: int = DEFAULT_BLOCK_EDGES,
+    partitions: int | None = None,
+    store_path: str | None = None,
+    seeds: DataFrame | None = None,
+    num_vertices: int | None = None,
+) -> LinkGraph:
+    """Prepare ``edges (src, dst)`` for rank propagation.
+
+    ``distinct`` collapses parallel edges (weight 1) instead of adding their
+    weight. ``seeds`` (a frame of ``id``) restricts the teleport to those
+    vertices, equally; by default it is uniform. ``store_path`` writes the
+    prepared graph once, so the persisted copies can be rebuilt from it
+    after losing executors. ``num_vertices`` overrides N in the uniform
+    teleport (the vertex count is used otherwise).
+    """
+    spark = edges.sparkSession
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    current = f"{store_path}/CURRENT" if store_path else None
+    if current and path_exists(spark, current):
+        # A graph stored by an earlier, interrupted run of the same job is reused as is.
+        build = f"{store_path}/{read_small_file(spark, current).strip()}"
+        verts = spark.read.parquet(f"{build}/vertices")
+        row = verts.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("out_weight") == 0).alias("d")).first()
+        n, dangling = int(row["n"]), int(row["d"])
+        links = spark.read.parquet(f"{build}/links").repartition(parts, "src", "block")
+        links = links.persist(StorageLevel.MEMORY_AND_DISK)
+        links.count()
+    else:
+        # Each build writes to its own folder and is recorded in CURRENT once complete.
+        name = f"build-{uuid.uuid4().hex[:12]}"
+        build = f"{store_path}/{name}" if store_path else None
+        verts, links, n, dangling = _prepare(spark, edges, distinct, block_edges, parts, build)
+        if current:
+            write_small_file(spark, current, name + "\n")
     if seeds is not None:
         marked = verts.join(seeds.select("id").distinct().withColumn("_seed", F.lit(True)), "id", "left")
         s = int(marked.agg(F.count_if(F.col("_seed"))).first()[0])
