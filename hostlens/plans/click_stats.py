@@ -215,7 +215,7 @@ def click_counts_merge_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.table()
 
 
-# ------------------------------------------------- DuckDB reference SQL
+# ------------------------------- DuckDB SQL stating the expected results
 
 DAILY_CLICK_COUNTS_SQL = f"""
 SELECT log_day, host, query, count(*) AS clicks

@@ -88,7 +88,7 @@ def top_hubs_by_in_degree(spark: SparkSession, tables_dir: str, n: int = 100) ->
     return head.join(vertex_hosts(spark, tables_dir), "id", "left").select("pos", "id", "in_distinct", "host")
 
 
-# ------------------------------------------------- DuckDB reference SQL
+# ------------------------------- DuckDB SQL stating the expected results
 
 # Valid edge lines with numeric ids, over a view named edge_lines.
 VALID_EDGES_SQL = """

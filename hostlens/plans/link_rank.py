@@ -377,7 +377,7 @@ def rank_state_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# ------------------------------------------------- DuckDB reference SQL
+# ------------------------------- DuckDB SQL stating the expected results
 
 
 def _edges_sql(id_type: str) -> str:
