@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import logging
 import uuid
 
@@ -13,7 +14,7 @@ from hostlens.operators import clicks as ops
 from hostlens.operators import sketches
 from hostlens.plans.click_report import ACCEPTED_CLICKS_SQL, CLICK_COUNTS_SQL, SWEEP_THRESHOLDS
 from hostlens.sources.clicks import read_click_log
-from hostlens.workspace import RunDir, list_dir, new_run, read_table
+from hostlens.workspace import RunDir, list_dir, new_run, read_small_file, read_table, write_small_file
 
 log = logging.getLogger(__name__)
 
@@ -128,8 +129,8 @@ class ClickCountsStore:
 
     * ``versions/<name>/`` -- complete counts tables
       ``(host, query, clicks, first_day, last_day)``, never modified;
-    * ``merged/log_day=<day>/`` -- the commit record of a merged day,
-      naming the version that includes it.
+    * ``merged/log_day=<day>.json`` -- the commit record of a merged day,
+      naming the version that includes it, written atomically.
 
     A merge writes a new version and only then its commit record, so a stop
     between the two leaves the day unmerged and it is merged again from the
@@ -144,15 +145,17 @@ class ClickCountsStore:
         self.root = root.rstrip("/")
 
     def merged_days(self) -> list[dt.date]:
-        names = [n for n in list_dir(self.spark, f"{self.root}/merged") if n.startswith("log_day=")]
-        return sorted(dt.date.fromisoformat(n.split("=", 1)[1]) for n in names)
+        names = [n for n in list_dir(self.spark, f"{self.root}/merged") if n.startswith("log_day=") and n.endswith(".json")]
+        return sorted(dt.date.fromisoformat(n[len("log_day=") : -len(".json")]) for n in names)
+
+    def _marker(self, day: dt.date) -> str:
+        return f"{self.root}/merged/log_day={day.isoformat()}.json"
 
     def _latest_version(self) -> str | None:
         days = self.merged_days()
         if not days:
             return None
-        marker = self.spark.read.parquet(f"{self.root}/merged/log_day={days[-1].isoformat()}")
-        return marker.first()["version"]
+        return json.loads(read_small_file(self.spark, self._marker(days[-1])))["version"]
 
     def table(self) -> DataFrame:
         version = self._latest_version()
@@ -181,11 +184,8 @@ class ClickCountsStore:
         )
         version = f"{self.root}/versions/{day.isoformat()}-{uuid.uuid4().hex[:8]}"
         merged.write.parquet(version)
-        marker = self.spark.createDataFrame(
-            [(version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
-            "version string, merged_at timestamp_ntz",
-        )
-        marker.coalesce(1).write.parquet(f"{self.root}/merged/log_day={day.isoformat()}")
+        record = {"log_day": day.isoformat(), "version": version, "merged_at": dt.datetime.now(dt.timezone.utc).isoformat()}
+        write_small_file(self.spark, self._marker(day), json.dumps(record) + "\n")
         return True
 
 

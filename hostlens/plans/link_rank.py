@@ -215,7 +215,7 @@ def pagerank_until_converged(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stationary PageRank of the numeric multigraph to relative 1e-6."""
     run = new_run(spark, "pagerank-converged")
     edges = read_edge_list(edge_lines(spark, tables_dir), "long").select("src", "dst")
-    ranks = stationary_ranks(spark, edges, run, rel_tol=1e-7)
+    ranks = stationary_ranks(spark, edges, run, rel_tol=1e-6)
     return ranks.ranks()
 
 
@@ -241,7 +241,7 @@ def trustrank(spark: SparkSession, tables_dir: str) -> DataFrame:
     seeds = vertex_hosts(spark, tables_dir).join(clean.select("host"), "host").select("id")
     run = new_run(spark, "trustrank")
     edges = read_edge_list(edge_lines(spark, tables_dir), "long").select("src", "dst")
-    ranks = stationary_ranks(spark, edges, run, seeds=seeds, abs_tol=1e-13, rel_tol=1e-7)
+    ranks = stationary_ranks(spark, edges, run, seeds=seeds, abs_tol=5e-13, rel_tol=1e-6)
     if not ranks.graph.seeds:
         return spark.createDataFrame([], "id bigint, trust double")
     return ranks.ranks().select("id", F.col("rank").alias("trust"))
