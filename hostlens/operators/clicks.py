@@ -173,3 +173,27 @@ def click_log_audit(click_log: DataFrame) -> DataFrame:
         F.sum(F.when(F.to_date("click_time") < F.col("log_day"), n).otherwise(zero)).alias("late"),
         F.sum(F.when(F.col("click_time").isNull(), n).otherwise(zero)).alias("no_time"),
     )
+
+
+def site_of(host: F.Column | str) -> F.Column:
+    """The site a host belongs to: lower case, without one leading 'www.'."""
+    col = F.col(host) if isinstance(host, str) else host
+    return F.regexp_replace(F.lower(col), r"^www\.", "")
+
+
+def host_alias_report(counts: DataFrame) -> DataFrame:
+    """The click report with the case and 'www.' spellings of a host merged.
+
+    ``(site, spellings, clicks, query, query_clicks)``: per site, how many
+    host spellings were seen, all their clicks, and the best query over the
+    merged counts (ties to the smallest query by UTF-8 bytes).
+    """
+    by_site = counts.withColumn("site", site_of("host"))
+    totals = by_site.groupBy("site").agg(
+        F.countDistinct("host").alias("spellings"), F.sum("clicks").alias("clicks")
+    )
+    merged = by_site.groupBy(F.col("site").alias("host"), "query").agg(F.sum("clicks").alias("clicks"))
+    best = best_query_per_host(merged).select(
+        F.col("host").alias("site"), "query", F.col("clicks").alias("query_clicks")
+    )
+    return totals.join(best, "site")

@@ -106,6 +106,11 @@ def clicked_hosts_without_vertex(spark: SparkSession, tables_dir: str) -> DataFr
     return host_clicks.join(mapped, "host", "left_anti")
 
 
+def host_alias_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The click report per site, merging case and 'www.' spellings of a host."""
+    return ops.host_alias_report(_counts(spark, tables_dir))
+
+
 # ------------------------------------------------------------ estimates
 
 
@@ -292,6 +297,14 @@ WHERE accepted AND host NOT IN (SELECT host FROM host_vertices WHERE host IS NOT
 GROUP BY host
 """
 
+HOST_ALIAS_REPORT_SQL = f"""
+WITH c AS (SELECT regexp_replace(lower(host), '^www\\.', '') AS site, host, query, clicks FROM ({CLICK_COUNTS_SQL})),
+t AS (SELECT site, count(DISTINCT host) AS spellings, sum(clicks) AS clicks FROM c GROUP BY site),
+m AS (SELECT site, query, sum(clicks) AS query_clicks FROM c GROUP BY site, query
+      QUALIFY row_number() OVER (PARTITION BY site ORDER BY sum(clicks) DESC, query) = 1)
+SELECT t.site, t.spellings, t.clicks, m.query, m.query_clicks FROM t JOIN m USING (site)
+"""
+
 CLICK_COUNTS_MERGE_DAY_SQL = f"""
 SELECT host, query, count(*) AS clicks, min(log_day) AS first_day, max(log_day) AS last_day
 FROM ({ACCEPTED_CLICKS_SQL}) WHERE accepted GROUP BY host, query

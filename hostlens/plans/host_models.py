@@ -37,6 +37,11 @@ def spam_host_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def host_link_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per mapped host: link authority, link shape and search traffic in one row."""
+    return spam_host_features(spark, tables_dir)
+
+
 def spam_host_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Spam probability for every mapped host, learnt from current verdicts."""
     features = spam_host_features(spark, tables_dir).cache()

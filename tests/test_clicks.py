@@ -186,6 +186,7 @@ CLICK_JOBS = [
     (cs.late_click_profile, cs.LATE_CLICK_PROFILE_SQL),
     (cs.click_log_audit, cs.CLICK_LOG_AUDIT_SQL),
     (cs.clicked_hosts_without_vertex, cs.CLICKED_HOSTS_WITHOUT_VERTEX_SQL),
+    (cs.host_alias_report, cs.HOST_ALIAS_REPORT_SQL),
 ]
 
 
@@ -213,3 +214,12 @@ def test_expand_counts_splits_large_counts(spark):
     got = {r["k"]: r["c"] for r in out.groupBy("k").agg(F.count("*").alias("c")).collect()}
     assert got == {"a": 10, "b": 1, "c": 7}
     assert out.columns == ["k"]
+
+
+def test_alias_report_merges_spellings(spark):
+    counts = spark.createDataFrame(
+        [("A.com", "x", 2), ("www.a.com", "y", 2), ("a.com", "x", 1), ("b.com", "z", 1)],
+        "host string, query string, clicks long",
+    )
+    got = {r["site"]: tuple(r)[1:] for r in ops.host_alias_report(counts).collect()}
+    assert got == {"a.com": (3, 5, "x", 3), "b.com": (1, 1, "z", 1)}
