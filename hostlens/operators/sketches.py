@@ -19,15 +19,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def approx_distinct_per_group(df: DataFrame, group: str, value: str, lg_k: int = 12) -> DataFrame:
-    """Estimated number of distinct ``value`` per ``group`` (``<group>, <value>_est``).
+def approx_distinct_per_group(df: DataFrame, group: str, value: str, out: str, lg_k: int = 12) -> DataFrame:
+    """Estimated number of distinct ``value`` per ``group``: ``(<group>, <out>)``.
 
     The sketch skips empty strings, so every value gets a fixed prefix: the
     mapping stays one-to-one and an empty value is counted like any other.
     """
     tagged = F.concat(F.lit("v:"), F.col(value))
     est = F.hll_sketch_estimate(F.hll_sketch_agg(tagged, lg_k)).cast("double")
-    return df.groupBy(group).agg(est.alias(f"{value}_est"))
+    return df.groupBy(group).agg(est.alias(out))
 
 
 def _misra_gries(counts: pd.Series, k: int) -> pd.Series:

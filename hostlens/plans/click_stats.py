@@ -116,7 +116,7 @@ def host_alias_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_distinct_queries_per_host(spark: SparkSession, tables_dir: str) -> DataFrame:
     """HLL estimate of distinct queries per host, in one pass over the log."""
-    return sketches.approx_distinct_per_group(ops.click_hosts(_clicks(spark, tables_dir)), "host", "query")
+    return sketches.approx_distinct_per_group(ops.click_hosts(_clicks(spark, tables_dir)), "host", "query", "queries_est")
 
 
 def approx_heavy_queries(spark: SparkSession, tables_dir: str, support: float = 0.001) -> DataFrame:

@@ -6,7 +6,7 @@ from hostlens.plans import click_stats as cs
 
 
 def test_distinct_queries_estimate_within_bounds(spark, sf001):
-    est = {r["host"]: r["query_est"] for r in cs.approx_distinct_queries_per_host(spark, sf001).collect()}
+    est = {r["host"]: r["queries_est"] for r in cs.approx_distinct_queries_per_host(spark, sf001).collect()}
     exact = {r["host"]: r["queries"] for r in cs.host_click_totals(spark, sf001).collect()}
     assert set(est) == set(exact)
     within5 = 0
