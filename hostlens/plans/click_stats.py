@@ -14,7 +14,7 @@ from hostlens.operators import clicks as ops
 from hostlens.operators import sketches
 from hostlens.plans.click_report import ACCEPTED_CLICKS_SQL, CLICK_COUNTS_SQL, SWEEP_THRESHOLDS
 from hostlens.sources.clicks import read_click_log
-from hostlens.workspace import RunDir, list_dir, new_run, read_small_file, read_table, write_small_file
+from hostlens.workspace import RunDir, list_dir, new_run, path_exists, read_small_file, read_table, write_small_file
 
 log = logging.getLogger(__name__)
 
@@ -132,22 +132,27 @@ class ClickCountsStore:
 
     Layout below ``root``:
 
-    * ``versions/<name>/`` -- complete counts tables
-      ``(host, query, clicks, first_day, last_day)``, never modified;
+    * ``days/<day>-<id>/`` -- one merged day's ``(host, query, clicks,
+      first_day, last_day)`` rows, never modified;
     * ``merged/log_day=<day>.json`` -- the commit record of a merged day,
-      naming the version that includes it, written atomically.
-
-    A merge writes a new version and only then its commit record, so a stop
-    between the two leaves the day unmerged and it is merged again from the
-    previous version: nothing is counted twice. Merging a committed day is
-    a no-op.
+      naming its folder; written atomically after the folder is complete;
+    * ``bases/<day>-<id>/`` and ``bases/through=<day>.json`` -- a compacted
+      table holding every day up to ``<day>``, and its record, written once
+      the table is complete; the newest record is the current base.
+
+    The table is the base plus the committed days after it, summed per
+    (host, query), so a merge costs as much as its day, not the whole table.
+    Every ``compact_every`` days the table is compacted into a new base. A
+    stop before a day's commit record leaves the day unmerged, to be merged
+    again without counting twice; merging a committed day is a no-op.
     """
 
     SCHEMA = "host string, query string, clicks bigint, first_day date, last_day date"
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, compact_every: int = 7):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.compact_every = compact_every
 
     def merged_days(self) -> list[dt.date]:
         names = [n for n in list_dir(self.spark, f"{self.root}/merged") if n.startswith("log_day=") and n.endswith(".json")]
@@ -156,43 +161,68 @@ class ClickCountsStore:
     def _marker(self, day: dt.date) -> str:
         return f"{self.root}/merged/log_day={day.isoformat()}.json"
 
-    def _latest_version(self) -> str | None:
-        days = self.merged_days()
-        if not days:
-            return None
-        return json.loads(read_small_file(self.spark, self._marker(days[-1])))["version"]
+    def _base(self) -> tuple[dt.date | None, str | None]:
+        records = sorted(
+            n for n in list_dir(self.spark, f"{self.root}/bases") if n.startswith("through=") and n.endswith(".json")
+        )
+        if not records:
+            return None, None
+        record = json.loads(read_small_file(self.spark, f"{self.root}/bases/{records[-1]}"))
+        return dt.date.fromisoformat(record["through"]), record["folder"]
 
     def table(self) -> DataFrame:
-        version = self._latest_version()
-        if version is None:
+        through, base_folder = self._base()
+        parts = [self.spark.read.parquet(base_folder)] if base_folder else []
+        for day in self.merged_days():
+            if through is None or day > through:
+                folder = json.loads(read_small_file(self.spark, self._marker(day)))["folder"]
+                parts.append(self.spark.read.parquet(folder))
+        if not parts:
             return self.spark.createDataFrame([], self.SCHEMA)
-        return self.spark.read.parquet(version)
+        rows = parts[0]
+        for part in parts[1:]:
+            rows = rows.unionByName(part)
+        if len(parts) == 1:
+            return rows
+        return rows.groupBy("host", "query").agg(
+            F.sum("clicks").alias("clicks"),
+            F.min("first_day").alias("first_day"),
+            F.max("last_day").alias("last_day"),
+        )
 
     def merge_day(self, day: dt.date, day_counts: DataFrame) -> bool:
         """Upsert one day's ``(host, query, clicks)``; False when already merged."""
-        if day in self.merged_days():
+        merged = self.merged_days()
+        if day in merged:
             log.info("day %s already merged; nothing to do", day)
             return False
         lit_day = F.lit(day.isoformat()).cast("date")
-        incoming = day_counts.select(
+        incoming = day_counts.groupBy("host", "query").agg(F.sum("clicks").alias("clicks")).select(
             "host", "query", "clicks", lit_day.alias("first_day"), lit_day.alias("last_day")
         )
-        merged = (
-            self.table()
-            .unionByName(incoming)
-            .groupBy("host", "query")
-            .agg(
-                F.sum("clicks").alias("clicks"),
-                F.min("first_day").alias("first_day"),
-                F.max("last_day").alias("last_day"),
-            )
-        )
-        version = f"{self.root}/versions/{day.isoformat()}-{uuid.uuid4().hex[:8]}"
-        merged.write.parquet(version)
-        record = {"log_day": day.isoformat(), "version": version, "merged_at": dt.datetime.now(dt.timezone.utc).isoformat()}
+        folder = f"{self.root}/days/{day.isoformat()}-{uuid.uuid4().hex[:8]}"
+        incoming.write.parquet(folder)
+        record = {"log_day": day.isoformat(), "folder": folder, "merged_at": dt.datetime.now(dt.timezone.utc).isoformat()}
         write_small_file(self.spark, self._marker(day), json.dumps(record) + "\n")
+        through, _ = self._base()
+        pending = [d for d in merged + [day] if through is None or d > through]
+        if len(pending) >= self.compact_every:
+            self.compact()
         return True
 
+    def compact(self) -> None:
+        """Fold the committed days into a new base table."""
+        days = self.merged_days()
+        if not days:
+            return
+        last = days[-1]
+        record = f"{self.root}/bases/through={last.isoformat()}.json"
+        if path_exists(self.spark, record):
+            return
+        folder = f"{self.root}/bases/{last.isoformat()}-{uuid.uuid4().hex[:8]}"
+        self.table().write.parquet(folder)
+        write_small_file(self.spark, record, json.dumps({"through": last.isoformat(), "folder": folder}) + "\n")
+
 
 def merge_click_days(clicks: DataFrame, store: ClickCountsStore, run: RunDir) -> ClickCountsStore:
     """Merge every folder day of ``clicks`` into ``store``, in ascending order.

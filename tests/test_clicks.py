@@ -149,7 +149,7 @@ def test_gzip_click_files(spark, scratch):
 
 def test_merge_day_is_idempotent_and_resumable(spark, scratch):
     clicks = read_click_log(golden_log(spark))
-    store = cs.ClickCountsStore(spark, f"{scratch}/store")
+    store = cs.ClickCountsStore(spark, f"{scratch}/store", compact_every=1)
     day_counts = ops.count_clicks(ops.click_hosts(clicks.where(F.col("log_day") == "2026-08-01")))
     import datetime as dt
 
