@@ -267,16 +267,19 @@ def step(
     hand_back: float = 0.0,
     keep: str = "all",
     extra_teleport: float = 0.0,
+    keep_prev: bool = True,
 ) -> DataFrame:
     """One iteration: ``rank' = (1-a) * incoming + (a + extra_teleport) * seed``.
 
     ``keep="all"`` returns every vertex; ``keep="linked"`` only vertices
     with an in-edge (the ``drop`` model). ``extra_teleport`` adds dangling
     mass redistributed along the seed vector in the same pass. The output
-    also carries ``prev``, the vertex's rank before the step (0 when absent).
+    also carries ``prev``, the vertex's rank before the step (0 when absent),
+    or null without ``keep_prev``.
     """
     if keep == "all":
-        base = state.select("id", "out_weight", "blocks", "has_in", "seed", F.col("rank").alias("prev"))
+        prev = F.col("rank") if keep_prev else F.lit(None).cast("double")
+        base = state.select("id", "out_weight", "blocks", "has_in", "seed", prev.alias("prev"))
     elif keep == "linked":
         base = graph.vertices.where(F.col("has_in")).select(
             "id", "out_weight", "blocks", "has_in", "seed", F.lit(0.0).alias("prev")
@@ -402,7 +405,7 @@ class RankRun:
             F.coalesce(F.sum(F.when(F.col("out_weight") == 0, F.col("rank"))), F.lit(0.0)).alias("dangling_rank"),
             F.min("rank").alias("min_rank"),
             F.min(F.when(F.col("rank") > 0, F.col("rank"))).alias("min_positive_rank"),
-            F.coalesce(F.sum(F.abs(F.col("rank") - F.coalesce(F.col("prev"), F.lit(0.0)))), F.lit(0.0)).alias("delta"),
+            F.sum(F.abs(F.col("rank") - F.col("prev"))).alias("delta"),
         )
         observed.write.mode("overwrite").parquet(self.ranks_path(k))
         return {key: (None if v is None else float(v)) for key, v in obs.get.items()}
@@ -449,7 +452,7 @@ class RankRun:
             hand = self._hand_back(dangling)
             # mass the dangling vertices hold once this iteration's hand-back is applied
             next_dangling = dangling_rank + hand * self._dangling_seed_share()
-            new = step(self.graph, state, teleport=self.teleport, hand_back=hand, keep=keep)
+            new = step(self.graph, state, teleport=self.teleport, hand_back=hand, keep=keep, keep_prev=False)
             stats = self._write_state(k + 1, new)
             self._commit(k + 1, next_dangling, stats)
             state = self.state(k + 1)
@@ -484,7 +487,7 @@ class RankRun:
             dangling = stats["dangling_rank"]
             k += 1
             used += 1
-            bound = c / (1.0 - c) * stats["delta"]
+            bound = c / (1.0 - c) * (stats["delta"] or 0.0)
             floor = 0.5 * rel_tol * (stats["min_positive_rank"] or 0.0)
             if bound <= max(abs_tol, floor):
                 break
