@@ -322,7 +322,8 @@ class Commit:
 
 COMMIT_SCHEMA = (
     "run_id string, iteration int, committed_at timestamp_ntz, dangling_mass double, teleport double, "
-    "rank_sum double, dangling_rank double, min_rank double, min_positive_rank double, delta double"
+    "rank_sum double, dangling_rank double, min_rank double, min_positive_rank double, delta double, "
+    "state_path string"
 )
 
 
@@ -330,13 +331,13 @@ COMMIT_SCHEMA = (
 class RankRun:
     """A PageRank run whose state is saved after every iteration.
 
-    Layout below ``root``: ``ranks/iteration=<k>/`` (the state after
-    iteration k, a Parquet table) and ``commits/iteration=<k>.json`` (one
-    record: run_id, iteration, committed_at, dangling_mass, teleport and
-    the sums observed while the state was written). The commit record is
-    written only after the state is complete, atomically, so a state
-    without one is never used and a stop at any point resumes from the
-    last commit.
+    Layout below ``root``: ``ranks/iteration=<k>/<attempt>/`` (the state
+    after iteration k, a Parquet table) and ``commits/iteration=<k>.json``
+    (one record: run_id, iteration, committed_at, dangling_mass, teleport,
+    the sums observed while the state was written and the state's folder).
+    The commit record is written only after the state is complete,
+    atomically, so a state without one is never used, a stop at any point
+    resumes from the last commit, and nothing is ever overwritten.
 
     ``model``:
 
@@ -359,8 +360,8 @@ class RankRun:
     run_id: str = "run"
     history: list[Commit] = field(default_factory=list)
 
-    def ranks_path(self, k: int) -> str:
-        return f"{self.root}/ranks/iteration={k}"
+    def new_state_path(self, k: int) -> str:
+        return f"{self.root}/ranks/iteration={k}/attempt-{uuid.uuid4().hex[:12]}"
 
     def commit_path(self, k: int) -> str:
         return f"{self.root}/commits/iteration={k}.json"
@@ -379,7 +380,7 @@ class RankRun:
         return json.loads(read_small_file(self.spark, self.commit_path(k)))
 
     def state(self, k: int) -> DataFrame:
-        return self.spark.read.parquet(self.ranks_path(k)).select(*STATE_COLUMNS)
+        return self.spark.read.parquet(self.commit_record(k)["state_path"]).select(*STATE_COLUMNS)
 
     def ranks(self, k: int | None = None) -> DataFrame:
         """``(id, rank)`` stored after iteration k (default: last committed)."""
@@ -407,8 +408,11 @@ class RankRun:
             F.min(F.when(F.col("rank") > 0, F.col("rank"))).alias("min_positive_rank"),
             F.sum(F.abs(F.col("rank") - F.col("prev"))).alias("delta"),
         )
-        observed.write.mode("overwrite").parquet(self.ranks_path(k))
-        return {key: (None if v is None else float(v)) for key, v in obs.get.items()}
+        path = self.new_state_path(k)
+        observed.write.parquet(path)
+        stats = {key: (None if v is None else float(v)) for key, v in obs.get.items()}
+        stats["state_path"] = path
+        return stats
 
     def _commit(self, k: int, dangling_mass: float, stats: dict) -> None:
         record = {

@@ -30,19 +30,19 @@ def _counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------ daily counts
 
 
-def write_daily_counts(clicks: DataFrame, path: str) -> str:
+def write_daily_counts(clicks: DataFrame, path: str, replace_days: bool = False) -> str:
     """Store clicks per (log_day, host, query), partitioned by log_day.
 
-    Dynamic partition overwrite replaces only the days present in
-    ``clicks``, so one day can be reprocessed alone.
+    Fails when ``path`` exists. With ``replace_days`` the write instead
+    replaces exactly the day partitions present in ``clicks`` (dynamic
+    partition overwrite) and keeps every other day, so one day can be
+    reprocessed alone.
     """
     daily = ops.count_clicks(ops.click_hosts(clicks), by=["log_day"])
-    (
-        daily.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("log_day")
-        .parquet(path)
-    )
+    writer = daily.write.partitionBy("log_day")
+    if replace_days:
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path)
     return path
 
 

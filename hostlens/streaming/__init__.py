@@ -1,8 +1,8 @@
 """Structured Streaming versions of the incremental jobs.
 
-Every sink is written per micro-batch with ``foreachBatch`` into a folder
-named after the batch id, in overwrite mode. A batch that is replayed after
-a restart therefore replaces its own output instead of adding to it, and
-together with the query checkpoint (source offsets and aggregation state)
-each input row is reflected exactly once.
+Every sink is written per micro-batch with ``foreachBatch`` into a fresh
+folder, followed by a commit record keyed by the batch id. A batch that is
+replayed after a restart finds its record and writes nothing, so together
+with the query checkpoint (source offsets and aggregation state) each input
+row is reflected exactly once, and no output is ever replaced.
 """

@@ -223,3 +223,14 @@ def test_alias_report_merges_spellings(spark):
     )
     got = {r["site"]: tuple(r)[1:] for r in ops.host_alias_report(counts).collect()}
     assert got == {"a.com": (3, 5, "x", 3), "b.com": (1, 1, "z", 1)}
+
+
+def test_one_day_can_be_replaced_alone(spark, scratch):
+    clicks = read_click_log(golden_log(spark))
+    path = cs.write_daily_counts(clicks, f"{scratch}/daily")
+    with pytest.raises(Exception):
+        cs.write_daily_counts(clicks, path)
+    before = sorted(rows_of(spark.read.parquet(path)), key=repr)
+    # reprocess one day: only its partition is replaced
+    cs.write_daily_counts(clicks.where(F.col("log_day") == "2026-08-01"), path, replace_days=True)
+    assert sorted(rows_of(spark.read.parquet(path)), key=repr) == before
