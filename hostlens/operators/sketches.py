@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hostlens.workspace import ensure_checkpoint_dir
+
 
 def approx_distinct_per_group(df: DataFrame, group: str, value: str, out: str, lg_k: int = 12) -> DataFrame:
     """Estimated number of distinct ``value`` per ``group``: ``(<group>, <out>)``.
@@ -72,12 +74,17 @@ def heavy_hitters(df: DataFrame, item: str, support: float, k: int | None = None
     and none below ``support - 2 / (k + 1)`` is.
     """
     k = k or int(4.0 / support)
-    # The summary is tiny (partitions x k rows); keep it so the log is read once.
+    ensure_checkpoint_dir(df.sparkSession)
+    # The summary is tiny (partitions x k rows); keep it while it is used so
+    # the log is read once, and store the result before letting it go.
     summary = frequent_items_summary(df, item, k).cache()
-    total = summary.agg(F.sum("part_rows")).first()[0] or 0
-    floor = total * (support - 1.0 / (k + 1))
-    est = summary.where(F.col(item).isNotNull()).groupBy(item).agg(F.sum("est").cast("double").alias("clicks_est"))
-    return est.where(F.col("clicks_est") >= F.lit(floor))
+    try:
+        total = summary.agg(F.sum("part_rows")).first()[0] or 0
+        floor = total * (support - 1.0 / (k + 1))
+        est = summary.where(F.col(item).isNotNull()).groupBy(item).agg(F.sum("est").cast("double").alias("clicks_est"))
+        return est.where(F.col("clicks_est") >= F.lit(floor)).checkpoint(eager=True)
+    finally:
+        summary.unpersist()
 
 
 def approx_quantiles(df: DataFrame, value: str, qs: Sequence[float], accuracy: int = 100_000) -> DataFrame:
