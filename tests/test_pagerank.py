@@ -1,6 +1,5 @@
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from hostlens.operators.pagerank import build_link_graph, open_run
 from hostlens.plans import link_rank as lr
@@ -176,7 +175,6 @@ def test_iteration_plan_keeps_edges_in_place(spark, scratch):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "InMemoryTableScan" in plan
     assert "Python" not in plan
-    _ = F
 
 
 def test_one_call_pagerank(spark, scratch):
