@@ -187,3 +187,10 @@ def test_one_call_pagerank(spark, scratch):
     assert abs(textbook[3] - 0.388177627586) < 5e-13
     # calling again on the same folder resumes from the saved state
     close(ranks_dict(pagerank(edges, f"{scratch}/d")), DEFERRED[7], 5e-13)
+
+
+def test_partitioning_does_not_change_ranks(spark, scratch):
+    edges = golden_edges(spark)
+    a = open_run(spark, f"{scratch}/p3", build_link_graph(edges.repartition(2), partitions=3)).advance(7)
+    b = open_run(spark, f"{scratch}/p8", build_link_graph(edges.repartition(5), partitions=8, block_edges=1)).advance(7)
+    close(ranks_dict(a.ranks()), ranks_dict(b.ranks()), 1e-15)
