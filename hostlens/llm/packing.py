@@ -25,7 +25,7 @@ GROUP_DOCUMENTS = 2000
 CACHED_CHUNKS = 400_000
 
 #: Characters with the Unicode property White_Space.
-WHITE_SPACE = r"\t-\r \x85\xa0  -     　"
+WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
 
 def first_fit_decreasing(sizes: Iterable[int], capacity: int) -> list[int]:
