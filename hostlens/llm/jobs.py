@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hostlens.llm import exact_dedup, language, mixing, packing, simhash
+from hostlens.llm import exact_dedup, language, mixing, packing, quality, simhash, token_counts
 from hostlens.workspace import read_table
 
 
@@ -47,3 +47,15 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document the copy that stays, chosen by the smallest doc_id."""
     return exact_dedup.exact_duplicates(read_table(spark, tables_dir, "documents")).drop("text_key")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents are good enough to train on, with the counts behind the verdict."""
+    columns = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "p_good"]
+    return quality.score_quality(read_table(spark, tables_dir, "documents")).select(columns)
+
+
+def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size of every document in bytes and tokens, and whether it exceeds 512 tokens."""
+    counts = token_counts.count_tokens(read_table(spark, tables_dir, "documents"), tokenizer_file())
+    return counts.withColumn("over_limit", F.col("n_tokens") > 512)
