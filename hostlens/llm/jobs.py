@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hostlens.llm import exact_dedup, language, mixing, packing, quality, simhash, token_counts
+from hostlens.llm import exact_dedup, language, licenses, mixing, packing, personal_data, quality, secrets, simhash, token_counts
+from hostlens.llm.spans import listed, merged
 from hostlens.workspace import read_table
 
 
@@ -59,3 +60,33 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Size of every document in bytes and tokens, and whether it exceeds 512 tokens."""
     counts = token_counts.count_tokens(read_table(spark, tables_dir, "documents"), tokenizer_file())
     return counts.withColumn("over_limit", F.col("n_tokens") > 512)
+
+
+def _span_report(found: DataFrame, checked: list[str]) -> DataFrame:
+    """Counts and places of spans; ``checked`` kinds come first and have a digest of their own."""
+    kinds = [*checked, *(c for c in found.columns if c != "doc_id" and c not in checked)]
+    base = listed(merged({kind: F.col(kind) for kind in checked}))
+    return found.select(
+        "doc_id",
+        *[F.size(kind).cast("long").alias(f"n_{kind}") for kind in checked],
+        F.sha2(base, 256).alias("base_sha256"),
+        listed(merged({kind: F.col(kind) for kind in kinds})).alias("spans"),
+    )
+
+
+def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document holds personal data."""
+    judge = personal_data.fit_judge(spark)
+    found = personal_data.find_personal_data(read_table(spark, tables_dir, "documents"), judge)
+    return _span_report(found, [*personal_data.FORMATS])
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document holds secrets."""
+    found = secrets.find_secrets(read_table(spark, tables_dir, "documents"))
+    return _span_report(found, [rule.kind for rule in secrets.BASE_RULES])
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every line of the documents that states a licence, with its family."""
+    return licenses.find_licenses(read_table(spark, tables_dir, "documents"), licenses.fit_licenses(spark))
