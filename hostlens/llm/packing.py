@@ -9,8 +9,6 @@ random, and every group is packed on its own, so groups run in parallel.
 
 from __future__ import annotations
 
-import os
-import re
 from collections.abc import Iterable
 
 import numpy as np
@@ -18,14 +16,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hostlens.llm.byte_bpe import TextEncoder
 from hostlens.llm.rows import once_per_worker
 
 SEQUENCE_TOKENS = 2048
 GROUP_DOCUMENTS = 2000
-CACHED_CHUNKS = 400_000
-
-#: Characters with the Unicode property White_Space.
-WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
 
 def first_fit_decreasing(sizes: Iterable[int], capacity: int) -> list[int]:
@@ -48,36 +43,6 @@ def first_fit_decreasing(sizes: Iterable[int], capacity: int) -> list[int]:
     return bins
 
 
-class TextEncoder:
-    """Token ids of whole texts as little-endian unsigned 32-bit integers.
-
-    For byte-level BPE with the usual split pattern: no token spans the border between
-    a character and white space after it. So a text is encoded chunk by chunk, and chunks seen
-    before are looked up.
-    """
-
-    def __init__(self, tokenizer_json: str) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
-        from tokenizers import Tokenizer
-
-        encode = Tokenizer.from_str(tokenizer_json).encode
-
-        class Chunks(dict):
-            def __missing__(self, chunk: str) -> bytes:
-                if len(self) >= CACHED_CHUNKS:
-                    self.clear()
-                ids = np.array(encode(chunk, add_special_tokens=False).ids, "<u4").tobytes()
-                if len(chunk) < 100:
-                    self[chunk] = ids
-                return ids
-
-        self._chunks = Chunks()
-        self._cut = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+").findall
-
-    def encode(self, text: str | None) -> bytes:
-        return b"".join(map(self._chunks.__getitem__, self._cut(text or "")))
-
-
 def pack_documents(
     docs: DataFrame,
     tokenizer_path: str,

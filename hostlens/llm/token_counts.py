@@ -29,7 +29,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hostlens.llm.packing import WHITE_SPACE
+from hostlens.llm.byte_bpe import WHITE_SPACE, byte_signs
 from hostlens.llm.rows import once_per_worker
 
 if TYPE_CHECKING:
@@ -137,23 +137,13 @@ class SplitMachine:
         return marks.T.ravel()[: len(codes)]
 
 
-def _byte_signs() -> dict[str, int]:
-    """The visible characters that stand for bytes in byte-level vocabularies.
-
-    Printable Latin-1 characters stand for themselves; the other bytes follow from code point 256 on, in order.
-    """
-    plain = [b for b in range(256) if chr(b).isprintable() and b not in (32, 160, 173)]
-    rest = [b for b in range(256) if b not in plain]
-    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
-
-
 class WordMachine:
     """Counts the tokens of words. A table entry holds the next state and the change in tokens."""
 
     SHIFT = 64  # the change lies between -SHIFT / 2 and SHIFT / 2
 
     def __init__(self, tokenizer: Tokenizer) -> None:
-        signs = _byte_signs()
+        signs = byte_signs()
         self._merge = tokenizer.model.tokenize
         self._children: list[dict[int, int]] = [{}]
         self._token: list[str | None] = [None]  # a node's token, where one ends
