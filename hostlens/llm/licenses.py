@@ -129,12 +129,12 @@ def fit_licenses(spark: SparkSession, per_family: int = EXAMPLES_PER_FAMILY) ->
     families = [*TEMPLATES, NONE]
     rows = [(n, line, float(families.index(family))) for n, (line, family) in enumerate(training_examples(per_family))]
     examples = spark.createDataFrame(rows, "number long, line string, label double").coalesce(1)
-    examples = examples.select("number", "label", _grams(_words(F.col("line"))).alias("grams")).cache()
+    examples = examples.select((F.pmod(F.xxhash64("number"), F.lit(4)) == 3).alias("held_out"), "label", _grams(_words(F.col("line"))).alias("grams")).cache()
     hashing = HashingTF(numFeatures=1 << 13, binary=True, inputCol="grams", outputCol="features")
     regression = LogisticRegression(regParam=0.001, elasticNetParam=1.0, maxIter=40)
-    fitted = regression.fit(hashing.transform(examples.where("number % 4 <> 3")))
+    fitted = regression.fit(hashing.transform(examples.where("not held_out")))
     model = LicenseModel(fitted, hashing, families, 0.0)
-    held_out = model.classify(examples.where("number % 4 = 3"))
+    held_out = model.classify(examples.where("held_out"))
     right = held_out.where(F.element_at(F.array(*map(F.lit, families)), F.col("label").cast("int") + 1) == F.col("family"))
     least = right.where(F.col("family") != NONE).agg(F.percentile("probability", F.lit(1 - KEPT_SHARE))).first()[0]
     examples.unpersist()
