@@ -40,7 +40,7 @@ def _is_id(field: Column) -> Column:
     """A non-empty run of ASCII digits whose value fits a signed 64-bit int."""
     digits = F.regexp_replace(field, r"^0+(?=.)", "")
     fits = (F.length(digits) < 19) | ((F.length(digits) == 19) & (digits <= F.lit(_MAX_LONG)))
-    return F.coalesce(field.rlike(r"^[0-9]+$") & fits, F.lit(False))
+    return F.coalesce(field.rlike(r"^[0-9]+\z") & fits, F.lit(False))
 
 
 def edge_line_class(line: Column | str) -> Column:

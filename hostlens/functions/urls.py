@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 HOST_PATTERN = (
     r"(?s)^[\x00-\x20]*(?i:https?|ftp|file|mailto):"
     r"(?://(?:[^/?#@]*@)?(\[[0-9A-Fa-f:.]+\]|[^/?#:@\[\]\x00-\x20]*)(?::[0-9]*)?(?:[/?#].*)?"
-    r"|/?(?:[^/].*)?)[\x00-\x20]*$"
+    r"|(?:/?[^/].*)?)[\x00-\x20]*\z"
 )
 
 

@@ -23,7 +23,7 @@ def forecast_next_day(daily: DataFrame, window: int = 14, recent: int = 7) -> Da
     """``(host, next_day, recent_mean, trend, forecast)`` from ``(log_day, host, clicks)``.
 
     ``forecast`` is the mean of the trend value and the recent mean, never
-    below zero. Hosts with no clicks inside the window are omitted.
+    below zero. A host without clicks inside the window has a forecast of 0.
     """
     last_day = daily.agg(F.max("log_day")).first()[0]
     if last_day is None:
@@ -33,14 +33,14 @@ def forecast_next_day(daily: DataFrame, window: int = 14, recent: int = 7) -> Da
     last = F.lit(last_day)
     # day index t = 0 .. window-1, the last folder day being window-1
     t = F.lit(window - 1) - F.datediff(last, F.col("log_day"))
-    inside = daily.where(t >= 0).withColumn("t", t)
+    inside = F.when(t >= 0, F.col("clicks")).otherwise(F.lit(0))
     n = float(window)
     sum_t = (window - 1) * window / 2.0
     sum_tt = (window - 1) * window * (2 * window - 1) / 6.0
-    per_host = inside.groupBy("host").agg(
-        F.sum("clicks").cast("double").alias("sy"),
-        F.sum(F.col("t") * F.col("clicks")).cast("double").alias("sty"),
-        F.sum(F.when(F.col("t") >= window - recent, F.col("clicks")).otherwise(F.lit(0))).cast("double").alias("recent"),
+    per_host = daily.groupBy("host").agg(
+        F.sum(inside).cast("double").alias("sy"),
+        F.sum(t * inside).cast("double").alias("sty"),
+        F.sum(F.when(t >= window - recent, F.col("clicks")).otherwise(F.lit(0))).cast("double").alias("recent"),
     )
     slope = (F.lit(n) * F.col("sty") - F.lit(sum_t) * F.col("sy")) / F.lit(n * sum_tt - sum_t * sum_t)
     intercept = (F.col("sy") - slope * F.lit(sum_t)) / F.lit(n)

@@ -407,6 +407,7 @@ class RankRun:
             F.min("rank").alias("min_rank"),
             F.min(F.when(F.col("rank") > 0, F.col("rank"))).alias("min_positive_rank"),
             F.sum(F.abs(F.col("rank") - F.col("prev"))).alias("delta"),
+            F.max(F.when(F.col("rank") > 0, F.abs(F.col("rank") - F.col("prev")) / F.col("rank"))).alias("max_change"),
         )
         path = self.new_state_path(k)
         observed.write.parquet(path)
@@ -470,11 +471,11 @@ class RankRun:
         """Iterate the stationary model until the result meets the precision.
 
         Model: ``x = (1-a) * (sum x(u)/out(u) + D s) + a s`` with D the mass on
-        dangling vertices. For this column-stochastic map the L1 error after
-        an iteration is at most ``(1-a)/a`` times the L1 change it made, so
-        iteration stops once that bound is below ``abs_tol`` or below
-        ``rel_tol`` times half the smallest positive value, which bounds
-        every vertex's error. Returns the iterations used.
+        dangling vertices. What an iteration still lacks is about ``1/a`` times the
+        change it made. Iteration stops once twice that is below ``rel_tol`` for the
+        vertex with the largest relative change, whatever the size of the graph, or once the
+        summed error is below ``abs_tol``. Returns the iterations used; raises
+        when ``max_iterations`` don't reach the precision.
         """
         if self.model != "stationary":
             raise ValueError("converge() needs model='stationary'")
@@ -492,11 +493,11 @@ class RankRun:
             k += 1
             used += 1
             bound = c / (1.0 - c) * (stats["delta"] or 0.0)
-            floor = 0.5 * rel_tol * (stats["min_positive_rank"] or 0.0)
-            if bound <= max(abs_tol, floor):
+            if bound <= abs_tol or 2.0 * (stats["max_change"] or 0.0) / self.teleport <= rel_tol:
                 break
         else:
-            log.warning("run %s: precision not reached after %d iterations", self.run_id, used)
+            raise RuntimeError(f"run {self.run_id}: precision not reached after {used} iterations")
+        log.info("run %s: precision reached after %d iterations", self.run_id, used)
         self.iterations_used = used
         return used
 
@@ -543,12 +544,23 @@ def pagerank(
     ``"textbook"`` (deferred plus the last hand-back) or ``"drop"``
     (dangling mass lost; only vertices with an in-edge). State is saved
     under ``root`` after every iteration, so calling again with the same
-    ``root`` resumes instead of starting over.
+    ``root`` resumes instead of starting over. A ``root`` that holds a run of
+    other edges or settings is refused.
     """
+    if dangling not in ("deferred", "textbook", "drop"):
+        raise ValueError(f"unknown treatment of dangling mass: {dangling}")
     spark = edges.sparkSession
+    seen = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
+    settings = json.dumps([seen[0], str(seen[1]), teleport, num_vertices, distinct_edges, dangling == "drop"])
+    recorded = f"{root.rstrip('/')}/settings.json"
+    if not path_exists(spark, recorded):
+        write_small_file(spark, recorded, settings)
+    elif read_small_file(spark, recorded) != settings:
+        raise ValueError(f"{root} holds a run of another graph or with other settings")
     model = "drop" if dangling == "drop" else "deferred"
     graph = build_link_graph(
         edges, distinct=distinct_edges, block_edges=block_edges, num_vertices=num_vertices, store_path=f"{root}/graph"
     )
     run = open_run(spark, f"{root}/state", graph, teleport=teleport, model=model).advance(iterations)
+    graph.unpersist()
     return run.textbook_ranks(iterations) if dangling == "textbook" else run.ranks(iterations)

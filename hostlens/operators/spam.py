@@ -62,8 +62,9 @@ def host_features(
     in_links = pairs.join(dst_host, "dst").groupBy(F.col("dst_host").alias("host")).agg(
         F.sum("lines").alias("in_lines")
     )
-    authority = ranks.join(mapped, "id").groupBy("host").agg(
-        F.count(F.lit(1)).alias("vertices"), F.sum("rank").alias("rank")
+    # A mapped vertex may be missing from the links; it counts, with rank 0.
+    authority = mapped.join(ranks, "id", "left").groupBy("host").agg(
+        F.count(F.lit(1)).alias("vertices"), F.coalesce(F.sum("rank"), F.lit(0.0)).alias("rank")
     )
     joined = (
         authority.join(out_links, "host", "left")

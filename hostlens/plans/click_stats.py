@@ -136,11 +136,12 @@ class ClickCountsStore:
       first_day, last_day)`` rows, never modified;
     * ``merged/log_day=<day>.json`` -- the commit record of a merged day,
       naming its folder; written atomically after the folder is complete;
-    * ``bases/<day>-<id>/`` and ``bases/through=<day>.json`` -- a compacted
-      table holding every day up to ``<day>``, and its record, written once
-      the table is complete; the newest record is the current base.
+    * ``bases/<n>-<id>/`` and ``bases/days=<n>.json`` -- a compacted table of
+      ``<n>`` days, and its record, which lists them and is written once
+      the table is complete; the record with the most days is the current base.
 
-    The table is the base plus the committed days after it, summed per
+    The table is the base plus the committed days it doesn't hold, in
+    whatever order days were merged, summed per
     (host, query), so a merge costs as much as its day, not the whole table.
     Every ``compact_every`` days the table is compacted into a new base. A
     stop before a day's commit record leaves the day unmerged, to be merged
@@ -161,20 +162,23 @@ class ClickCountsStore:
     def _marker(self, day: dt.date) -> str:
         return f"{self.root}/merged/log_day={day.isoformat()}.json"
 
-    def _base(self) -> tuple[dt.date | None, str | None]:
-        records = sorted(
-            n for n in list_dir(self.spark, f"{self.root}/bases") if n.startswith("through=") and n.endswith(".json")
-        )
-        if not records:
-            return None, None
-        record = json.loads(read_small_file(self.spark, f"{self.root}/bases/{records[-1]}"))
-        return dt.date.fromisoformat(record["through"]), record["folder"]
+    def _base(self) -> tuple[set[dt.date], str | None]:
+        """The days in the current base table, and its folder."""
+        sizes = [
+            int(n[len("days=") : -len(".json")])
+            for n in list_dir(self.spark, f"{self.root}/bases")
+            if n.startswith("days=") and n.endswith(".json")
+        ]
+        if not sizes:
+            return set(), None
+        record = json.loads(read_small_file(self.spark, f"{self.root}/bases/days={max(sizes)}.json"))
+        return {dt.date.fromisoformat(day) for day in record["days"]}, record["folder"]
 
     def table(self) -> DataFrame:
-        through, base_folder = self._base()
+        held, base_folder = self._base()
         parts = [self.spark.read.parquet(base_folder)] if base_folder else []
         for day in self.merged_days():
-            if through is None or day > through:
+            if day not in held:
                 folder = json.loads(read_small_file(self.spark, self._marker(day)))["folder"]
                 parts.append(self.spark.read.parquet(folder))
         if not parts:
@@ -204,9 +208,8 @@ class ClickCountsStore:
         incoming.write.parquet(folder)
         record = {"log_day": day.isoformat(), "folder": folder, "merged_at": dt.datetime.now(dt.timezone.utc).isoformat()}
         write_small_file(self.spark, self._marker(day), json.dumps(record) + "\n")
-        through, _ = self._base()
-        pending = [d for d in merged + [day] if through is None or d > through]
-        if len(pending) >= self.compact_every:
+        held, _ = self._base()
+        if len({*merged, day} - held) >= self.compact_every:
             self.compact()
         return True
 
@@ -215,13 +218,12 @@ class ClickCountsStore:
         days = self.merged_days()
         if not days:
             return
-        last = days[-1]
-        record = f"{self.root}/bases/through={last.isoformat()}.json"
+        record = f"{self.root}/bases/days={len(days)}.json"
         if path_exists(self.spark, record):
             return
-        folder = f"{self.root}/bases/{last.isoformat()}-{uuid.uuid4().hex[:8]}"
+        folder = f"{self.root}/bases/{len(days)}-{uuid.uuid4().hex[:8]}"
         self.table().write.parquet(folder)
-        write_small_file(self.spark, record, json.dumps({"through": last.isoformat(), "folder": folder}) + "\n")
+        write_small_file(self.spark, record, json.dumps({"days": [day.isoformat() for day in days], "folder": folder}) + "\n")
 
 
 def merge_click_days(clicks: DataFrame, store: ClickCountsStore, run: RunDir) -> ClickCountsStore:

@@ -79,6 +79,7 @@ def batch_pagerank(
     graph = build_link_graph(edges, distinct=(model == "drop"), store_path=run.path("graph"))
     ranks = open_run(spark, run.path("state"), graph, teleport=teleport, model=model, run_id=job)
     ranks.advance(iterations)
+    graph.unpersist()
     return BatchRank(run, ranks)
 
 
@@ -122,6 +123,7 @@ def pagerank_init_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     edges = read_edge_list(edge_lines(spark, tables_dir), "string").select("src", "dst")
     graph = build_link_graph(edges, store_path=run.path("graph"))
     open_run(spark, run.path("state"), graph, run_id="pagerank-init")
+    graph.unpersist()
     g.adjacency(edges).write.parquet(run.path("graph", "adjacency"))
     adjacency = spark.read.parquet(run.path("graph", "adjacency"))
     return adjacency.select("id", "targets", F.lit(1.0 / graph.n).alias("rank"))
@@ -208,6 +210,7 @@ def stationary_ranks(
     ranks = open_run(spark, run.path("state"), graph, teleport=teleport, model="stationary", run_id="stationary")
     if seeds is None or graph.seeds:
         ranks.converge(rel_tol=rel_tol, abs_tol=abs_tol)
+    graph.unpersist()
     return ranks
 
 
@@ -336,6 +339,7 @@ def _resume(spark: SparkSession, tables_dir: str, job: str, until: int | None) -
     ranks.start(start.state, start.iteration, start.dangling_mass)
     target = start.iteration + 1 if until is None else until
     ranks.advance(target)
+    ranks.graph.unpersist()
     return ranks, run, target
 
 

@@ -33,7 +33,7 @@ def read_click_files(spark: SparkSession, path: str, partitions: int | None = No
 
     ``path`` may be a folder or a glob such as ``logs/*/part-*.gz``. The
     folder day comes from the parent folder name (``YYYY.MM.DD`` or
-    ``YYYY-MM-DD``); text files carry no click time, so it is null.
+    ``YYYY-MM-DD``); it is null for other folders. Text files carry no click time, so it is null.
     A gzip file cannot be split, so ``partitions`` optionally spreads the
     lines over more tasks right after the scan.
     """
@@ -43,7 +43,7 @@ def read_click_files(spark: SparkSession, path: str, partitions: int | None = No
     if partitions:
         raw = raw.repartition(partitions)
     folder = F.regexp_extract("_path", r"([0-9]{4})[.-]([0-9]{2})[.-]([0-9]{2})/[^/]*$", 0)
-    day = F.to_date(F.regexp_replace(F.substring_index(folder, "/", 1), r"\.", "-"), "yyyy-MM-dd")
+    day = F.try_to_date(F.regexp_replace(F.substring_index(folder, "/", 1), r"\.", "-"), "yyyy-MM-dd")
     table = raw.select(
         day.alias("log_day"),
         F.substring_index("_path", "/", -1).alias("file_name"),

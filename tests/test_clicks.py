@@ -83,6 +83,10 @@ def test_host_rule_edge_cases(spark):
         "http://a@b@c.com/": None,
         "jar:http://a.com/x.jar!/": None,
         "a.com/x": None,
+        "http:/": None,
+        "file:/": None,
+        "http:/x": "",
+        "http://a.com:80\u2028": None,
         "": None,
     }
     df = spark.createDataFrame([(u,) for u in cases], "url string")
@@ -165,6 +169,23 @@ def test_merge_day_is_idempotent_and_resumable(spark, scratch):
     assert merged == expected
 
 
+def test_late_days_are_merged_after_a_compaction(spark, scratch):
+    import datetime as dt
+
+    store = cs.ClickCountsStore(spark, f"{scratch}/store", compact_every=1)
+    for day, clicks in ((10, 5), (5, 3), (7, 1)):
+        counts = spark.createDataFrame([("a.example", "q", clicks)], "host string, query string, clicks long")
+        assert store.merge_day(dt.date(2026, 8, day), counts)
+    row = store.table().first()
+    assert (row["clicks"], row["first_day"], row["last_day"]) == (9, dt.date(2026, 8, 5), dt.date(2026, 8, 10))
+
+
+def test_files_outside_dated_folders_have_no_day(spark, scratch):
+    with open(f"{scratch}/plain.txt", "w", encoding="utf-8") as file:
+        file.write("q\thttp://a.example/\n")
+    assert [(r["log_day"], r["query"]) for r in read_click_files(spark, f"{scratch}/plain.txt").collect()] == [(None, "q")]
+
+
 CLICK_JOBS = [
     (cr.read_click_log_job, cr.READ_CLICK_LOG_SQL),
     (cr.click_hosts_job, cr.CLICK_HOSTS_SQL),

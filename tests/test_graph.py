@@ -33,6 +33,11 @@ def test_text_ids_keep_spellings_apart(spark):
     assert text == {"007", "7", "8"} and numeric == {7, 8}
 
 
+def test_an_id_with_a_line_break_is_malformed(spark):
+    lines = lines_frame(spark, ["1\t2\r", "1\t2", "1\n\t2"])
+    assert [r["line_no"] for r in edge_line_rejects(lines).collect()] == [1, 3]
+
+
 def test_line_classes(spark):
     # Made-up malformed and odd lines.
     lines = [

@@ -16,7 +16,7 @@ def test_forecast_matches_brute_force(spark):
     ] + [("b.example", start + dt.timedelta(days=19), 7), ("old.example", start, 3)]
     daily = spark.createDataFrame(rows, "host string, log_day date, clicks long")
     got = {r["host"]: r for r in forecast_next_day(daily, window=14, recent=7).collect()}
-    assert "old.example" not in got
+    assert (got["old.example"]["recent_mean"], got["old.example"]["trend"], got["old.example"]["forecast"]) == (0, 0, 0)
     last = start + dt.timedelta(days=19)
     for host in ("a.example", "b.example"):
         series = np.zeros(14)

@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from hostlens.operators.pagerank import build_link_graph, open_run
+from hostlens.operators.pagerank import build_link_graph, open_run, pagerank
 from hostlens.plans import link_rank as lr
 from hostlens.sources.edges import read_edge_list
 from tests.compare import assert_matches_sql
@@ -178,8 +178,6 @@ def test_iteration_plan_keeps_edges_in_place(spark, scratch):
 
 
 def test_one_call_pagerank(spark, scratch):
-    from hostlens.operators.pagerank import pagerank
-
     edges = golden_edges(spark)
     close(ranks_dict(pagerank(edges, f"{scratch}/d")), DEFERRED[7], 5e-13)
     close(ranks_dict(pagerank(edges, f"{scratch}/x", dangling="drop", distinct_edges=True)), DROP[7], 5e-13)
@@ -189,6 +187,22 @@ def test_one_call_pagerank(spark, scratch):
     close(ranks_dict(pagerank(edges, f"{scratch}/d")), DEFERRED[7], 5e-13)
 
 
+def test_a_folder_with_another_run_is_refused(spark, scratch):
+    pagerank(golden_edges(spark), f"{scratch}/run")
+    with pytest.raises(ValueError, match="another graph"):
+        pagerank(golden_edges(spark).where("src <> 1"), f"{scratch}/run")
+    with pytest.raises(ValueError, match="another graph"):
+        pagerank(golden_edges(spark), f"{scratch}/run", teleport=0.15)
+    with pytest.raises(ValueError, match="unknown"):
+        pagerank(golden_edges(spark), f"{scratch}/run", dangling="dorp")
+
+
+def test_unreached_precision_is_an_error(spark, scratch):
+    graph = build_link_graph(golden_edges(spark), store_path=f"{scratch}/graph")
+    with pytest.raises(RuntimeError, match="precision"):
+        open_run(spark, f"{scratch}/state", graph, model="stationary").converge(max_iterations=2)
+
+
 def test_partitioning_does_not_change_ranks(spark, scratch):
     edges = golden_edges(spark)
     a = open_run(spark, f"{scratch}/p3", build_link_graph(edges.repartition(2), partitions=3)).advance(7)
