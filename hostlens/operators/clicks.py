@@ -197,3 +197,49 @@ def host_alias_report(counts: DataFrame) -> DataFrame:
         F.col("host").alias("site"), "query", F.col("clicks").alias("query_clicks")
     )
     return totals.join(best, "site")
+
+
+def query_click_trend(clicks: DataFrame) -> DataFrame:
+    """Accepted clicks per (query, log_day), beside those of the folder day a week earlier.
+
+    ``week_before`` is 0 when the query had no clicks that day and null when the log has no row for the day.
+    """
+    daily = click_hosts(clicks).groupBy("query", "log_day").agg(F.count("*").alias("clicks"))
+    earlier = daily.select("query", F.date_add("log_day", 7).alias("log_day"), F.col("clicks").alias("before"))
+    logged = clicks.select(F.date_add("log_day", 7).alias("log_day")).distinct().withColumn("logged", F.lit(True))
+    joined = daily.join(earlier, ["query", "log_day"], "left").join(logged, "log_day", "left")
+    week_before = F.when(F.col("logged"), F.coalesce("before", F.lit(0)))
+    return joined.select("query", "log_day", "clicks", week_before.alias("week_before"), (F.col("clicks") - week_before).alias("change"))
+
+
+def keyword_competition(counts: DataFrame) -> DataFrame:
+    """Each host's standing among all hosts that a query brings clicks to.
+
+    Places come from the number of hosts per (query, clicks), so a query that reaches very many
+    hosts is not ranked host by host in one task.
+    """
+    levels = counts.groupBy("query", "clicks").agg(F.count("*").alias("hosts"))
+    above = Window.partitionBy("query").orderBy(F.col("clicks").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    places = levels.select("query", "clicks", (F.coalesce(F.sum("hosts").over(above), F.lit(0)) + 1).alias("place"))
+    totals = counts.groupBy("query").agg(F.sum("clicks").alias("query_clicks"))
+    order = Window.partitionBy("query").orderBy(F.col("clicks").desc(), F.col("host"))
+    leaders = counts.withColumn("n", F.row_number().over(order)).where("n <= 2").groupBy("query").agg(
+        F.max(F.when(F.col("n") == 1, F.struct("host", "clicks"))).alias("first"),
+        F.max(F.when(F.col("n") == 2, F.struct("host", "clicks"))).alias("second"),
+    )
+    rival = F.when(F.col("host") == F.col("first.host"), F.col("second")).otherwise(F.col("first"))
+    return (
+        counts.join(places, ["query", "clicks"])
+        .join(totals.join(leaders, "query"), "query")
+        .withColumn("rival", rival)
+        .select(
+            "host",
+            "query",
+            "clicks",
+            "query_clicks",
+            (F.col("clicks") / F.col("query_clicks")).alias("share"),
+            "place",
+            F.col("rival.host").alias("rival"),
+            F.col("rival.clicks").alias("rival_clicks"),
+        )
+    )

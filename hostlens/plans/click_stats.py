@@ -10,8 +10,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hostlens.functions.lines import split_click_line
+from hostlens.functions.urls import url_accepted
 from hostlens.operators import clicks as ops
-from hostlens.operators import sketches
+from hostlens.operators import sessions, sketches
 from hostlens.plans.click_report import ACCEPTED_CLICKS_SQL, CLICK_COUNTS_SQL, SWEEP_THRESHOLDS
 from hostlens.sources.clicks import read_click_log
 from hostlens.workspace import RunDir, list_dir, new_run, path_exists, read_small_file, read_table, write_small_file
@@ -111,6 +113,35 @@ def host_alias_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.host_alias_report(_counts(spark, tables_dir))
 
 
+def query_click_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clicks per query and folder day against the same weekday a week earlier."""
+    return ops.query_click_trend(_clicks(spark, tables_dir))
+
+
+def keyword_competition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per host and query: share of the query's clicks, place and strongest rival."""
+    counts = ops.count_clicks(ops.click_hosts(_clicks(spark, tables_dir)))
+    counts.write.parquet(path := new_run(spark, "keyword-competition").path("counts"))  # read several times
+    return ops.keyword_competition(spark.read.parquet(path))
+
+
+def _user_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted clicks with their user."""
+    table = read_table(spark, tables_dir, "user_clicks")
+    query, url = split_click_line("line")
+    return table.where(url_accepted(url)).select("user_id", "click_time", query.alias("query"))
+
+
+def search_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's search sessions."""
+    return sessions.sessions(_user_clicks(spark, tables_dir))
+
+
+def query_reformulations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which query people try next after a given one."""
+    return sessions.reformulations(_user_clicks(spark, tables_dir))
+
+
 # ------------------------------------------------------------ estimates
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from hostlens.operators import graph as g
 from hostlens.operators import sketches
 from hostlens.operators.clicks import click_hosts, top_queries
+from hostlens.operators.host_links import backlinks, reciprocal_link_ratio
 from hostlens.operators.ordering import top_n, with_position, write_single_text_file
 from hostlens.operators.pagerank import (
     DEFAULT_TELEPORT,
@@ -21,9 +22,11 @@ from hostlens.operators.pagerank import (
     incoming_mass,
     line_contributions,
     open_run,
+    pagerank,
 )
 from hostlens.operators.pagerank import dangling_mass as dangling_mass_of
 from hostlens.plans.link_graph import VALID_EDGES_SQL, edge_lines, vertex_hosts
+from hostlens.plans.link_graph import edges as numeric_edges
 from hostlens.sources.clicks import read_click_log
 from hostlens.sources.edges import edge_line_rejects, read_edge_list
 from hostlens.workspace import RunDir, new_run, read_table
@@ -192,6 +195,41 @@ def approx_rank_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sketches.approx_quantiles(textbook_vertex_ranks(spark, tables_dir), "rank", [0.5, 0.9, 0.99, 0.999])
 
 
+def backlink_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each host, the hosts that link to it and the rank they pass on."""
+    ranks = textbook_vertex_ranks(spark, tables_dir)
+    return backlinks(numeric_edges(spark, tables_dir), vertex_hosts(spark, tables_dir), ranks)
+
+
+def reciprocal_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per host, the share of its links to other hosts that is returned."""
+    return reciprocal_link_ratio(numeric_edges(spark, tables_dir), vertex_hosts(spark, tables_dir))
+
+
+def pagerank_continue_in_folder(
+    spark: SparkSession, tables_dir: str, folder: str | None = None, stop_after: int = 3
+) -> DataFrame:
+    """A batch run in a named folder that is stopped, then continued there by a second call."""
+    folder = folder or new_run(spark, "pagerank-folder").root
+    edges = read_edge_list(edge_lines(spark, tables_dir), "string").select("src", "dst")
+    stopped = pagerank(edges, folder, iterations=stop_after).withColumnRenamed("rank", "rank_at_stop")
+    final = pagerank(edges, folder, iterations=ITERATIONS)
+    write_ranking(final, f"{folder}/ranking")
+    return final.join(stopped, "id").select("id", "rank_at_stop", "rank")
+
+
+def rank_run_compare(
+    spark: SparkSession, tables_dir: str, first: str = "pr-2026-08-30-01", rerun: str = "pr-2026-09-02-01"
+) -> DataFrame:
+    """Per vertex, its ranks in two saved runs and their difference; null where a run lacks it."""
+    saved = read_table(spark, tables_dir, "rank_results").where(F.col("run_id").isin(first, rerun))
+    both = saved.groupBy("vertex_id").agg(
+        F.max(F.when(F.col("run_id") == first, F.col("rank"))).alias("first_rank"),
+        F.max(F.when(F.col("run_id") == rerun, F.col("rank"))).alias("rerun_rank"),
+    )
+    return both.withColumn("diff", F.col("rerun_rank") - F.col("first_rank"))
+
+
 # ------------------------------------------------------ fixed point
 
 
