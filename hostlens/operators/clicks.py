@@ -82,17 +82,10 @@ def tied_top_queries(counts: DataFrame) -> DataFrame:
     ``(host, clicks, tied, chosen)``: the tied count, how many queries reach
     it and the one the report picks (smallest by UTF-8 bytes).
     """
-    w = Window.partitionBy("host").orderBy(F.col("clicks").desc())
-    leaders = counts.withColumn("_rank", F.rank().over(w)).where(F.col("_rank") == 1)
-    return (
-        leaders.groupBy("host")
-        .agg(
-            F.max("clicks").alias("clicks"),
-            F.count(F.lit(1)).alias("tied"),
-            F.min("query").alias("chosen"),
-        )
-        .where(F.col("tied") >= 2)
-    )
+    # Grouped by count first, so the tied queries of a host never meet in one task.
+    levels = counts.groupBy("host", "clicks").agg(F.count("*").alias("tied"), F.min("query").alias("chosen"))
+    best = levels.groupBy("host").agg(F.max(F.struct("clicks", "tied", "chosen")).alias("best"))
+    return best.select("host", "best.*").where("tied >= 2")
 
 
 def host_click_totals(counts: DataFrame) -> DataFrame:
