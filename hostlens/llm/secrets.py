@@ -9,6 +9,8 @@ rule that needs no trigram searches every text.
 from __future__ import annotations
 
 from dataclasses import dataclass
+
+# Python's own reading of regular expressions; these two modules have no public name.
 from re import _constants as op
 from re import _parser as parser
 
