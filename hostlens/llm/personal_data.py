@@ -19,7 +19,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hostlens.llm.spans import find_spans, no_spans
+from hostlens.llm.spans import clear_of, find_spans
 
 _LOCAL, _HOST = "[A-Za-z0-9._%+-]", "[A-Za-z0-9-]"
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})"
@@ -68,11 +68,9 @@ _TELLING = r"(?i)\b(?:tel|phone|call|fax|mobile|cell|ring|text|ssn|social securi
 _COUNTING = r"(?i)\b(?:order|total|page|version|isbn|item|invoice|sum|since|from|year|no|nr|id|about|build)\b"
 
 
-def _features(text: Column, span: Column) -> dict[str, Column]:
+def _features(span: Column) -> dict[str, Column]:
     """What the trees see of a proposed span: its format and the words before it."""
-    match = span["match"]
-    begin = F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0))
-    before = F.substr(text, begin + 1, span["start"] - begin)
+    match, before = span["match"], span["before"]
     groups = F.size(F.split(match, "[^0-9]+"))
     found = {
         "digits": F.length(_digits(match)),
@@ -132,8 +130,8 @@ def _tree_column(lines: list[str], features: list[Column]) -> Column:
 
 
 def _proposed(text: Column) -> Column:
-    digits = find_spans(text, NUMBER, lambda match: F.length(_digits(match)).between(7, 17))
-    return F.concat(digits, find_spans(text, ADDRESS, lambda match: F.lit(True), "at"))
+    digits = find_spans(text, NUMBER, lambda match: F.length(_digits(match)).between(7, 17), context_chars=CONTEXT_CHARS)
+    return F.concat(digits, find_spans(text, ADDRESS, lambda match: F.lit(True), "at", CONTEXT_CHARS))
 
 
 def fit_judge(spark: SparkSession, examples: int = TRAINING_EXAMPLES, precision: float = PRECISION) -> SpanJudge:
@@ -141,7 +139,7 @@ def fit_judge(spark: SparkSession, examples: int = TRAINING_EXAMPLES, precision:
     rows = [(i, text, label) for i, (text, label) in enumerate(training_examples(examples))]
     texts = spark.createDataFrame(rows, "number long, text string, label double").coalesce(1)
     spans = texts.select("number", "label", "text", F.explode(_proposed(F.col("text"))).alias("span"))
-    features = _features(F.col("text"), F.col("span"))
+    features = _features(F.col("span"))
     table = VectorAssembler(inputCols=[*features], outputCol="features").transform(
         spans.select("number", "label", *[column.alias(name) for name, column in features.items()])
     ).cache()
@@ -169,11 +167,6 @@ def find_personal_data(docs: DataFrame, judge: SpanJudge) -> DataFrame:
         {kind: find_spans(text, pattern, accept, hint) for kind, (pattern, accept, hint) in FORMATS.items()}
         | {"proposed": _proposed(text)}
     )
-    known = F.concat(*FORMATS)
-
-    def selected(span: Column) -> Column:
-        covered = F.exists(known, lambda k: (k["start"] < span["end"]) & (span["start"] < k["end"]))
-        return ~covered & (judge.score(_features(text, span)) >= judge.threshold)
-
-    other = F.when(F.size("proposed") > 0, F.filter("proposed", selected)).otherwise(no_spans())
-    return checked.select("doc_id", *FORMATS, other.alias("other"))
+    judged = F.filter("proposed", lambda span: judge.score(_features(span)) >= judge.threshold)
+    other = F.when(F.size("proposed") > 0, clear_of(judged, F.concat(*FORMATS))).otherwise(F.col("proposed"))
+    return checked.select("doc_id", *FORMATS, F.transform(other, lambda s: s.dropFields("before")).alias("other"))

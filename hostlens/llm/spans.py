@@ -7,35 +7,86 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SPANS = "array<struct<start:int,end:int,match:string>>"
+_SPAN = "struct<start:int,end:int,match:string,before:string>"
+_BLOCK = 100
 
 
 def no_spans() -> Column:
-    return F.array().cast(_SPANS)
+    return F.array().cast("array<struct<start:int,end:int,match:string>>")
 
 
-def find_spans(text: Column, pattern: str, accept: Callable[[Column], Column], hint: str | None = None) -> Column:
+def running(items: Column, start: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """The state after each item of an array: ``step(state, item)``, from ``start`` on.
+
+    Appending copies an array, so states are gathered in blocks: long arrays take time in line with their length.
+    """
+
+    def inside(block: Column, state: Column) -> Column:
+        states = F.aggregate(block, F.array(state), lambda done, item: F.concat(done, F.array(step(done[F.size(done) - 1], item))))
+        return F.slice(states, 2, _BLOCK)
+
+    def last(blocks: Column) -> Column:
+        return F.element_at(F.element_at(blocks, -1), -1)
+
+    def over(found: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.floor((F.greatest(F.size(found), F.lit(1)) - 1) / _BLOCK).cast("int"))
+        blocks = F.transform(numbers, lambda n: F.slice(found, n * _BLOCK + 1, F.lit(_BLOCK)))
+        states = F.aggregate(blocks, F.array(F.array(start)), lambda done, block: F.concat(done, F.array(inside(block, last(done)))))
+        return F.flatten(F.slice(states, F.lit(2), F.size(blocks)))
+
+    return F.transform(F.array(items), over)[0]  # evaluates ``items`` once
+
+
+def find_spans(
+    text: Column, pattern: str, accept: Callable[[Column], Column], hint: str | None = None, context_chars: int = 0
+) -> Column:
     """Accepted matches of a Java pattern, leftmost first and without overlap: ``(start, end, match)``.
 
     Positions count code points; ``end`` is exclusive. The text between matches gives
     their places. ``hint`` is a string that every match holds; texts without it aren't searched.
+    With ``context_chars``, spans also have ``before``, at most so many characters before the match.
     """
-    between = F.split(text, pattern, -1)
-    matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    start = F.struct(F.lit(0).alias("at"), no_spans().alias("found"))
-
-    def step(done: Column, pair: Column) -> Column:
-        begin = done["at"] + F.length(pair["gap"])
-        end = begin + F.length(pair["match"])
-        span = F.struct(begin.alias("start"), end.alias("end"), pair["match"].alias("match"))
-        return F.struct(end.alias("at"), F.concat(done["found"], F.array(span)).alias("found"))
-
-    pairs = F.zip_with(
-        F.slice(between, F.lit(1), F.size(matches)), matches, lambda gap, match: F.struct(gap.alias("gap"), match.alias("match"))
+    # There is one more piece between matches than there are matches; it goes with an empty match.
+    pairs = F.arrays_zip(
+        F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match")
     )
-    found = F.filter(F.aggregate(pairs, start, step)["found"], lambda span: accept(span["match"]))
+
+    def step(span: Column, pair: Column) -> Column:
+        begin, match = span["end"] + F.length(pair["gap"]), F.coalesce(pair["match"], F.lit(""))
+        fields = [begin.alias("start"), (begin + F.length(match)).alias("end"), match.alias("match")]
+        if context_chars:
+            before = F.concat(span["before"], span["match"], pair["gap"])
+            fields.append(F.right(before, F.lit(context_chars)).alias("before"))
+        return F.struct(*fields)
+
+    start = [F.lit(0).alias("start"), F.lit(0).alias("end"), F.lit("").alias("match"), F.lit("").alias("before")]
+    spans = running(pairs, F.struct(*start[: 4 if context_chars else 3]), step)
+    found = F.filter(spans, lambda span: (span["match"] != "") & accept(span["match"]))
     worth = text.rlike(pattern) if hint is None else F.contains(text, F.lit(hint)) & text.rlike(pattern)
-    return F.when(worth, found).otherwise(no_spans())
+    return F.when(worth, found).otherwise(F.array().cast(f"array<{_SPAN}>") if context_chars else no_spans())
+
+
+def clear_of(spans: str | Column, others: str | Column) -> Column:
+    """The ``spans`` (with ``before``) that overlap none of ``others``, by start."""
+
+    def entries(of: Column, own: bool) -> Column:
+        span = (lambda s: s) if own else (lambda s: F.lit(None).cast(_SPAN))
+        return F.transform(
+            of, lambda s: F.struct(s["start"].alias("start"), F.lit(own).alias("own"), s["end"].alias("end"), span(s).alias("span"))
+        )
+
+    def edges(ordered: Column) -> Column:
+        # How far the others before a span reach, and where the next one after it starts.
+        reach = running(ordered, F.lit(0), lambda edge, e: F.when(e["own"], edge).otherwise(F.greatest(edge, e["end"])))
+        following = running(F.reverse(ordered), F.lit((1 << 31) - 1), lambda edge, e: F.when(e["own"], edge).otherwise(e["start"]))
+        return F.arrays_zip(ordered.alias("entry"), reach.alias("reach"), F.reverse(following).alias("following"))
+
+    def is_clear(e: Column) -> Column:
+        return e["entry"]["own"] & (e["reach"] <= e["entry"]["start"]) & (e["entry"]["end"] <= e["following"])
+
+    ordered = F.array_sort(F.concat(entries(others, False), entries(spans, True)))
+    found = F.transform(F.array(ordered), edges)[0]
+    return F.transform(F.filter(found, is_clear), lambda e: e["entry"]["span"])
 
 
 def merged(by_kind: dict[str, Column]) -> Column:
