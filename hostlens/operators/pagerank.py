@@ -6,8 +6,8 @@ Graph layout (built once by ``build_link_graph``):
   the out-degree (lines, or distinct targets), ``blocks`` how many edge
   blocks the vertex's out-edges are split into, ``seed`` its teleport share.
 * ``links``: ``src, block, dst, weight`` -- one row per distinct pair with
-  its multiplicity, hash-partitioned by ``(src, block)`` and persisted, so
-  the edges never move again. A source with more than ``block_edges``
+  its multiplicity, hash-partitioned and sorted by ``(src, block)`` and persisted,
+  so the edges are never moved or sorted again. A source with more than ``block_edges``
   targets is split into several blocks, so even a vertex holding a third of
   all edges is spread over many tasks.
 
@@ -51,6 +51,8 @@ from hostlens.workspace import list_dir, path_exists, read_small_file, write_sma
 log = logging.getLogger(__name__)
 
 DEFAULT_BLOCK_EDGES = 1 << 20
+#: Distinct edges in a partition of the persisted blocks, at about 30 bytes each.
+PARTITION_EDGES = 4_000_000
 DEFAULT_TELEPORT = 0.01
 STATE_COLUMNS = ["id", "out_weight", "blocks", "has_in", "seed", "rank", "prev"]
 
@@ -60,15 +62,15 @@ class LinkGraph:
     """A graph prepared for rank propagation (see module docstring)."""
 
     vertices: DataFrame
-    links: DataFrame
+    links: DataFrame | None
     n: int
     dangling: int
     seeds: int
-    partitions: int
     id_type: str = "long"
 
     def unpersist(self) -> None:
-        self.links.unpersist()
+        if self.links is not None:
+            self.links.unpersist()
         self.vertices.unpersist()
 
 
@@ -95,9 +97,25 @@ def _vertex_table(pairs: DataFrame, block_edges: int) -> DataFrame:
     return grouped.select("id", "out_weight", blocks.alias("blocks"), "has_in")
 
 
+def _in_place(links: DataFrame, partitions: int | None) -> DataFrame:
+    """Edge blocks persisted where each iteration's join needs them, in its order."""
+    default = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = partitions or max(default, -(-links.count() // PARTITION_EDGES))
+    placed = links.repartition(parts, "src", "block").sortWithinPartitions("src", "block")
+    placed = placed.persist(StorageLevel.MEMORY_AND_DISK)
+    placed.count()
+    return placed
+
+
 def _prepare(
-    spark: SparkSession, edges: DataFrame, distinct: bool, block_edges: int, parts: int, store_path: str | None
-) -> tuple[DataFrame, DataFrame, int, int]:
+    spark: SparkSession,
+    edges: DataFrame,
+    distinct: bool,
+    block_edges: int,
+    partitions: int | None,
+    store_path: str | None,
+    with_links: bool,
+) -> tuple[DataFrame, DataFrame | None, int, int]:
     """Aggregate pairs once; derive the vertex table and the persisted edge blocks."""
     # Pairs feed both the vertex table and the edge blocks: aggregate them once.
     pairs = (
@@ -118,6 +136,8 @@ def _prepare(
             verts = verts.persist(StorageLevel.MEMORY_AND_DISK)
             counted.write.format("noop").mode("overwrite").save()
         n, dangling = int(obs.get["n"]), int(obs.get["dangling"])
+        if not with_links:
+            return verts, None, n, dangling
         links = pairs.join(verts.select(F.col("id").alias("src"), "blocks"), "src").select(
             "src",
             F.pmod(F.xxhash64("dst"), F.col("blocks")).cast("int").alias("block"),
@@ -127,8 +147,7 @@ def _prepare(
         if store_path:
             links.write.parquet(f"{store_path}/links")
             links = spark.read.parquet(f"{store_path}/links")
-        links = links.repartition(parts, "src", "block").persist(StorageLevel.MEMORY_AND_DISK)
-        links.count()
+        links = _in_place(links, partitions)
     finally:
         pairs.unpersist()
     return verts, links, n, dangling
@@ -143,6 +162,7 @@ def build_link_graph(
     store_path: str | None = None,
     seeds: DataFrame | None = None,
     num_vertices: int | None = None,
+    with_links: bool = True,
 ) -> LinkGraph:
     """Prepare ``edges (src, dst)`` for rank propagation.
 
@@ -151,10 +171,10 @@ def build_link_graph(
     vertices, equally; by default it is uniform. ``store_path`` writes the
     prepared graph once, so the persisted copies can be rebuilt from it
     after losing executors. ``num_vertices`` overrides N in the uniform
-    teleport (the vertex count is used otherwise).
+    teleport (the vertex count is used otherwise). Without ``with_links`` only the
+    vertices are prepared, for work that sends no rank along edges.
     """
     spark = edges.sparkSession
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     current = f"{store_path}/CURRENT" if store_path else None
     if current and path_exists(spark, current):
         # A graph stored by an earlier, interrupted run of the same job is reused as is.
@@ -162,15 +182,13 @@ def build_link_graph(
         verts = spark.read.parquet(f"{build}/vertices")
         row = verts.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("out_weight") == 0).alias("d")).first()
         n, dangling = int(row["n"]), int(row["d"])
-        links = spark.read.parquet(f"{build}/links").repartition(parts, "src", "block")
-        links = links.persist(StorageLevel.MEMORY_AND_DISK)
-        links.count()
+        links = _in_place(spark.read.parquet(f"{build}/links"), partitions) if with_links else None
     else:
         # Each build writes to its own folder and is recorded in CURRENT once complete.
         name = f"build-{uuid.uuid4().hex[:12]}"
         build = f"{store_path}/{name}" if store_path else None
-        verts, links, n, dangling = _prepare(spark, edges, distinct, block_edges, parts, build)
-        if current:
+        verts, links, n, dangling = _prepare(spark, edges, distinct, block_edges, partitions, build, with_links)
+        if current and with_links:
             write_small_file(spark, current, name + "\n")
     if seeds is not None:
         marked = verts.join(seeds.select("id").distinct().withColumn("_seed", F.lit(True)), "id", "left")
@@ -182,9 +200,10 @@ def build_link_graph(
         norm = num_vertices or n
         seeded = verts.withColumn("seed", F.lit(1.0 / norm) if norm else F.lit(0.0))
         n_seeds = n
-    seeded = seeded.persist(StorageLevel.MEMORY_AND_DISK)
+    if with_links:
+        seeded = seeded.persist(StorageLevel.MEMORY_AND_DISK)
     id_type = "string" if edges.schema["src"].dataType.simpleString() == "string" else "long"
-    return LinkGraph(seeded, links, num_vertices or n, dangling, n_seeds, parts, id_type)
+    return LinkGraph(seeded, links, num_vertices or n, dangling, n_seeds, id_type)
 
 
 def initial_state(graph: LinkGraph) -> DataFrame:

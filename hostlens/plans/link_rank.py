@@ -339,35 +339,38 @@ def committed_start(
     return SavedStart(run_id, k, float(last["dangling_mass"]), float(last["teleport"]), state, graph)
 
 
-def _saved_start(spark: SparkSession, tables_dir: str, run: RunDir) -> SavedStart:
+def _saved_start(spark: SparkSession, tables_dir: str, run: RunDir, with_links: bool = True) -> SavedStart:
     edges = read_edge_list(edge_lines(spark, tables_dir), "long").select("src", "dst")
-    graph = build_link_graph(edges, store_path=run.path("graph"))
+    graph = build_link_graph(edges, store_path=run.path("graph"), with_links=with_links)
     return committed_start(read_table(spark, tables_dir, "rank_state"), read_table(spark, tables_dir, "rank_commits"), graph)
 
 
 def redistribute_dangling(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Saved ranks with the committed dangling mass handed back."""
-    start = _saved_start(spark, tables_dir, new_run(spark, "redistribute-dangling"))
+    start = _saved_start(spark, tables_dir, new_run(spark, "redistribute-dangling"), with_links=False)
     return handed_back(start.state, start.hand_back).select("id", "rank")
 
 
 def dangling_mass(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of dangling vertices and the handed-back rank they hold."""
-    start = _saved_start(spark, tables_dir, new_run(spark, "dangling-mass"))
+    start = _saved_start(spark, tables_dir, new_run(spark, "dangling-mass"), with_links=False)
     return dangling_mass_of(start.state, start.hand_back)
 
 
 def link_contributions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rank each valid edge line carries from the saved state."""
-    start = _saved_start(spark, tables_dir, new_run(spark, "link-contributions"))
+    start = _saved_start(spark, tables_dir, new_run(spark, "link-contributions"), with_links=False)
     lines = read_edge_list(edge_lines(spark, tables_dir), "long")
     return line_contributions(lines, start.state, start.hand_back).select("file_name", "line_no", "src", "dst", "mass")
 
 
 def incoming_mass_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total rank flowing into each vertex with an in-edge, from the saved state."""
-    start = _saved_start(spark, tables_dir, new_run(spark, "incoming-mass"))
-    return incoming_mass(start.graph, start.state, start.hand_back)
+    run = new_run(spark, "incoming-mass")
+    start = _saved_start(spark, tables_dir, run)
+    incoming_mass(start.graph, start.state, start.hand_back).write.parquet(run.path("mass"))
+    start.graph.unpersist()
+    return spark.read.parquet(run.path("mass"))
 
 
 def _resume(spark: SparkSession, tables_dir: str, job: str, until: int | None) -> tuple[RankRun, RunDir, int]:

@@ -1,3 +1,5 @@
+import re
+
 import numpy as np
 import pytest
 
@@ -162,19 +164,31 @@ def test_until_converged_on_sample_tables(spark, sf0001):
     assert abs(sum(got.values()) - 1.0) < 1e-9
 
 
-def test_iteration_plan_keeps_edges_in_place(spark, scratch):
+def test_iteration_neither_moves_nor_sorts_edges(spark, scratch):
+    from hostlens.operators.pagerank import messages
+
     graph = build_link_graph(golden_edges(spark).repartition(3), partitions=8)
     run = open_run(spark, f"{scratch}/p", graph)
-    from hostlens.operators.pagerank import step
-
-    new = step(graph, run.state(0), teleport=0.01)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        plan = new._jdf.queryExecution().executedPlan().toString()
+        sent = messages(graph, run.state(0))
+        sent.collect()
+        plan = sent._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert "InMemoryTableScan" in plan
-    assert "Python" not in plan
+    plan = plan.split("InMemoryRelation")[0]
+    assert "SortMergeJoin" in plan and "InMemoryTableScan" in plan
+    # The senders are moved and sorted, the edges are not.
+    assert len(re.findall(r"\bSort \[", plan)) == 1 and len(re.findall(r"\bExchange hash", plan)) == 1
+    graph.unpersist()
+
+
+def test_jobs_release_what_they_cached(spark, sf0001):
+    cached = lambda: spark.sparkContext._jsc.getPersistentRDDs().size()
+    before = cached()
+    for job in (lr.dangling_mass, lr.redistribute_dangling, lr.link_contributions, lr.incoming_mass_job, lr.pagerank_step):
+        assert job(spark, sf0001).count() > 0
+        assert cached() == before
 
 
 def test_one_call_pagerank(spark, scratch):
