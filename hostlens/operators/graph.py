@@ -10,7 +10,7 @@ partition rather than one row per edge.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -27,39 +27,25 @@ def vertices(edges: DataFrame) -> DataFrame:
 def degree_table(edges: DataFrame) -> DataFrame:
     """Per vertex: ``out_lines, out_distinct, in_lines, in_distinct, self_loop``.
 
-    One union of the pair table seen from both ends, grouped by vertex, so
-    every vertex appears (with zeros where it has no edge that way) without
-    a separate join against the vertex list.
+    Every pair gives one row for each of its ends, grouped by vertex, so the edges
+    are read once and every vertex appears, with zeros where it has no edge that way.
     """
-    pairs = edge_pairs(edges)
-    zero = F.lit(0).cast("long")
-    out_side = pairs.select(
-        F.col("src").alias("id"),
-        F.col("lines").alias("out_lines"),
-        F.lit(1).cast("long").alias("out_distinct"),
-        zero.alias("in_lines"),
-        zero.alias("in_distinct"),
-        (F.col("src") == F.col("dst")).cast("long").alias("self_loop"),
-    )
-    in_side = pairs.select(
-        F.col("dst").alias("id"),
-        zero.alias("out_lines"),
-        zero.alias("out_distinct"),
-        F.col("lines").alias("in_lines"),
-        F.lit(1).cast("long").alias("in_distinct"),
-        zero.alias("self_loop"),
-    )
-    return (
-        out_side.unionByName(in_side)
-        .groupBy("id")
-        .agg(
-            F.sum("out_lines").alias("out_lines"),
-            F.sum("out_distinct").alias("out_distinct"),
-            F.sum("in_lines").alias("in_lines"),
-            F.sum("in_distinct").alias("in_distinct"),
-            F.sum("self_loop").alias("self_loop"),
+    none, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+
+    def end(vertex: str, out_lines: Column, out: Column, in_lines: Column, into: Column, loop: Column) -> Column:
+        return F.struct(
+            F.col(vertex).alias("id"),
+            out_lines.alias("out_lines"),
+            out.alias("out_distinct"),
+            in_lines.alias("in_lines"),
+            into.alias("in_distinct"),
+            loop.alias("self_loop"),
         )
-    )
+
+    lines, loop = F.col("lines"), (F.col("src") == F.col("dst")).cast("long")
+    ends = F.array(end("src", lines, one, none, none, loop), end("dst", none, none, lines, one, none))
+    sums = ["out_lines", "out_distinct", "in_lines", "in_distinct", "self_loop"]
+    return edge_pairs(edges).select(F.inline(ends)).groupBy("id").agg(*[F.sum(c).alias(c) for c in sums])
 
 
 def adjacency(edges: DataFrame, distinct: bool = False) -> DataFrame:

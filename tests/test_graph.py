@@ -92,3 +92,8 @@ GRAPH_JOBS = [
 @pytest.mark.parametrize("job,sql", GRAPH_JOBS, ids=[j.__name__ for j, _ in GRAPH_JOBS])
 def test_graph_jobs_match_sql_on_odd_tables(spark, odd, job, sql):
     assert_matches_sql(job(spark, odd), sql, odd)
+
+
+def test_degrees_read_the_edges_once(spark, sf0001):
+    plan = lg.in_degrees(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation") == 1
