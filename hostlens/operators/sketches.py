@@ -3,23 +3,18 @@
 * Distinct queries per host: DataSketches HLL (``hll_sketch_agg``), merged
   across partitions by Spark's partial aggregation. Small sets are kept as
   exact coupon lists, so small counts come out exact.
-* Heavy queries: a Misra-Gries summary per partition (at most ``k``
-  counters, vectorised with pandas), summed per query. Each partition's
-  count is low by at most its rows / (k + 1), so the summed estimate is low
-  by at most T / (k + 1) overall.
+* Heavy queries: DataSketches frequent items (``approx_top_k``), merged the
+  same way. A count is never too low, and too high by at most a known share of all rows.
 * Quantiles: ``percentile_approx`` with an explicit accuracy.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hostlens.workspace import ensure_checkpoint_dir
-
 
 def approx_distinct_per_group(df: DataFrame, group: str, value: str, out: str, lg_k: int = 12) -> DataFrame:
     """Estimated number of distinct ``value`` per ``group``: ``(<group>, <out>)``.
@@ -32,59 +27,18 @@ def approx_distinct_per_group(df: DataFrame, group: str, value: str, out: str, l
     return df.groupBy(group).agg(est.alias(out))
 
 
-def _misra_gries(counts: pd.Series, k: int) -> pd.Series:
-    """Keep at most k counters: subtract the (k+1)-th largest count from all."""
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    kept = counts[counts > cut] - cut
-    return kept
-
-
-def frequent_items_summary(df: DataFrame, item: str, k: int) -> DataFrame:
-    """Per-partition Misra-Gries summaries: ``(item, est, part_rows)``.
-
-    Each partition emits at most ``k`` counter rows plus one row with a null
-    item holding its row count, so the summary is bounded by partitions x k.
-    """
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        rows = 0
-        for batch in batches:
-            col = batch[item]
-            rows += len(col)
-            merged = pd.concat([summary, col.value_counts()])
-            summary = _misra_gries(merged.groupby(level=0).sum(), k)
-        out = pd.DataFrame({item: summary.index.astype(object), "est": summary.values.astype("int64")})
-        out["part_rows"] = 0
-        tail = pd.DataFrame({item: [None], "est": [0], "part_rows": [rows]})
-        yield pd.concat([out, tail], ignore_index=True)
-
-    schema = f"{item} string, est long, part_rows long"
-    return df.select(item).mapInPandas(summarise, schema)
-
-
-def heavy_hitters(df: DataFrame, item: str, support: float, k: int | None = None) -> DataFrame:
-    """Items with at least ``support`` of all rows: ``(item, <item>s_est)``.
+def heavy_hitters(df: DataFrame, item: str, support: float, tracked: int | None = None) -> DataFrame:
+    """Items with at least ``support`` of all rows: ``(item, clicks_est)``.
 
-    With ``k`` counters per partition the estimate is low by at most
-    T / (k + 1). Items are reported when the estimate reaches
-    ``support - 1 / (k + 1)`` of T, so every item at ``support`` is found
-    and none below ``support - 2 / (k + 1)`` is.
+    With ``tracked`` items in the sketch, an estimate lies between the true count and
+    that plus 3.5 / ``tracked`` of all rows. So every item at ``support`` is found, and none below
+    ``support - 3.5 / tracked`` is. By default that error is at most a tenth of ``support``.
     """
-    k = k or int(4.0 / support)
-    ensure_checkpoint_dir(df.sparkSession)
-    # The summary is tiny (partitions x k rows); keep it while it is used so
-    # the log is read once, and store the result before letting it go.
-    summary = frequent_items_summary(df, item, k).cache()
-    try:
-        total = summary.agg(F.sum("part_rows")).first()[0] or 0
-        floor = total * (support - 1.0 / (k + 1))
-        est = summary.where(F.col(item).isNotNull()).groupBy(item).agg(F.sum("est").cast("double").alias("clicks_est"))
-        return est.where(F.col("clicks_est") >= F.lit(floor)).checkpoint(eager=True)
-    finally:
-        summary.unpersist()
+    tracked = tracked or int(35 / support)
+    most = min(tracked, int(2 / support))  # more items can't reach the reported share
+    top = F.call_function("approx_top_k", F.col(item), F.lit(most), F.lit(tracked))
+    found = df.agg(top.alias("top"), F.count(F.lit(1)).alias("rows")).select("rows", F.inline("top").alias(item, "n"))
+    return found.where(F.col("n") >= F.col("rows") * support).select(item, F.col("n").cast("double").alias("clicks_est"))
 
 
 def approx_quantiles(df: DataFrame, value: str, qs: Sequence[float], accuracy: int = 100_000) -> DataFrame:

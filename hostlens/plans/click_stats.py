@@ -151,7 +151,7 @@ def approx_distinct_queries_per_host(spark: SparkSession, tables_dir: str) -> Da
 
 
 def approx_heavy_queries(spark: SparkSession, tables_dir: str, support: float = 0.001) -> DataFrame:
-    """Queries bringing at least 0.1% of accepted clicks, from per-partition summaries."""
+    """Queries bringing at least 0.1% of accepted clicks, from one sketch of the log."""
     return sketches.heavy_hitters(ops.click_hosts(_clicks(spark, tables_dir)), "query", support)
 
 

@@ -43,14 +43,6 @@ def shared_dir(spark: SparkSession) -> str:
     return local
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint()`` write below the shared folder."""
-    base = shared_dir(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(base)
-    return base
-
-
 @dataclass(frozen=True)
 class RunDir:
     """A fresh folder for one run of one job."""

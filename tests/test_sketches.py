@@ -33,18 +33,19 @@ def test_heavy_queries_meet_their_bounds(spark, sf001):
         assert abs(e - exact[q]) <= 0.0005 * total
 
 
-def test_heavy_hitters_small_counter_budget(spark):
+def test_heavy_hitters_with_few_tracked_items(spark):
     # Made-up skewed items: item i appears 200 // (i + 1) times, over many partitions.
-    rows = [(f"q{i}",) for i in range(60) for _ in range(200 // (i + 1))]
+    exact = {f"q{i}": 200 // (i + 1) for i in range(60)}
+    rows = [(q,) for q, n in exact.items() for _ in range(n)]
     df = spark.createDataFrame(rows, "query string").repartition(5)
     total = len(rows)
-    found = {r["query"]: r["clicks_est"] for r in heavy_hitters(df, "query", 0.05, k=40).collect()}
-    exact = {f"q{i}": 200 // (i + 1) for i in range(60)}
+    found = {r["query"]: r["clicks_est"] for r in heavy_hitters(df, "query", 0.05, tracked=40).collect()}
     for q, n in exact.items():
         if n >= 0.05 * total:
             assert q in found
         if q in found:
-            assert exact[q] - found[q] <= total / 41 + 1e-9
+            assert 0 <= found[q] - n <= 3.5 / 40 * total
+    assert heavy_hitters(df.limit(0), "query", 0.05).count() == 0
 
 
 def test_quantiles_positions(spark):
