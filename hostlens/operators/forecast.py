@@ -15,17 +15,22 @@ built.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def forecast_next_day(daily: DataFrame, window: int = 14, recent: int = 7) -> DataFrame:
+def forecast_next_day(
+    daily: DataFrame, window: int = 14, recent: int = 7, last_day: dt.date | None = None
+) -> DataFrame:
     """``(host, next_day, recent_mean, trend, forecast)`` from ``(log_day, host, clicks)``.
 
     ``forecast`` is the mean of the trend value and the recent mean, never
     below zero. A host without clicks inside the window has a forecast of 0.
+    ``last_day`` is the log's last folder day; by default the last one with clicks.
     """
-    last_day = daily.agg(F.max("log_day")).first()[0]
+    last_day = last_day or daily.agg(F.max("log_day")).first()[0]
     if last_day is None:
         return daily.sparkSession.createDataFrame(
             [], "host string, next_day date, recent_mean double, trend double, forecast double"

@@ -22,9 +22,10 @@ def _host_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def click_volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each host's expected clicks on the folder day after the log's last one."""
-    accepted = ops.click_hosts(read_click_log(read_table(spark, tables_dir, "click_log")))
+    click_log = read_table(spark, tables_dir, "click_log")
+    accepted = ops.click_hosts(read_click_log(click_log))
     daily = accepted.groupBy("log_day", "host").agg(F.count(F.lit(1)).alias("clicks"))
-    return forecast_next_day(daily)
+    return forecast_next_day(daily, last_day=click_log.agg(F.max("log_day")).first()[0])
 
 
 def spam_host_features(spark: SparkSession, tables_dir: str) -> DataFrame:
