@@ -147,21 +147,22 @@ def late_click_profile(click_log: DataFrame) -> DataFrame:
 def click_log_audit(click_log: DataFrame) -> DataFrame:
     """Per (log_day, file_name): total, accepted, rejected, repeated, late, no_time.
 
-    Identical rows are first collapsed with their multiplicity, so the host
-    rule runs once per distinct row and repeats are ``multiplicity - 1``.
+    Identical rows are first collapsed with their multiplicity; repeats are
+    ``multiplicity - 1``. Lines are told apart by their SHA-256, so texts aren't shuffled.
     """
     from hostlens.functions.lines import split_click_line
 
-    distinct_rows = click_log.groupBy("log_day", "file_name", "line", "click_time").agg(
-        F.count(F.lit(1)).alias("_n")
-    )
     _, url = split_click_line(F.col("line"))
+    rows = click_log.select(
+        "log_day", "file_name", "click_time", url_accepted(url).alias("_ok"), F.unhex(F.sha2("line", 256)).alias("_line")
+    )
+    distinct_rows = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_n"))
     n = F.col("_n")
     zero = F.lit(0).cast("long")
     return distinct_rows.groupBy("log_day", "file_name").agg(
         F.sum(n).alias("total_rows"),
-        F.sum(F.when(url_accepted(url), n).otherwise(zero)).alias("accepted"),
-        F.sum(F.when(url_accepted(url), zero).otherwise(n)).alias("rejected"),
+        F.sum(F.when(F.col("_ok"), n).otherwise(zero)).alias("accepted"),
+        F.sum(F.when(F.col("_ok"), zero).otherwise(n)).alias("rejected"),
         F.sum(n - 1).alias("repeated"),
         F.sum(F.when(F.to_date("click_time") < F.col("log_day"), n).otherwise(zero)).alias("late"),
         F.sum(F.when(F.col("click_time").isNull(), n).otherwise(zero)).alias("no_time"),
