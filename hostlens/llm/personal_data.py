@@ -2,8 +2,9 @@
 
 E-mail addresses, IP addresses, card numbers and international phone numbers have formats
 that can be checked. Other personal numbers and disguised addresses can't be told from
-ordinary text by format alone: generous patterns propose spans, and boosted trees judge each
-by its format and the words before it. The threshold is the lowest one that keeps the wanted
+ordinary text by format alone: generous patterns propose spans, which may overlap, and boosted
+trees judge each by its format and the words before it. Of spans that overlap, the best ones stay,
+so that numbers in a list are told apart. The threshold is the lowest score that keeps the wanted
 precision on examples the trees haven't seen.
 """
 
@@ -19,7 +20,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hostlens.llm.spans import clear_of, find_spans
+from hostlens.llm.spans import best_apart, clear_of, find_spans, no_spans
 
 _LOCAL, _HOST = "[A-Za-z0-9._%+-]", "[A-Za-z0-9-]"
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})"
@@ -32,6 +33,17 @@ CARD = r"(?<![0-9])[0-9](?:[\x20-]?[0-9]){11,}+"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 #: Generous patterns for what the trees judge.
 NUMBER = r"(?<![0-9A-Za-z.+-])[0-9(][0-9()\x20./-]{5,30}[0-9](?![0-9A-Za-z])"
+#: Shapes of single numbers, which may stand anywhere in a longer run of numbers.
+_START, _END = r"(?<![0-9A-Za-z+])", r"(?![0-9A-Za-z])"
+SHAPES = {
+    "phone": r"(?:1[\x20.-])?(?:\([0-9]{3}\)\x20?|[0-9]{3}[\x20.-]?)[0-9]{3}[\x20.-]?[0-9]{4}",
+    "trunk_phone": r"0[0-9]{1,4}[\x20/.-][0-9]{3}[\x20.-]?[0-9]{3,4}|0[0-9]{1,2}[\x20/.-][0-9]{4}[\x20.-]?[0-9]{4}|0[0-9](?:[\x20.-][0-9]{2}){4}",
+    "national_id": r"[0-9]{3}-[0-9]{2}-[0-9]{4}",
+    "card": r"[0-9]{12,19}|[0-9]{4}(?:(?:\x20[0-9]{4}){3}|(?:-[0-9]{4}){3})|[0-9]{4}[\x20-][0-9]{6}[\x20-][0-9]{4,5}",
+    "long_card": r"[0-9]{4}(?:[\x20-][0-9]{4}){3}[\x20-][0-9]{3}",
+}
+#: International numbers by how many groups of digits follow the first.
+INTERNATIONAL = [rf"\+[0-9]{{1,15}}(?:[\x20().-]{{1,3}}[0-9]{{1,12}}){{{groups}}}" for groups in range(6)]
 ADDRESS = rf"(?<!{_LOCAL}){_LOCAL}{{1,64}}\x20?[\[(]at[\])]\x20?{_HOST}{{1,63}}(?:\x20?(?:[\[(]dot[\])]|\.)\x20?{_HOST}{{1,63}}){{1,5}}"
 
 TRAINING_EXAMPLES = 1500
@@ -79,6 +91,10 @@ def _features(span: Column) -> dict[str, Column]:
         "local_number": match.rlike(r"[0-9]{3}[-. ][0-9]{4}$"),
         "national_id": match.rlike(r"^[0-9]{3}-[0-9]{2}-[0-9]{4}$"),
         "date": match.rlike(r"^(?:19|20)[0-9]{2}[-/. ]|[-/. ](?:19|20)[0-9]{2}$"),
+        "international": match.startswith("+"),
+        "card": _is_card(match),
+        "continues": before.rlike(r"\+[0-9]{1,3}[\x20().-]+$"),
+        "coded": before.rlike("[A-Za-z]-$"),
         "at": match.rlike(r"[\[(]at[\])]"),
         "telling": before.rlike(_TELLING),
         "counting": before.rlike(_COUNTING),
@@ -86,21 +102,41 @@ def _features(span: Column) -> dict[str, Column]:
     return {name: column.cast("double") for name, column in found.items()}
 
 
-def training_examples(count: int = TRAINING_EXAMPLES) -> Iterator[tuple[str, float]]:
-    """Made-up sentences with one proposed span each, and whether it is personal."""
+def _with_check_digit(number: str) -> str:
+    """The card number with its last digit changed so that the Luhn sum is right."""
+    digits = [int(c) for c in reversed(re.sub("[^0-9]", "", number))]
+    total = sum(sum(divmod(2 * d, 10)) if place % 2 else d for place, d in enumerate(digits) if place)
+    return number[:-1] + str(-total % 10)
+
+
+def training_examples(count: int = TRAINING_EXAMPLES) -> Iterator[tuple[str, list[str]]]:
+    """Made-up sentences with a number or more, or an address, and which of these are personal."""
     draw = random.Random(7)
     personal = ["(###) ###-####", "###-###-####", "### ### ####", "0## ### ####", "###.###.####", "###-##-####", "0#### ######"]
+    international = ["+# (###) ###-####", "+## ### #######", "+## ## #### ####"]
+    cards = ["#### #### #### ####", "####-####-####-####", "################"]
     other = ["20##-0#-1#", "1#.0#.20##", "########", "################", "# ### ###", "###-#-##-######-#", "19## - 20##", "####/####", "## ## ## ##"]
     telling = ["call ", "phone: ", "Tel. ", "fax ", "my mobile is ", "ring me on ", "SSN ", "contact: ", "text me at "]
-    counting = ["order ", "total ", "page ", "version ", "ISBN ", "invoice ", "since ", "about "]
+    counting = ["order ", "total ", "page ", "version ", "ISBN ", "invoice ", "since ", "about ", "part AB-"]
     plain = ["and the ", "it was ", "then ", "", "with ", "of them "]
+
+    def number(shape: str) -> str:
+        return re.sub("#", lambda _: str(draw.randrange(10)), shape)
+
     for _ in range(count):
         if draw.random() < 0.15:
-            yield f"{draw.choice(telling + plain)}name{draw.randrange(99)} {draw.choice(['(at)', '[at]'])} mail.example", 1.0
+            address = f"name{draw.randrange(99)} {draw.choice(['(at)', '[at]'])} mail.example"
+            yield f"{draw.choice(telling + plain)}{address}", [address]
             continue
-        shape, words = draw.choice([personal, other]), draw.choice([telling, telling, counting, plain])
-        number = re.sub("#", lambda _: str(draw.randrange(10)), draw.choice(shape))
-        yield f"{draw.choice(words)}{number} .", float(shape is personal and words is not counting)
+        shapes, words = draw.choice([personal, personal, other, other, international, cards]), draw.choice([telling, telling, counting, plain])
+        numbers = [number(draw.choice(shapes)) for _ in range(1 if shapes is other or words is counting else draw.choice([1, 1, 1, 2, 3]))]
+        if shapes is cards:
+            numbers = [*map(_with_check_digit, numbers)]
+        elif numbers[0].isdigit() and numbers[0] == _with_check_digit(numbers[0]):
+            numbers[0] = numbers[0][:-1] + str((int(numbers[0][-1]) + 1) % 10)  # no card
+        beside = draw.choice(["", "", number(" ##"), number(" 1##.1#.#.1##")])
+        told = shapes in (international, cards) or (shapes is personal and words is not counting)
+        yield f"{draw.choice(words)}{' '.join(numbers)}{beside} .", numbers if told else []
 
 
 @dataclass(frozen=True)
@@ -117,6 +153,19 @@ class SpanJudge:
             total = total + weight * _tree_column([line.strip() for line in tree.splitlines()[1:]], [features[n] for n in self.names])
         return total
 
+    def select(self, spans: Column) -> Column:
+        """The personal ones of ``spans``; of those that overlap, the ones with the best scores, then the longer ones."""
+        seen = F.transform(spans, lambda s: F.struct(s.alias("span"), F.struct(*[c.alias(n) for n, c in _features(s).items()]).alias("features")))
+        scored = F.transform(seen, lambda s: F.struct(s["span"].alias("span"), self.score({n: s["features"][n] for n in self.names}).alias("score")))
+
+        def weighed(s: Column) -> Column:
+            length = F.length(s["span"]["match"])
+            weight = 1 + s["score"] - self.threshold + length / 1000
+            return F.struct(*[s["span"][name].alias(name) for name in ("start", "end", "match")], weight.alias("weight"))
+
+        best = best_apart(F.transform(F.filter(scored, lambda s: s["score"] >= self.threshold), weighed))
+        return F.transform(best, lambda s: s.dropFields("weight"))
+
 
 def _tree_column(lines: list[str], features: list[Column]) -> Column:
     """A tree's description (If, Else and Predict lines, consumed from the front) as an expression."""
@@ -130,20 +179,33 @@ def _tree_column(lines: list[str], features: list[Column]) -> Column:
 
 
 def _proposed(text: Column) -> Column:
-    digits = find_spans(text, NUMBER, lambda match: F.length(_digits(match)).between(7, 17), context_chars=CONTEXT_CHARS)
-    return F.concat(digits, find_spans(text, ADDRESS, lambda match: F.lit(True), "at", CONTEXT_CHARS))
+    """Spans that may be personal; they may overlap, and one may be there twice."""
+
+    def spans(pattern: str, accept: Callable[[Column], Column], hint: str | None = None, overlapping: bool = True) -> Column:
+        return find_spans(text, pattern, accept, hint, CONTEXT_CHARS, overlapping)
+
+    def sized(least: int, most: int) -> Callable[[Column], Column]:
+        return lambda match: F.length(_digits(match)).between(least, most)
+
+    return F.concat(
+        spans(NUMBER, sized(7, 17), overlapping=False),
+        *[spans(f"{_START}(?:{shape}){_END}", _is_card if "card" in kind else sized(9, 15)) for kind, shape in SHAPES.items()],
+        *[spans(shape + _END, sized(9, 15), "+") for shape in INTERNATIONAL],
+        spans(ADDRESS, lambda match: F.lit(True), "at", overlapping=False),
+    )
 
 
 def fit_judge(spark: SparkSession, examples: int = TRAINING_EXAMPLES, precision: float = PRECISION) -> SpanJudge:
     """Train on made-up examples and set the threshold on the fifth of them that is held out."""
-    rows = [(i, text, label) for i, (text, label) in enumerate(training_examples(examples))]
-    texts = spark.createDataFrame(rows, "number long, text string, label double").coalesce(1)
-    spans = texts.select("number", "label", "text", F.explode(_proposed(F.col("text"))).alias("span"))
+    rows = [(i, text, personal) for i, (text, personal) in enumerate(training_examples(examples))]
+    texts = spark.createDataFrame(rows, "number long, text string, personal array<string>").coalesce(1)
+    spans = texts.select("number", "personal", F.explode(_proposed(F.col("text"))).alias("span"))
+    spans = spans.withColumn("label", F.array_contains("personal", F.col("span.match")).cast("double"))
     features = _features(F.col("span"))
     table = VectorAssembler(inputCols=[*features], outputCol="features").transform(
         spans.select("number", "label", *[column.alias(name) for name, column in features.items()])
     ).cache()
-    model = GBTClassifier(maxIter=10, maxDepth=3, seed=7).fit(table.where("number % 5 <> 0"))
+    model = GBTClassifier(maxIter=20, maxDepth=4, seed=7).fit(table.where("number % 5 <> 0"))
     judge = SpanJudge([(w, t.toDebugString) for w, t in zip(model.treeWeights, model.trees)], [*features], 0.0)
     held_out = table.where("number % 5 = 0").select(judge.score({n: F.col(n) for n in features}).alias("score"), "label")
     ranked = sorted(((r.score, r.label) for r in held_out.collect()), reverse=True)
@@ -153,6 +215,8 @@ def fit_judge(spark: SparkSession, examples: int = TRAINING_EXAMPLES, precision:
         right += label
         if right / seen >= precision and (seen == len(ranked) or ranked[seen][0] < score):
             threshold = score
+    # A lower limit than the last personal span needs would only let others in.
+    threshold = min((score for score, label in ranked if label and score >= threshold), default=threshold)
     return SpanJudge(judge.trees, judge.names, threshold)
 
 
@@ -167,6 +231,6 @@ def find_personal_data(docs: DataFrame, judge: SpanJudge) -> DataFrame:
         {kind: find_spans(text, pattern, accept, hint) for kind, (pattern, accept, hint) in FORMATS.items()}
         | {"proposed": _proposed(text)}
     )
-    judged = F.filter("proposed", lambda span: judge.score(_features(span)) >= judge.threshold)
-    other = F.when(F.size("proposed") > 0, clear_of(judged, F.concat(*FORMATS))).otherwise(F.col("proposed"))
-    return checked.select("doc_id", *FORMATS, F.transform(other, lambda s: s.dropFields("before")).alias("other"))
+    # Spans that touch checked formats go first, so that they don't displace others.
+    other = F.when(F.size("proposed") > 0, judge.select(clear_of("proposed", F.concat(*FORMATS)))).otherwise(no_spans())
+    return checked.select("doc_id", *FORMATS, other.alias("other"))

@@ -38,24 +38,33 @@ def running(items: Column, start: Column, step: Callable[[Column, Column], Colum
 
 
 def find_spans(
-    text: Column, pattern: str, accept: Callable[[Column], Column], hint: str | None = None, context_chars: int = 0
+    text: Column,
+    pattern: str,
+    accept: Callable[[Column], Column],
+    hint: str | None = None,
+    context_chars: int = 0,
+    overlapping: bool = False,
 ) -> Column:
     """Accepted matches of a Java pattern, leftmost first and without overlap: ``(start, end, match)``.
 
     Positions count code points; ``end`` is exclusive. The text between matches gives
     their places. ``hint`` is a string that every match holds; texts without it aren't searched.
     With ``context_chars``, spans also have ``before``, at most so many characters before the match.
+    With ``overlapping``, a match may start inside the one before it.
     """
+    # A match that is only looked at takes one character, so that the search goes on right after its start.
+    searched, group = (rf"(?=({pattern}))(?s:.)", 1) if overlapping else (pattern, 0)
     # There is one more piece between matches than there are matches; it goes with an empty match.
     pairs = F.arrays_zip(
-        F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match")
+        F.split(text, searched, -1).alias("gap"), F.regexp_extract_all(text, F.lit(searched), F.lit(group)).alias("match")
     )
 
     def step(span: Column, pair: Column) -> Column:
-        begin, match = span["end"] + F.length(pair["gap"]), F.coalesce(pair["match"], F.lit(""))
+        taken = F.left(span["match"], F.lit(1)) if overlapping else span["match"]
+        begin, match = span["start"] + F.length(taken) + F.length(pair["gap"]), F.coalesce(pair["match"], F.lit(""))
         fields = [begin.alias("start"), (begin + F.length(match)).alias("end"), match.alias("match")]
         if context_chars:
-            before = F.concat(span["before"], span["match"], pair["gap"])
+            before = F.concat(span["before"], taken, pair["gap"])
             fields.append(F.right(before, F.lit(context_chars)).alias("before"))
         return F.struct(*fields)
 
@@ -89,6 +98,45 @@ def clear_of(spans: str | Column, others: str | Column) -> Column:
     return F.transform(F.filter(found, is_clear), lambda e: e["entry"]["span"])
 
 
+def best_apart(spans: Column) -> Column:
+    """Those of ``spans`` (with a positive ``weight``) that don't overlap and together weigh most, by start."""
+
+    def chosen(given: Column) -> Column:
+        def weigh(state: Column, e: Column) -> Column:
+            def most(place: Column) -> Column:
+                """The largest weight of spans that end by ``place``."""
+                return F.aggregate(
+                    state["recent"], F.lit(0.0), lambda top, r: F.when(r["end"] <= place, F.greatest(top, r["total"])).otherwise(top)
+                )
+
+            def reached(end: Column, total: Column) -> Column:
+                return F.array(F.struct(end.alias("end"), total.alias("total")))
+
+            with_it, without = e["weight"] + most(e["start"]), most(e["end"])
+            oldest = e["end"] - given["longest"]  # no later span starts before this place
+            recent = F.filter(state["recent"], lambda r: r["end"] > oldest)
+            recent = F.concat(reached(oldest, most(oldest)), recent, reached(e["end"], F.greatest(with_it, without)))
+            return F.struct((with_it > without).alias("gains"), recent.alias("recent"))
+
+        def take(state: Column, e: Column) -> Column:
+            taken = e["state"]["gains"] & (e["entry"]["end"] <= state["limit"])
+            return F.struct(F.when(taken, e["entry"]["start"]).otherwise(state["limit"]).alias("limit"), taken.alias("taken"))
+
+        none = F.array().cast("array<struct<end:int,total:double>>")
+        states = running(given["ordered"], F.struct(F.lit(False).alias("gains"), none.alias("recent")), weigh)
+        backwards = F.reverse(F.arrays_zip(given["ordered"].alias("entry"), states.alias("state")))
+        last = F.struct(F.lit((1 << 31) - 1).alias("limit"), F.lit(False).alias("taken"))
+        return F.transform(
+            F.array(backwards), lambda b: F.arrays_zip(b.alias("of"), running(b, last, take).alias("choice"))
+        )[0]
+
+    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["end"].alias("end"), s["start"].alias("start"), s["weight"].alias("weight"), s.alias("span"))))
+    longest = lambda o: F.array_max(F.transform(o, lambda e: e["end"] - e["start"]))
+    given = F.transform(F.array(ordered), lambda o: F.struct(o.alias("ordered"), longest(o).alias("longest")))
+    found = F.filter(F.transform(given, chosen)[0], lambda c: c["choice"]["taken"])
+    return F.reverse(F.transform(found, lambda c: c["of"]["entry"]["span"]))
+
+
 def merged(by_kind: dict[str, Column]) -> Column:
     """All spans as ``(start, rank, end, kind)``, by start and then by the order of kinds."""
 
