@@ -160,6 +160,11 @@ def is_held_out(doc_id: Column) -> Column:
 
 
 def drop_undetermined(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` without texts in which no language can be recognised; columns stay as they are."""
+    """``docs`` without texts in which no language can be recognised; columns stay as they are.
+
+    A model that has learned no language can't tell, so every text with a letter stays.
+    """
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     identified = identify_languages(docs.select(F.struct("*").alias("row"), "text"), model)
     return identified.where(F.col("lang_pred") != UNDETERMINED).select("row.*")

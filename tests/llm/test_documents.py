@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from hostlens.llm import exact_dedup, language, mixing, packing, simhash, token_counts
 from hostlens.llm.byte_bpe import TextEncoder
 
@@ -145,6 +146,11 @@ def test_texts_without_letters_are_undetermined(spark):
     assert kept.columns == docs.columns and kept.count() == 4
     assert language.fit_languages(docs.limit(0)).predict("word") == ("und", 0.0)
 
+def test_unlabelled_texts_stay(spark):
+    docs = documents(spark, enumerate(["the cat", "кот", "中", "12 !", "", None]))
+    kept = corpus_pipeline.recognised_language(spark, docs, "")
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {0, 1, 2}
+
 
 # mixing
 
