@@ -144,8 +144,9 @@ def fit_licenses(spark: SparkSession, per_family: int = EXAMPLES_PER_FAMILY) ->
 def find_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
     """One row per line with a licence statement.
 
-    Columns: doc_id, line (number in the text, from 0), family, probability, similarity (share of the line's words
-    and pairs that the family's known wording has), confirmed. Null texts have no lines; repeated rows give
+    Columns: doc_id, line (number in the text, from 0), family, probability, similarity (words and pairs that
+    the line shares with the family's known wording, as a share of the shorter of the two: a part of a notice and a
+    notice amid other words both count in full), confirmed. Null texts have no lines; repeated rows give
     repeated results. Other columns are ignored.
     """
     told = docs.where(F.col("text").rlike(SIGNS)).select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "statement"))
@@ -154,9 +155,8 @@ def find_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
 
     similarity = F.lit(0.0)
     for family, wording in TEMPLATES.items():
-        shares = [
-            F.size(F.array_intersect("grams", _grams(_words(F.lit(text))))) / F.size(F.array_distinct("grams")) for text in wording
-        ]
+        known = [F.array_distinct(_grams(_words(F.lit(text)))) for text in wording]
+        shares = [F.size(F.array_intersect("grams", k)) / F.least(F.size(F.array_distinct("grams")), F.size(k)) for k in known]
         similarity = F.when(F.col("family") == family, F.greatest(*shares)).otherwise(similarity)
     family = F.when(F.col("probability") >= model.least, F.col("family")).otherwise(UNKNOWN)
     return found.withColumn("similarity", similarity).select(
