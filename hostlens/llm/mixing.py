@@ -118,7 +118,8 @@ def mix_sources(
         .withColumn("pass", F.explode(F.sequence(F.lit(0), F.greatest(F.lit(0), F.ceil("passes").cast("int") - 1))))
         .withColumn("share", share)
         .withColumn("before", F.sum("share").over(order) - F.col("share"))
-        .where(F.col("pass") + F.col("before") + F.col("share") / 2 < F.col("passes"))
+        # Blocks without tokens take no room, so they stay even where the budget is used up before them.
+        .where((F.col("pass") + F.col("before") + F.col("share") / 2 < F.col("passes")) | ((F.col("pass") == 0) & (F.col("share") == 0)))
         .groupBy("source", "block", "weight")
         .agg(F.collect_list(F.struct("pass", "before", "share", "passes")).alias("uses"))
         .select(F.col("source").alias("of"), F.col("block").alias("of_block"), "weight", "uses")

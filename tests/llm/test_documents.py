@@ -179,6 +179,12 @@ def test_mix_keeps_every_document_and_repeats_small_sources(spark):
     assert mixing.mixed_documents(docs, 1.0).columns == docs.columns
 
 
+def test_mix_keeps_texts_without_words_in_the_largest_source(spark):
+    texts = [(i, "some words here" if i < 4 else "") for i in range(60)]
+    uses = Counter(r.row.doc_id for r in mixing.mix_sources(documents(spark, texts), max_passes=2).collect())
+    assert uses == {i: 1 for i, _ in texts}
+
+
 # packing
 
 
