@@ -7,7 +7,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hostlens.llm import exact_dedup, language, licenses, mixing, packing, personal_data, quality, secrets, simhash, token_counts
+from hostlens.llm import (
+    collocations,
+    decontamination,
+    exact_dedup,
+    language,
+    licenses,
+    mixing,
+    packing,
+    periodic_runs,
+    personal_data,
+    quality,
+    secrets,
+    simhash,
+    token_counts,
+)
 from hostlens.llm.spans import listed, merged
 from hostlens.workspace import read_table
 
@@ -90,3 +104,40 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every line of the documents that states a licence, with its family."""
     return licenses.find_licenses(read_table(spark, tables_dir, "documents"), licenses.fit_licenses(spark))
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Per document the number of periodic runs, the longest one, and digests of all runs and of the text without repetitions."""
+    order = F.transform("runs", lambda r: F.struct(r.length.alias("length"), (-r.start).alias("before"), (-r.period).alias("shorter")))
+    line = F.transform("runs", lambda r: F.format_string("%d,%d,%d\n", r.start, r.length, r.period))
+    found = periodic_runs.periodic_runs(docs).withColumn("longest", F.array_max(order))
+    length, period = F.col("longest.length"), -F.col("longest.shorter")
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest.before")).alias("start"),
+        length.alias("length"),
+        period.alias("period"),
+        F.floor(1000 * length / period).alias("exponent_milli"),
+        F.sha2(F.array_join(line, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words hold together best."""
+    return collocations.collocations(read_table(spark, tables_dir, "documents"))
+
+
+def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents repeat ten words in a row of a benchmark item, with a digest of the items' ids."""
+    docs, benchmark = (read_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
+    found = decontamination.contaminated_documents(docs, benchmark)
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
