@@ -1,11 +1,12 @@
 """Phrases whose words occur together far more often than apart.
 
 The counts of all phrases are the node totals of a suffix tree over the words,
-cut off at the depth of the longest phrase. The tree is never built whole. It
-is partitioned by word prefixes: a first pass counts words, prefixes are dealt
-to groups that fit in a memory budget, and a prefix that is too frequent for
-one group is dealt by two words instead of one. Each group then sorts its own suffixes and
-adds up their counts, so that a node's total is the number of times its phrase occurs.
+cut off at the depth of the longest phrase and where a phrase gets too rare. The
+tree is never built whole. It is partitioned by word prefixes: a first pass counts
+words, prefixes are dealt to groups that fit in a memory budget, and a prefix that
+is too frequent for one group is dealt by two words instead of one. Each group then
+sorts its own suffixes and adds up their counts, so that a node's total is the number
+of times its phrase occurs.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from hostlens.workspace import new_run
 SEPARATORS = b"\x20\x09"
 PIECE_ENDS = b".,;:!?\x0a\x0b\x0c\x0d"
 WORD_BYTES = byte_class(SEPARATORS + PIECE_ENDS)
+#: Bytes of text whose equal suffixes are merged before the shuffle.
+SLICE_BYTES = 4 << 20
 #: Suffixes that one group may hold, counted before equal ones are merged.
 GROUP_SUFFIXES = 20_000_000
 
@@ -41,64 +44,77 @@ def _word_counts(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, max_bytes=SLICE_BYTES):
                 words = split_words(part.column("text"), WORD_BYTES, fold_case=True)
-                if not len(words):
-                    continue
                 lang = part.column("lang").dictionary_encode()
                 coded = words.array().dictionary_encode()
                 of_word = lang.indices.to_numpy()[words.text_of()].astype(np.int64)
-                keys = of_word * len(coded.dictionary) + coded.indices.to_numpy()
-                first, count = _counted(keys)
+                first, count = _counted(of_word * len(words) + coded.indices.to_numpy())
                 columns = [lang.dictionary.take(pa.array(of_word[first])), words.array().take(pa.array(first)).cast(pa.string()), pa.array(count)]
                 yield pa.RecordBatch.from_arrays(columns, ["lang", "word", "n"])
 
     return docs.mapInArrow(run, "lang string, word string, n long")
 
 
-def _suffixes(words: Words, lang: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First place, length (2 or 3) and count of each distinct suffix in a slice of texts.
-
-    A suffix ends at the end of its piece or before a word that may not be frequent. Those of one
-    word are left out.
-    """
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Words, pa.DictionaryArray, np.ndarray, np.ndarray]]:
+    """Words of slices of ``(lang, text)``, their languages, and which words another follows in its piece, with the pair's digest."""
     import xxhash
 
-    coded = words.array().dictionary_encode()
-    code = coded.indices.to_numpy().astype(np.int64)
-    digests = np.fromiter((xxhash.xxh64_intdigest(w, 42) for w in coded.dictionary.to_pylist()), np.uint64, len(coded.dictionary))
-    usable = may_hold(frequent, digests)[code]
-    ends = np.isin(words.data, np.frombuffer(PIECE_ENDS, np.uint8))
-    piece = np.concatenate([[0], np.cumsum(ends)])[words.starts] + words.text_of()
-    joined = usable[:-1] & usable[1:] & (piece[:-1] == piece[1:]) & (np.diff(words.text_of()) == 0)
-    two = np.flatnonzero(joined)
-    three = joined[np.minimum(two + 1, len(joined) - 1)] & (two + 1 < len(joined))
-    size = len(coded.dictionary) + 1
-    pairs = np.unique((lang[two] * size + code[two]) * size + code[two + 1], return_inverse=True)[1]
-    third = np.where(three, code[np.minimum(two + 2, len(code) - 1)] + 1, 0)
-    first, count = _counted(pairs * (size + 1) + third)
-    return two[first], np.where(three[first], 3, 2), count
+    for batch in batches:
+        for part in slices(batch, max_bytes=SLICE_BYTES):
+            words = split_words(part.column("text"), WORD_BYTES, fold_case=True)
+            if len(words) < 2:
+                continue
+            text = words.text_of()
+            lang = part.column("lang").dictionary_encode()
+            seeds = np.fromiter((xxhash.xxh64_intdigest(x) | 1 for x in lang.dictionary.to_pylist()), np.uint64)
+            coded = words.array().dictionary_encode()
+            digests = np.fromiter((xxhash.xxh64_intdigest(w) for w in coded.dictionary.to_pylist()), np.uint64, len(coded.dictionary))
+            digests = digests[coded.indices.to_numpy()]
+            ends = np.flatnonzero(np.isin(words.data, np.frombuffer(PIECE_ENDS, np.uint8)))
+            piece = np.searchsorted(ends, words.starts)
+            joined = (piece[:-1] == piece[1:]) & (text[:-1] == text[1:])
+            pairs = (digests[:-1] * np.uint64(0x9E3779B97F4A7C15) + digests[1:]) * seeds[lang.indices.to_numpy()[text[1:]]]
+            yield words, lang, joined, pairs ^ (pairs >> np.uint64(32))
+
+
+def _pair_counts(docs: DataFrame) -> DataFrame:
+    """``(digest, n)`` of all pairs of neighbouring words, summed per slice of texts only."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, _, joined, pairs in _parts(batches):
+            digest, count = np.unique(pairs[joined], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(digest.view(np.int64)), pa.array(count)], ["digest", "n"])
+
+    return docs.mapInArrow(run, "digest long, n long")
 
 
 def _leaves(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """Suffixes ``(lang, first, second, third, n)``, summed per slice; third is '' where the suffix has two words."""
+    """Suffixes ``(lang, first, second, third, n)``, summed per slice of texts only.
+
+    A suffix ends with its piece or where the next pair can't be frequent: ``third`` is then ''. Those of one
+    word are left out.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch):
-                words = split_words(part.column("text"), WORD_BYTES, fold_case=True)
-                if len(words) < 2:
-                    continue
-                lang = part.column("lang").dictionary_encode()
-                of_word = lang.indices.to_numpy()[words.text_of()].astype(np.int64)
-                place, length, count = _suffixes(words, of_word, frequent)
-                text = words.array()
-                third = text.take(pa.array(np.minimum(place + 2, len(words) - 1)))
-                columns = [text.take(pa.array(place)), text.take(pa.array(place + 1)), pc.if_else(pa.array(length == 3), third, "")]
-                yield pa.RecordBatch.from_arrays(
-                    [lang.dictionary.take(pa.array(of_word[place])), *(c.cast(pa.string()) for c in columns), pa.array(count)],
-                    ["lang", "first", "second", "third", "n"],
-                )
+        for words, lang, joined, pairs in _parts(batches):
+            joined &= may_hold(frequent, pairs)
+            text = words.array()
+            code = text.dictionary_encode().indices.to_numpy().astype(np.int64)
+            of_word = lang.indices.to_numpy()[words.text_of()].astype(np.int64)
+            two = np.flatnonzero(joined)
+            three = np.append(joined, False)[two + 1]
+            size = len(words) + 1
+            heads = np.unique((of_word[two] * size + code[two]) * size + code[two + 1], return_inverse=True)[1]
+            third = np.where(three, code[np.minimum(two + 2, len(code) - 1)] + 1, 0)
+            first, count = _counted(heads * size + third)
+            place = two[first]
+            last = text.take(pa.array(np.minimum(place + 2, len(words) - 1)))
+            columns = [text.take(pa.array(place)), text.take(pa.array(place + 1)), pc.if_else(pa.array(three[first]), last, "")]
+            yield pa.RecordBatch.from_arrays(
+                [lang.dictionary.take(pa.array(of_word[place])), *(c.cast(pa.string()) for c in columns), pa.array(count)],
+                ["lang", "first", "second", "third", "n"],
+            )
 
     return docs.mapInArrow(run, "lang string, first string, second string, third string, n long")
 
@@ -148,7 +164,8 @@ def collocations(
     total = frequent.agg(F.sum("n")).first()[0] or 0
     groups = max(total // group_suffixes + 1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     large = frequent.where(F.col("n") > max(total // groups, 1)).select(F.col("lang").alias("large_lang"), "word")
-    known = digest_filter(frequent.select(F.xxhash64("word").alias("digest")).distinct())
+    pairs = _pair_counts(texts).groupBy("digest").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+    known = digest_filter(stored(pairs.select("digest"), run.path("pairs")))
 
     nodes = stored(_phrase_counts(_leaves(texts, known), large, groups, min_count), run.path("phrases"))
     pairs = nodes.where("third = ''").select("lang", "first", "second", "a")
