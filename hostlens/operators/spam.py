@@ -62,7 +62,8 @@ def host_features(
     in_links = pairs.join(dst_host, "dst").groupBy(F.col("dst_host").alias("host")).agg(
         F.sum("lines").alias("in_lines")
     )
-    # A mapped vertex may be missing from the links; it counts, with rank 0.
+    # A mapped vertex may be missing from the links; it counts, with rank 0, and takes the lowest rank in logarithms.
+    lowest = F.lit(ranks.agg(F.min("rank")).first()[0] or 1.0)
     authority = mapped.join(ranks, "id", "left").groupBy("host").agg(
         F.count(F.lit(1)).alias("vertices"), F.coalesce(F.sum("rank"), F.lit(0.0)).alias("rank")
     )
@@ -81,7 +82,7 @@ def host_features(
         "vertices",
         "rank",
         F.log1p(v).alias("log_vertices"),
-        F.log(F.col("rank") / v).alias("log_rank_per_vertex"),
+        F.log(F.greatest(F.col("rank") / v, lowest)).alias("log_rank_per_vertex"),
         F.log1p(F.col("out_lines") / v).alias("log_out_per_vertex"),
         F.log1p(F.col("in_lines") / v).alias("log_in_per_vertex"),
         share("reciprocal_pairs").alias("reciprocal_share"),

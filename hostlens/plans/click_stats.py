@@ -2,23 +2,25 @@
 
 from __future__ import annotations
 
-import datetime as dt
-import json
-import logging
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hostlens.functions.lines import split_click_line
-from hostlens.functions.urls import url_accepted
+from hostlens.functions.urls import url_accepted, url_host
 from hostlens.operators import clicks as ops
-from hostlens.operators import sessions, sketches
-from hostlens.plans.click_report import ACCEPTED_CLICKS_SQL, CLICK_COUNTS_SQL, SWEEP_THRESHOLDS
+from hostlens.operators import bursts, sessions, sketches
+from hostlens.operators import related_queries as related
+from hostlens.plans.click_report import (
+    ACCEPTED_CLICKS_SQL,
+    CLICK_COUNTS_SQL,
+    SWEEP_THRESHOLDS,
+    TOP_QUERY_PER_HOST_SQL,
+    report_from_counts,
+    write_report,
+)
+from hostlens.sources.click_days import add_click_days, stored_click_counts, write_daily_counts
 from hostlens.sources.clicks import read_click_log
-from hostlens.workspace import RunDir, list_dir, new_run, path_exists, read_small_file, read_table, write_small_file
-
-log = logging.getLogger(__name__)
+from hostlens.workspace import new_run, read_table
 
 
 def _clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -32,22 +34,6 @@ def _counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------ daily counts
 
 
-def write_daily_counts(clicks: DataFrame, path: str, replace_days: bool = False) -> str:
-    """Store clicks per (log_day, host, query), partitioned by log_day.
-
-    Fails when ``path`` exists. With ``replace_days`` the write instead
-    replaces exactly the day partitions present in ``clicks`` (dynamic
-    partition overwrite) and keeps every other day, so one day can be
-    reprocessed alone.
-    """
-    daily = ops.count_clicks(ops.click_hosts(clicks), by=["log_day"])
-    writer = daily.write.partitionBy("log_day")
-    if replace_days:
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
-    return path
-
-
 def daily_click_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clicks per folder day, host and query, stored partitioned by day."""
     path = write_daily_counts(_clicks(spark, tables_dir), new_run(spark, "daily-counts").path("daily"))
@@ -129,7 +115,7 @@ def _user_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted clicks with their user."""
     table = read_table(spark, tables_dir, "user_clicks")
     query, url = split_click_line("line")
-    return table.where(url_accepted(url)).select("user_id", "click_time", query.alias("query"))
+    return table.where(url_accepted(url)).select("user_id", "click_time", query.alias("query"), url_host(url).alias("host"))
 
 
 def search_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -137,6 +123,11 @@ def search_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sessions.sessions(_user_clicks(spark, tables_dir))
 
 
+def session_landing_hosts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often search sessions end on each host they visit."""
+    return sessions.landing_hosts(_user_clicks(spark, tables_dir))
+
+
 def query_reformulations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which query people try next after a given one."""
     return sessions.reformulations(_user_clicks(spark, tables_dir))
@@ -155,132 +146,51 @@ def approx_heavy_queries(spark: SparkSession, tables_dir: str, support: float =
     return sketches.heavy_hitters(ops.click_hosts(_clicks(spark, tables_dir)), "query", support)
 
 
-# ---------------------------------------------------------- merge store
+# ---------------------------------------------------- counts kept by day
 
 
-class ClickCountsStore:
-    """A counts table kept current by merging one folder day at a time.
+def click_counts_merge_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored counts table after all days of the log were added to it."""
+    folder = new_run(spark, "click-days").path("counts")
+    add_click_days(_clicks(spark, tables_dir), folder)
+    return stored_click_counts(spark, folder)
 
-    Layout below ``root``:
 
-    * ``days/<day>-<id>/`` -- one merged day's ``(host, query, clicks,
-      first_day, last_day)`` rows, never modified;
-    * ``merged/log_day=<day>.json`` -- the commit record of a merged day,
-      naming its folder; written atomically after the folder is complete;
-    * ``bases/<n>-<id>/`` and ``bases/days=<n>.json`` -- a compacted table of
-      ``<n>`` days, and its record, which lists them and is written once
-      the table is complete; the record with the most days is the current base.
+def update_click_report(clicks: DataFrame, folder: str, report_path: str, min_clicks: int = 0) -> DataFrame:
+    """Add new days of clicks to the counts in ``folder`` and write the report over all days as a text file.
 
-    The table is the base plus the committed days it doesn't hold, in
-    whatever order days were merged, summed per
-    (host, query), so a merge costs as much as its day, not the whole table.
-    Every ``compact_every`` days the table is compacted into a new base. A
-    stop before a day's commit record leaves the day unmerged, to be merged
-    again without counting twice; merging a committed day is a no-op.
+    Calling it again with the same days counts nothing twice. ``stored_click_counts`` and ``report_from_counts`` give
+    the report at any other threshold from the folder alone.
     """
+    add_click_days(clicks, folder)
+    report = report_from_counts(stored_click_counts(clicks.sparkSession, folder), min_clicks)
+    write_report(report, report_path)
+    return report
 
-    SCHEMA = "host string, query string, clicks bigint, first_day date, last_day date"
-
-    def __init__(self, spark: SparkSession, root: str, compact_every: int = 7):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.compact_every = compact_every
-
-    def merged_days(self) -> list[dt.date]:
-        names = [n for n in list_dir(self.spark, f"{self.root}/merged") if n.startswith("log_day=") and n.endswith(".json")]
-        return sorted(dt.date.fromisoformat(n[len("log_day=") : -len(".json")]) for n in names)
-
-    def _marker(self, day: dt.date) -> str:
-        return f"{self.root}/merged/log_day={day.isoformat()}.json"
-
-    def _base(self) -> tuple[set[dt.date], str | None]:
-        """The days in the current base table, and its folder."""
-        sizes = [
-            int(n[len("days=") : -len(".json")])
-            for n in list_dir(self.spark, f"{self.root}/bases")
-            if n.startswith("days=") and n.endswith(".json")
-        ]
-        if not sizes:
-            return set(), None
-        record = json.loads(read_small_file(self.spark, f"{self.root}/bases/days={max(sizes)}.json"))
-        return {dt.date.fromisoformat(day) for day in record["days"]}, record["folder"]
-
-    def table(self) -> DataFrame:
-        held, base_folder = self._base()
-        parts = [self.spark.read.parquet(base_folder)] if base_folder else []
-        for day in self.merged_days():
-            if day not in held:
-                folder = json.loads(read_small_file(self.spark, self._marker(day)))["folder"]
-                parts.append(self.spark.read.parquet(folder))
-        if not parts:
-            return self.spark.createDataFrame([], self.SCHEMA)
-        rows = parts[0]
-        for part in parts[1:]:
-            rows = rows.unionByName(part)
-        if len(parts) == 1:
-            return rows
-        return rows.groupBy("host", "query").agg(
-            F.sum("clicks").alias("clicks"),
-            F.min("first_day").alias("first_day"),
-            F.max("last_day").alias("last_day"),
-        )
-
-    def merge_day(self, day: dt.date, day_counts: DataFrame) -> bool:
-        """Upsert one day's ``(host, query, clicks)``; False when already merged."""
-        merged = self.merged_days()
-        if day in merged:
-            log.info("day %s already merged; nothing to do", day)
-            return False
-        lit_day = F.lit(day.isoformat()).cast("date")
-        incoming = day_counts.groupBy("host", "query").agg(F.sum("clicks").alias("clicks")).select(
-            "host", "query", "clicks", lit_day.alias("first_day"), lit_day.alias("last_day")
-        )
-        folder = f"{self.root}/days/{day.isoformat()}-{uuid.uuid4().hex[:8]}"
-        incoming.write.parquet(folder)
-        record = {"log_day": day.isoformat(), "folder": folder, "merged_at": dt.datetime.now(dt.timezone.utc).isoformat()}
-        write_small_file(self.spark, self._marker(day), json.dumps(record) + "\n")
-        held, _ = self._base()
-        if len({*merged, day} - held) >= self.compact_every:
-            self.compact()
-        return True
-
-    def compact(self) -> None:
-        """Fold the committed days into a new base table."""
-        days = self.merged_days()
-        if not days:
-            return
-        record = f"{self.root}/bases/days={len(days)}.json"
-        if path_exists(self.spark, record):
-            return
-        folder = f"{self.root}/bases/{len(days)}-{uuid.uuid4().hex[:8]}"
-        self.table().write.parquet(folder)
-        write_small_file(self.spark, record, json.dumps({"days": [day.isoformat() for day in days], "folder": folder}) + "\n")
-
-
-def merge_click_days(clicks: DataFrame, store: ClickCountsStore, run: RunDir) -> ClickCountsStore:
-    """Merge every folder day of ``clicks`` into ``store``, in ascending order.
-
-    The log is scanned once into per-day counts (partitioned by day); each
-    merge then reads only its day's partition.
-    """
-    spark = clicks.sparkSession
-    daily_path = write_daily_counts(clicks, run.path("daily"))
-    days = sorted(
-        dt.date.fromisoformat(n.split("=", 1)[1])
-        for n in list_dir(spark, daily_path)
-        if n.startswith("log_day=")
-    )
-    for day in days:
-        day_counts = spark.read.parquet(f"{daily_path}/log_day={day.isoformat()}")
-        store.merge_day(day, day_counts)
-    return store
 
+def later_click_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The click report before and after the newest day, from counts that the two jobs share in a folder."""
+    clicks, run = _clicks(spark, tables_dir), new_run(spark, "later-click-report")
+    newest = clicks.agg(F.max("log_day")).first()[0]
+    first = update_click_report(clicks.where(F.col("log_day") < newest), run.path("counts"), run.path("first-report"))
+    # The first report is settled before its folder changes.
+    first.write.parquet(run.path("first-rows"))
+    earlier = spark.read.parquet(run.path("first-rows")).select("host", F.col("query").alias("earlier_query"), F.col("clicks").alias("earlier_clicks"))
+    second = update_click_report(clicks.where(F.col("log_day") == newest), run.path("counts"), run.path("second-report"))
+    return second.join(earlier, "host", "left")
 
-def click_counts_merge_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Counts table after merging every day of the log once, in day order."""
-    run = new_run(spark, "click-merge")
-    store = merge_click_days(_clicks(spark, tables_dir), ClickCountsStore(spark, run.path("store")), run)
-    return store.table()
+
+# ------------------------------------------------------- query patterns
+
+
+def related_queries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of queries that lead people to largely the same hosts."""
+    return related.related_queries(ops.click_hosts(_clicks(spark, tables_dir)))
+
+
+def query_click_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods in which a query draws at least three times its usual share of the clicks."""
+    return bursts.query_bursts(ops.click_hosts(_clicks(spark, tables_dir)))
 
 
 # ------------------------------- DuckDB SQL stating the expected results
@@ -372,3 +282,46 @@ CLICK_COUNTS_MERGE_DAY_SQL = f"""
 SELECT host, query, count(*) AS clicks, min(log_day) AS first_day, max(log_day) AS last_day
 FROM ({ACCEPTED_CLICKS_SQL}) WHERE accepted GROUP BY host, query
 """
+
+LATER_CLICK_REPORT_SQL = f"""
+WITH n AS ({TOP_QUERY_PER_HOST_SQL}),
+o AS (SELECT host, query, count(*) AS clicks FROM ({ACCEPTED_CLICKS_SQL})
+      WHERE accepted AND log_day < (SELECT max(log_day) FROM click_log) GROUP BY host, query
+      QUALIFY row_number() OVER (PARTITION BY host ORDER BY count(*) DESC, query) = 1)
+SELECT n.host, n.query, n.clicks, o.query AS earlier_query, o.clicks AS earlier_clicks FROM n LEFT JOIN o USING (host)
+"""
+
+RELATED_QUERIES_SQL = f"""
+WITH p AS (SELECT DISTINCT query, host FROM ({ACCEPTED_CLICKS_SQL}) WHERE accepted),
+k AS (SELECT query, count(*) AS hosts FROM p GROUP BY query),
+s AS (SELECT a.query AS query_a, b.query AS query_b, count(*) AS shared_hosts
+      FROM p a JOIN p b ON a.host = b.host AND a.query < b.query GROUP BY a.query, b.query HAVING count(*) >= 2)
+SELECT query_a, query_b, shared_hosts, shared_hosts / (a.hosts + b.hosts - shared_hosts) AS similarity
+FROM s JOIN k a ON a.query = query_a JOIN k b ON b.query = query_b
+WHERE 10 * shared_hosts >= 3 * (a.hosts + b.hosts - shared_hosts)
+"""
+
+_USER_CLICKS_SQL = ACCEPTED_CLICKS_SQL.replace("FROM click_log", "FROM user_clicks").replace("click_time", "click_time, user_id")
+
+SEARCH_SESSIONS_SQL = f"""
+WITH c AS (SELECT user_id, click_time, query FROM ({_USER_CLICKS_SQL})
+           WHERE accepted AND user_id IS NOT NULL AND click_time IS NOT NULL),
+o AS (SELECT *, coalesce(click_time > lag(click_time) OVER w + INTERVAL 30 MINUTE, true) AS opens, lag(query) OVER w AS earlier
+      FROM c WINDOW w AS (PARTITION BY user_id ORDER BY click_time, query)),
+s AS (SELECT *, sum(opens::INT) OVER (PARTITION BY user_id ORDER BY click_time, query ROWS UNBOUNDED PRECEDING) AS session FROM o)
+SELECT user_id, min(click_time) AS started_at, max(click_time) AS ended_at, count(*) AS clicks, count(DISTINCT query) AS queries,
+       count(*) FILTER (WHERE NOT opens AND query <> earlier) AS reformulations, arg_max(query, (click_time, query)) AS last_query
+FROM s GROUP BY user_id, session
+"""
+
+SESSION_LANDING_HOSTS_SQL = f"""
+WITH c AS (SELECT DISTINCT user_id, click_time, query, host FROM ({_USER_CLICKS_SQL})
+           WHERE accepted AND user_id IS NOT NULL AND click_time IS NOT NULL),
+o AS (SELECT *, coalesce(click_time > lag(click_time) OVER w + INTERVAL 30 MINUTE, true) AS opens
+      FROM c WINDOW w AS (PARTITION BY user_id ORDER BY click_time, query, host)),
+s AS (SELECT *, sum(opens::INT) OVER (PARTITION BY user_id ORDER BY click_time, query, host) AS session FROM o),
+l AS (SELECT user_id, session, arg_max(host, (click_time, query, host)) AS last_host FROM s GROUP BY user_id, session),
+v AS (SELECT DISTINCT user_id, session, host FROM s)
+SELECT host, count(*) AS sessions, count(*) FILTER (WHERE host = last_host) AS landings, landings / sessions AS landing_share
+FROM v JOIN l USING (user_id, session) GROUP BY host
+"""

@@ -25,6 +25,7 @@ from hostlens.operators.pagerank import (
     pagerank,
 )
 from hostlens.operators.pagerank import dangling_mass as dangling_mass_of
+from hostlens.operators.rank_updates import update_ranks
 from hostlens.plans.link_graph import VALID_EDGES_SQL, edge_lines, vertex_hosts
 from hostlens.plans.link_graph import edges as numeric_edges
 from hostlens.sources.clicks import read_click_log
@@ -260,6 +261,20 @@ def pagerank_until_converged(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranks.ranks()
 
 
+def pagerank_after_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ranks before and after a batch of link changes, the later ones brought up to date from the earlier.
+
+    The changes are stand-ins from the edge list: lines with a number divisible by 100 were added since the
+    last run, and the lines that follow them were removed.
+    """
+    links = read_edge_list(edge_lines(spark, tables_dir))
+    added, removed = F.col("line_no") % 100 == 0, F.col("line_no") % 100 == 1
+    run = new_run(spark, "pagerank-after-changes")
+    before = update_ranks(links.where(~added), run.path("before"))
+    after = update_ranks(links.where(added), run.path("after"), links.where(removed), run.path("before"))
+    return before.withColumnRenamed("rank", "old_rank").join(after, "id", "full")
+
+
 def current_verdicts(host_labels: DataFrame) -> DataFrame:
     """Latest non-null verdict per host with its time, count and whether it changed."""
     judged = host_labels.where(F.col("verdict").isNotNull())

@@ -9,8 +9,8 @@ from hostlens.operators import clicks as ops
 from hostlens.plans import click_report as cr
 from hostlens.plans import click_stats as cs
 from hostlens.plans.click_report import build_click_tables, load_rejected_rows, load_stored_counts, write_report
+from hostlens.sources.click_days import add_click_days, counted_days, stored_click_counts, write_daily_counts
 from hostlens.sources.clicks import read_click_files, read_click_log
-from hostlens.workspace import RunDir
 from tests.compare import assert_matches_sql, rows_of
 
 # Made-up click lines for the tests: (times repeated, raw line).
@@ -151,33 +151,25 @@ def test_gzip_click_files(spark, scratch):
     assert sorted(rows_of(report, ["host", "query", "clicks"])) == sorted(GOLDEN_REPORT[0])
 
 
-def test_merge_day_is_idempotent_and_resumable(spark, scratch):
+def test_days_are_counted_once_in_any_order(spark, scratch):
     clicks = read_click_log(golden_log(spark))
-    store = cs.ClickCountsStore(spark, f"{scratch}/store", compact_every=1)
-    day_counts = ops.count_clicks(ops.click_hosts(clicks.where(F.col("log_day") == "2026-08-01")))
-    import datetime as dt
-
-    assert store.merge_day(dt.date(2026, 8, 1), day_counts)
-    before = sorted(rows_of(store.table()))
-    assert not store.merge_day(dt.date(2026, 8, 1), day_counts)
-    assert sorted(rows_of(store.table())) == before
-    # A fresh store object on the same folder continues where the last one stopped.
-    again = cs.ClickCountsStore(spark, f"{scratch}/store")
-    cs.merge_click_days(clicks, again, RunDir(f"{scratch}/run"))
-    merged = {(r["host"], r["query"]): r["clicks"] for r in again.table().collect()}
+    first = F.col("log_day") == "2026-08-01"
+    add_click_days(clicks.where(~first), scratch)
+    add_click_days(clicks, scratch)
+    before = sorted(rows_of(stored_click_counts(spark, scratch)))
+    add_click_days(clicks, scratch)
+    assert sorted(rows_of(stored_click_counts(spark, scratch))) == before
+    assert len(counted_days(spark, scratch)) == clicks.select("log_day").distinct().count()
     expected = {(r["host"], r["query"]): r["clicks"] for r in ops.count_clicks(ops.click_hosts(clicks)).collect()}
-    assert merged == expected
+    assert {(r["host"], r["query"]): r["clicks"] for r in stored_click_counts(spark, scratch).collect()} == expected
 
 
-def test_late_days_are_merged_after_a_compaction(spark, scratch):
-    import datetime as dt
-
-    store = cs.ClickCountsStore(spark, f"{scratch}/store", compact_every=1)
-    for day, clicks in ((10, 5), (5, 3), (7, 1)):
-        counts = spark.createDataFrame([("a.example", "q", clicks)], "host string, query string, clicks long")
-        assert store.merge_day(dt.date(2026, 8, day), counts)
-    row = store.table().first()
-    assert (row["clicks"], row["first_day"], row["last_day"]) == (9, dt.date(2026, 8, 5), dt.date(2026, 8, 10))
+def test_reports_from_a_folder_dont_read_the_log(spark, scratch, sf0001):
+    clicks = read_click_log(spark.read.parquet(f"{sf0001}/click_log.parquet"))
+    cs.update_click_report(clicks, f"{scratch}/counts", f"{scratch}/report")
+    later = cr.report_from_counts(stored_click_counts(spark, f"{scratch}/counts"), 10)
+    assert not any("click_log" in path for path in later.inputFiles())
+    assert_matches_sql(later, cr.TOP_QUERIES_FROM_COUNTS_MIN10_SQL, sf0001)
 
 
 def test_files_outside_dated_folders_have_no_day(spark, scratch):
@@ -198,6 +190,11 @@ CLICK_JOBS = [
     (cr.order_click_counts, cr.ORDER_CLICK_COUNTS_SQL),
     (cr.debug_report_one_file, cr.DEBUG_REPORT_ONE_FILE_SQL),
     (cs.daily_click_counts, cs.DAILY_CLICK_COUNTS_SQL),
+    (cs.click_counts_merge_day, cs.CLICK_COUNTS_MERGE_DAY_SQL),
+    (cs.later_click_report, cs.LATER_CLICK_REPORT_SQL),
+    (cs.related_queries, cs.RELATED_QUERIES_SQL),
+    (cs.search_sessions, cs.SEARCH_SESSIONS_SQL),
+    (cs.session_landing_hosts, cs.SESSION_LANDING_HOSTS_SQL),
     (cs.top_query_per_host_daily, cs.TOP_QUERY_PER_HOST_DAILY_SQL),
     (cs.host_click_totals, cs.HOST_CLICK_TOTALS_SQL),
     (cs.top_k_queries_per_host, cs.TOP_K_QUERIES_PER_HOST_SQL),
@@ -248,10 +245,10 @@ def test_alias_report_merges_spellings(spark):
 
 def test_one_day_can_be_replaced_alone(spark, scratch):
     clicks = read_click_log(golden_log(spark))
-    path = cs.write_daily_counts(clicks, f"{scratch}/daily")
+    path = write_daily_counts(clicks, f"{scratch}/daily")
     with pytest.raises(Exception):
-        cs.write_daily_counts(clicks, path)
+        write_daily_counts(clicks, path)
     before = sorted(rows_of(spark.read.parquet(path)), key=repr)
     # reprocess one day: only its partition is replaced
-    cs.write_daily_counts(clicks.where(F.col("log_day") == "2026-08-01"), path, replace_days=True)
+    write_daily_counts(clicks.where(F.col("log_day") == "2026-08-01"), path, replace_days=True)
     assert sorted(rows_of(spark.read.parquet(path)), key=repr) == before

@@ -7,6 +7,8 @@ import pytest
 
 from hostlens.operators import link_structure as structure
 from hostlens.operators.strong_components import strong_components
+from hostlens.plans import link_structure as jobs
+from tests.compare import assert_matches_sql
 
 
 def edge_frame(spark, edges):
@@ -145,3 +147,7 @@ def test_groups_of_no_edges(spark):
     none = edge_frame(spark, [])
     for measure in (structure.clustering, structure.core_numbers, structure.link_reach, structure.densest_group):
         assert measure(none).count() == 0
+
+
+def test_clustering_job_matches_sql(spark, odd):
+    assert_matches_sql(jobs.link_clustering(spark, odd), jobs.LINK_CLUSTERING_SQL, odd)

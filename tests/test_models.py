@@ -5,7 +5,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from hostlens.operators.forecast import forecast_next_day
-from hostlens.operators.spam import FEATURES, train_and_score
+from hostlens.operators.spam import FEATURES, host_features, train_and_score
 
 
 def test_forecast_matches_brute_force(spark):
@@ -56,3 +56,15 @@ def test_classifier_held_out_accuracy(spark, scratch):
     held_out = held_out.withColumn("label", (F.col("truth") == "spam").cast("double"))
     auc = BinaryClassificationEvaluator(rawPredictionCol="spam_score").evaluate(held_out)
     assert auc > 0.9
+
+
+def test_a_judged_host_without_links_gets_a_score(spark, scratch):
+    # Made-up links between hosts a to h; host z has a verdict but no vertex in the links.
+    pairs = spark.createDataFrame([(i, (i * 3) % 8, 1) for i in range(8)], "src long, dst long, lines long")
+    ranks = spark.createDataFrame([(i, (i + 1) / 36) for i in range(8)], "id long, rank double")
+    hosts = spark.createDataFrame([*enumerate("abcdefgh"), (99, "z")], "id long, host string")
+    clicks = spark.createDataFrame([("a", 3, 2)], "host string, clicks long, queries long")
+    verdicts = spark.createDataFrame([("a", "clean"), ("b", "spam"), ("z", "spam")], "host string, verdict string")
+    scored, _ = train_and_score(host_features(pairs, ranks, hosts, clicks), verdicts, f"{scratch}/model")
+    scores = {r.host: r.spam_score for r in scored.collect()}
+    assert len(scores) == 9 and all(0 <= score <= 1 for score in scores.values())
