@@ -111,11 +111,14 @@ def keyword_competition(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.keyword_competition(spark.read.parquet(path))
 
 
-def _user_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Accepted clicks with their user."""
-    table = read_table(spark, tables_dir, "user_clicks")
+def accepted_user_clicks(user_clicks: DataFrame) -> DataFrame:
+    """Accepted clicks with their user: ``(user_id, click_time, query, host)``."""
     query, url = split_click_line("line")
-    return table.where(url_accepted(url)).select("user_id", "click_time", query.alias("query"), url_host(url).alias("host"))
+    return user_clicks.where(url_accepted(url)).select("user_id", "click_time", query.alias("query"), url_host(url).alias("host"))
+
+
+def _user_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return accepted_user_clicks(read_table(spark, tables_dir, "user_clicks"))
 
 
 def search_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hostlens.sources.edges import MALFORMED, VALID, classify_edge_lines
-from hostlens.streaming.common import BatchLog
+from hostlens.streaming.common import BatchTable
 
 PAIR_SCHEMA = "src bigint, dst bigint, lines bigint"
 REJECT_SCHEMA = "file_name string, line_no bigint, line string"
@@ -26,12 +26,12 @@ class InDegreeStream:
     root: str
 
     @property
-    def pairs(self) -> BatchLog:
-        return BatchLog(f"{self.root}/pairs", ["src", "dst"])
+    def pairs(self) -> BatchTable:
+        return BatchTable(f"{self.root}/pairs", PAIR_SCHEMA)
 
     @property
-    def quarantine(self) -> BatchLog:
-        return BatchLog(f"{self.root}/quarantine")
+    def quarantine(self) -> BatchTable:
+        return BatchTable(f"{self.root}/quarantine", REJECT_SCHEMA)
 
     def start(self, raw_stream: DataFrame, trigger: dict | None = None):
         classified = classify_edge_lines(raw_stream)
@@ -66,7 +66,7 @@ class InDegreeStream:
         return [q1, q2]
 
     def in_degrees(self, spark: SparkSession) -> DataFrame:
-        pairs = self.pairs.latest(spark, ["src", "dst"], PAIR_SCHEMA)
+        pairs = self.pairs.latest(spark, ["src", "dst"])
         zero = F.lit(0).cast("long")
         ends = pairs.select(F.col("src").alias("id"), zero.alias("in_lines"), zero.alias("in_distinct")).unionByName(
             pairs.select(F.col("dst").alias("id"), F.col("lines").alias("in_lines"), F.lit(1).cast("long").alias("in_distinct"))
@@ -74,4 +74,4 @@ class InDegreeStream:
         return ends.groupBy("id").agg(F.sum("in_lines").alias("in_lines"), F.sum("in_distinct").alias("in_distinct"))
 
     def rejected_lines(self, spark: SparkSession) -> DataFrame:
-        return self.quarantine.read(spark, REJECT_SCHEMA).drop("batch_id")
+        return self.quarantine.read(spark).drop("batch_id")
