@@ -102,8 +102,9 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every line of the documents that states a licence, with its family."""
-    return licenses.find_licenses(read_table(spark, tables_dir, "documents"), licenses.fit_licenses(spark))
+    """Every licence statement in the documents, with its family."""
+    docs = read_table(spark, tables_dir, "documents")
+    return licenses.find_licenses(docs, licenses.fit_licenses(docs))
 
 
 def run_report(docs: DataFrame) -> DataFrame:

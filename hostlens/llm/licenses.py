@@ -1,25 +1,29 @@
 """Licence statements in texts.
 
-Texts are read line by line, so that a notice wrapped over several lines and a notice
-amid prose are both found. Logistic regression over word n-grams tells which licence family a
-line belongs to; an L1 penalty leaves it few weights. A line whose best family isn't likely enough is "unknown"; that
-limit is set on examples the model hasn't seen. A comparison with the family's known wording then confirms
-a prediction or leaves it unconfirmed.
+A text is read in overlapping windows of words, whatever its lines, so that a notice is found when it is
+wrapped over several lines and when it stands amid prose. Logistic regression over word n-grams tells which
+licence family a window belongs to; an L1 penalty leaves it few weights. What is no licence is learned from ordinary
+windows of the corpus, and what is an unknown licence from statements that name invented ones. A family that isn't
+likely enough is unknown, too; that limit is set on examples the model hasn't seen. A comparison with the family's known
+wording then confirms a prediction or leaves it unconfirmed.
 """
 
 from __future__ import annotations
 
 import random
-from collections.abc import Iterator
+from collections import Counter
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 NONE, UNKNOWN = "none", "unknown"
+#: Words in a window, and from one window to the next. A notice of up to 12 words lies whole in one.
+WINDOW_WORDS, STEP_WORDS = 24, 12
 
 #: Well-known wording of notices, by licence family.
 TEMPLATES = {
@@ -48,6 +52,7 @@ TEMPLATES = {
     ],
     "mit": [
         "Released under the MIT License",
+        "SPDX-License-Identifier: MIT",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
         "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software",
     ],
@@ -57,6 +62,7 @@ TEMPLATES = {
     ],
     "public_domain": [
         "This is free and unencumbered software released into the public domain",
+        "Placed in the public domain by its author",
         "To the extent possible under law, the author has waived all copyright and related rights",
     ],
     "reserved": [
@@ -78,18 +84,36 @@ OTHER_SENSES = [
     "The warranty covers the battery for two years",
     "Conditions on the road were poor and the source of the noise was unknown",
 ]
-#: Every notice has one of these; other lines aren't looked at.
-SIGNS = (
-    r"(?i)licen[cs]e|copyright|rights reserved|warrant|public domain|creative commons|redistribut"
-    r"|permission|unauthori[sz]ed copying|\bMPL\b|\bCC BY\b"
-)
-EXAMPLES_PER_FAMILY = 80
+#: Names and identifiers of licences, by family.
+NAMES = {
+    "apache": ["Apache License 2.0", "Apache-2.0", "Apache 2.0 license", "Apache Software License"],
+    "bsd": ["BSD License", "BSD-3-Clause", "BSD-2-Clause", "3-clause BSD license", "new BSD license"],
+    "creative_commons": ["CC BY 4.0", "CC-BY-SA 4.0", "CC BY-NC-ND 3.0", "Creative Commons Attribution-ShareAlike License"],
+    "gpl": ["GPLv3", "GPLv2", "GPL-3.0-or-later", "GPL version 2", "GNU GPL", "LGPL", "LGPL-2.1", "AGPL-3.0", "GNU Lesser General Public License"],
+    "mit": ["MIT License", "MIT/X11 license", "Expat license (MIT)", "MIT-licensed code"],
+    "mozilla": ["MPL-2.0", "MPL 2.0", "Mozilla Public License 2.0"],
+    "public_domain": ["CC0 1.0 Universal", "CC0-1.0", "the Unlicense", "Public Domain Dedication"],
+}
+#: Sentences that name a licence.
+NAMED_IN = [
+    "Released under the {}", "Licensed under {}", "SPDX-License-Identifier: {}", "License: {}", "{}", "published under the {}",
+    "This project is distributed under the terms of the {}", "The code is available under the {}", "{} licensed", "see LICENSE for the {}",
+]
+#: Ordinary windows of the corpus that are learned from.
+PROSE_WINDOWS = 2000
+EXAMPLES_PER_FAMILY = 150
 CONFIRMED_FROM = 0.6
 KEPT_SHARE = 0.98
 
 
-def _words(line: Column) -> Column:
-    return F.regexp_extract_all(F.lower(line), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
+
+
+def _windows(words: str) -> Column:
+    """Overlapping windows; the last one ends with the text."""
+    starts = f"sequence(0, greatest(size({words}) - {STEP_WORDS} - 1, 0), {STEP_WORDS})"
+    return F.expr(f"transform({starts}, i -> struct(i AS start, slice({words}, i + 1, {WINDOW_WORDS}) AS words))")
 
 
 def _grams(words: Column) -> Column:
@@ -98,72 +122,140 @@ def _grams(words: Column) -> Column:
     return F.concat(words, F.filter(pairs, lambda pair: F.contains(pair, F.lit(" "))))
 
 
-def training_examples(per_family: int = EXAMPLES_PER_FAMILY) -> Iterator[tuple[str, str]]:
-    """``(line, family)``: known wording with words left out, and cut or continued as in wrapped text."""
+def _wordings(family: str) -> list[str]:
+    return TEMPLATES.get(family, []) + NAMES.get(family, [])
+
+
+def _similarity(family: str) -> Column:
+    """Words and pairs that ``grams`` shares with the family's wording, as a share of the shorter of the two."""
+    known = [F.array_distinct(_grams(_words(F.lit(text)))) for text in _wordings(family)]
+    shares = [F.size(F.array_intersect("grams", k)) / F.least(F.size(F.array_distinct("grams")), F.size(k)) for k in known]
+    return F.greatest(*shares)
+
+
+def training_examples(prose: list[str], per_family: int = EXAMPLES_PER_FAMILY) -> list[tuple[str, str]]:
+    """``(text, family)``: notices with words left out and ordinary ``prose`` around them, and the prose itself."""
     draw = random.Random(11)
-    for family, lines in [*TEMPLATES.items(), (NONE, OTHER_SENSES)]:
-        for number in range(per_family * (3 if family == NONE else 1)):
-            words = [w for w in lines[number % len(lines)].split() if number < len(lines) or draw.random() > 0.12]
-            if number % 3 == 1:
-                words = ["Copyright", str(draw.randrange(1990, 2030)), "Example", "Authors.", *words]
-            yield " ".join(words), family
+
+    def invented() -> str:
+        name = "".join(draw.choice("bcdfghklmnprstvw") + draw.choice("aeiou") for _ in range(draw.randint(1, 3)))
+        return draw.choice(["{} License", "{} Public License", "{} Software License 1.0", "{} License version 2"]).format(name)
+
+    examples = [(text, NONE) for text in prose + OTHER_SENSES * 20]
+    for family in [*TEMPLATES, UNKNOWN]:
+        for number in range(per_family):
+            wording = draw.choice(TEMPLATES[family]) if family in TEMPLATES and (number % 2 or family not in NAMES) else None
+            name = draw.choice(NAMES[family]) if family in NAMES else invented()
+            words = (wording or draw.choice(NAMED_IN).format(name)).split()
+            if wording and number % 4 == 3:
+                words = [w for w in words if draw.random() > 0.12]
+            if number % 5 == 1:
+                words = ["Copyright", "(c)", str(draw.randrange(1990, 2030)), "Example", "Authors.", *words]
+            if prose and number % 3:
+                around, cut = draw.choice(prose).split(), draw.randint(0, 12)
+                words = [*around[:cut], *words, *around[cut:]][:WINDOW_WORDS]
+            examples.append((" ".join(words), family))
+    return examples
 
 
 @dataclass(frozen=True)
 class LicenseModel:
+    vocabulary: CountVectorizerModel
     regression: LogisticRegressionModel
-    hashing: HashingTF
     families: list[str]
+    #: Texts without any of these words hold no licence; None if that can't be said.
+    telling: list[str] | None
     #: A family less likely than this is unknown.
     least: float
 
-    def classify(self, lines: DataFrame) -> DataFrame:
-        """Adds ``family`` and its ``probability`` to ``lines (grams)``."""
-        scored = self.regression.transform(self.hashing.transform(lines))
+    def classify(self, windows: DataFrame) -> DataFrame:
+        """Adds ``family`` and its ``probability`` to ``windows (grams)``."""
+        scored = self.regression.transform(self.vocabulary.transform(windows))
         chance = F.array_max(vector_to_array("probability"))
         best = F.element_at(F.array(*map(F.lit, self.families)), F.col("prediction").cast("int") + 1)
-        return scored.select(*lines.columns, best.alias("family"), chance.alias("chance")).withColumnRenamed("chance", "probability")
-
-
-def fit_licenses(spark: SparkSession, per_family: int = EXAMPLES_PER_FAMILY) -> LicenseModel:
-    families = [*TEMPLATES, NONE]
-    rows = [(n, line, float(families.index(family))) for n, (line, family) in enumerate(training_examples(per_family))]
-    examples = spark.createDataFrame(rows, "number long, line string, label double").coalesce(1)
-    examples = examples.select((F.pmod(F.xxhash64("number"), F.lit(4)) == 3).alias("held_out"), "label", _grams(_words(F.col("line"))).alias("grams")).cache()
-    hashing = HashingTF(numFeatures=1 << 13, binary=True, inputCol="grams", outputCol="features")
-    regression = LogisticRegression(regParam=0.001, elasticNetParam=1.0, maxIter=40)
-    fitted = regression.fit(hashing.transform(examples.where("not held_out")))
-    model = LicenseModel(fitted, hashing, families, 0.0)
-    held_out = model.classify(examples.where("held_out"))
-    right = held_out.where(F.element_at(F.array(*map(F.lit, families)), F.col("label").cast("int") + 1) == F.col("family"))
-    least = right.where(F.col("family") != NONE).agg(F.percentile("probability", F.lit(1 - KEPT_SHARE))).first()[0]
+        return scored.select(*windows.columns, best.alias("family"), chance.alias("chance")).withColumnRenamed("chance", "probability")
+
+
+def _telling_words(vocabulary: list[str], regression: LogisticRegressionModel, families: list[str], usual: Counter) -> list[str] | None:
+    """Words without which no window can be anything but ordinary.
+
+    An ordinary window is ahead of every family from the start. N-grams whose weights can't make up for that, even if
+    a window were full of the strongest of them, are set aside; each other one gives a word, of two words the one that
+    ordinary windows use less.
+    """
+    weights, intercepts = regression.coefficientMatrix.toArray(), regression.interceptVector.toArray()
+    none = families.index(NONE)
+    ahead = intercepts[none] - np.delete(intercepts, none).max()
+    speaks = (weights - weights[none]).max(axis=0)
+    order = np.argsort(speaks)
+    strongest = np.convolve(np.maximum(speaks[order], 0), np.ones(2 * WINDOW_WORDS - 1))[: len(order)]
+    needed = order[strongest >= ahead]
+    if ahead <= 0:
+        return None
+    return sorted({min(vocabulary[i].split(" "), key=lambda w: usual[w]) for i in needed})
+
+
+def fit_licenses(docs: DataFrame, per_family: int = EXAMPLES_PER_FAMILY, prose_windows: int = PROSE_WINDOWS) -> LicenseModel:
+    """Learn from known wording and from up to ``prose_windows`` ordinary windows of ``docs (text)``.
+
+    A window close to known wording isn't taken as ordinary. Without texts, only made-up sentences stand for them.
+    """
+    spark, families = docs.sparkSession, [*TEMPLATES, UNKNOWN, NONE]
+    sample = docs.select(_words(F.col("text")).alias("words")).select(F.explode(F.slice(_windows("words"), 1, 4)).alias("w"))
+    sample = sample.select(_grams(F.col("w.words")).alias("grams"), F.array_join("w.words", " ").alias("text")).limit(2 * prose_windows)
+    ordinary = sample.where(F.greatest(*map(_similarity, TEMPLATES)) < CONFIRMED_FROM)
+    prose = [row["text"] for row in ordinary.select("text").limit(prose_windows).collect()]
+
+    rows = [(n, text, float(families.index(family))) for n, (text, family) in enumerate(training_examples(prose, per_family))]
+    examples = spark.createDataFrame(rows, "number long, text string, label double").coalesce(1)
+    held_out = F.pmod(F.xxhash64("number"), F.lit(4)) == 3
+    examples = examples.select(held_out.alias("held_out"), "label", _grams(_words(F.col("text"))).alias("grams")).cache()
+    training = examples.where("not held_out")
+    vocabulary = CountVectorizer(binary=True, minDF=4, inputCol="grams", outputCol="features").fit(training)
+    regression = LogisticRegression(regParam=0.001, elasticNetParam=1.0, maxIter=60).fit(vocabulary.transform(training))
+    telling = _telling_words(vocabulary.vocabulary, regression, families, Counter(w for text in prose for w in text.split()))
+    model = LicenseModel(vocabulary, regression, families, telling, 0.0)
+    judged = model.classify(examples.where("held_out"))
+    right = judged.where(F.element_at(F.array(*map(F.lit, families)), F.col("label").cast("int") + 1) == F.col("family"))
+    least = right.where(~F.col("family").isin(NONE, UNKNOWN)).agg(F.percentile("probability", F.lit(1 - KEPT_SHARE))).first()[0]
     examples.unpersist()
-    return LicenseModel(fitted, hashing, families, least or 0.5)
+    return LicenseModel(vocabulary, regression, families, telling, least or 0.5)
 
 
 def find_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
-    """One row per line with a licence statement.
+    """One row per licence statement.
 
-    Columns: doc_id, line (number in the text, from 0), family, probability, similarity (words and pairs that
-    the line shares with the family's known wording, as a share of the shorter of the two: a part of a notice and a
-    notice amid other words both count in full), confirmed. Null texts have no lines; repeated rows give
+    Columns: doc_id, start and words (the statement's place: number of its first word in the text, from 0, and how
+    many words the windows that hold it span), family, probability, similarity (words and pairs shared with the
+    family's known wording, as a share of the shorter of the two), confirmed. Windows of one family that follow each other
+    are one statement. Words are runs of letters and digits. Null texts have none; repeated rows give
     repeated results. Other columns are ignored.
     """
-    told = docs.where(F.col("text").rlike(SIGNS)).select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "statement"))
-    grams = told.where(F.col("statement").rlike(SIGNS)).select("doc_id", "line", _grams(_words(F.col("statement"))).alias("grams"))
+    # Numbered before the windows are taken apart, so that those of one text keep together.
+    texts = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", _words(F.col("text")).alias("words"))
+    windows = texts.select("row", "doc_id", F.explode(_windows("words")).alias("w"))
+    if model.telling is not None:
+        windows = windows.where(F.arrays_overlap("w.words", F.array(*map(F.lit, model.telling)).cast("array<string>")))
+    grams = windows.select("row", "doc_id", "w.start", F.size("w.words").alias("length"), _grams(F.col("w.words")).alias("grams"))
     found = model.classify(grams).where(F.col("family") != NONE)
-
     similarity = F.lit(0.0)
-    for family, wording in TEMPLATES.items():
-        known = [F.array_distinct(_grams(_words(F.lit(text)))) for text in wording]
-        shares = [F.size(F.array_intersect("grams", k)) / F.least(F.size(F.array_distinct("grams")), F.size(k)) for k in known]
-        similarity = F.when(F.col("family") == family, F.greatest(*shares)).otherwise(similarity)
-    family = F.when(F.col("probability") >= model.least, F.col("family")).otherwise(UNKNOWN)
-    return found.withColumn("similarity", similarity).select(
-        "doc_id",
-        "line",
-        family.alias("family"),
-        "probability",
-        "similarity",
-        ((family != UNKNOWN) & (F.col("similarity") >= CONFIRMED_FROM)).alias("confirmed"),
+    for family in TEMPLATES:
+        similarity = F.when(F.col("family") == family, _similarity(family)).otherwise(similarity)
+    likely = F.when(F.col("probability") >= model.least, F.col("family")).otherwise(UNKNOWN)
+    found = found.withColumn("similarity", similarity).withColumn("family", likely).drop("grams")
+
+    # A window that cuts off the name of a licence looks unknown; its neighbour holds the name.
+    around = Window.partitionBy("row").orderBy("start").rangeBetween(-STEP_WORDS, STEP_WORDS)
+    found = found.withColumn("named", F.max(F.col("family") != UNKNOWN).over(around))
+    found = found.where((F.col("family") != UNKNOWN) | ~F.col("named"))
+    order = Window.partitionBy("row", "family").orderBy("start")
+    apart = F.coalesce(F.col("start") - F.lag("start").over(order) > STEP_WORDS, F.lit(True))
+    found = found.withColumn("apart", apart.cast("int")).withColumn("statement", F.sum("apart").over(order))
+    whole = found.groupBy("row", "doc_id", "family", "statement").agg(
+        F.min("start").alias("start"),
+        (F.max(F.col("start") + F.col("length")) - F.min("start")).alias("words"),
+        F.max("probability").alias("probability"),
+        F.max("similarity").alias("similarity"),
     )
+    confirmed = (F.col("family") != UNKNOWN) & (F.col("similarity") >= CONFIRMED_FROM)
+    return whole.select("doc_id", "start", "words", "family", "probability", "similarity", confirmed.alias("confirmed"))
