@@ -9,7 +9,6 @@ global 1-based position.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -57,17 +56,12 @@ def write_single_text_file(
 ) -> str:
     """Write ``text`` of every row as the lines of exactly one file, in ``order``.
 
-    The sort runs in parallel and its sorted partitions are kept; only the
-    final concatenation into one file runs in a single task, which streams
-    the partitions in order without sorting again. Fails when ``path``
+    The file is written by one task, which sorts the rows as they come in and spills what
+    doesn't fit in memory. So the order holds, whatever was lost and computed again before. Fails when ``path``
     exists unless ``overwrite`` is set.
     """
-    lines = df.orderBy(*order).select(text.alias("value")).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        lines.count()
-        lines.coalesce(1).write.mode("overwrite" if overwrite else "errorifexists").text(path)
-    finally:
-        lines.unpersist()
+    lines = df.repartition(1).sortWithinPartitions(*order).select(text.alias("value"))
+    lines.write.mode("overwrite" if overwrite else "errorifexists").text(path)
     return path
 
 

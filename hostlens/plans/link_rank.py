@@ -30,7 +30,7 @@ from hostlens.plans.link_graph import VALID_EDGES_SQL, edge_lines, vertex_hosts
 from hostlens.plans.link_graph import edges as numeric_edges
 from hostlens.sources.clicks import read_click_log
 from hostlens.sources.edges import edge_line_rejects, read_edge_list
-from hostlens.workspace import RunDir, new_run, read_table
+from hostlens.workspace import RunDir, list_dir, new_run, path_exists, read_table, run_at
 
 ITERATIONS = 7
 
@@ -44,6 +44,16 @@ def write_ranking(ranks: DataFrame, path: str, overwrite: bool = False) -> str:
     return write_single_text_file(ranks, text, [F.col("rank").desc(), F.col("id").asc()], path, overwrite)
 
 
+def finish_ranking(ranks: DataFrame, folder: str) -> str:
+    """Write the ranking file of a run in ``folder``, unless an earlier call finished it; returns its path."""
+    spark = ranks.sparkSession
+    tried = [f"{folder}/{name}" for name in list_dir(spark, folder) if name.startswith("ranking")]
+    for path in tried:
+        if path_exists(spark, f"{path}/_SUCCESS"):
+            return path
+    return write_ranking(ranks, f"{folder}/ranking-{len(tried) + 1}" if tried else f"{folder}/ranking")
+
+
 def write_ranking_tuples(ranks: DataFrame, path: str, overwrite: bool = False) -> str:
     """``(rank,id)`` lines, globally ordered by rank descending across part files."""
     text = F.concat(F.lit("("), F.col("rank").cast("string"), F.lit(","), F.col("id").cast("string"), F.lit(")"))
@@ -215,7 +225,7 @@ def pagerank_continue_in_folder(
     edges = read_edge_list(edge_lines(spark, tables_dir), "string").select("src", "dst")
     stopped = pagerank(edges, folder, iterations=stop_after).withColumnRenamed("rank", "rank_at_stop")
     final = pagerank(edges, folder, iterations=ITERATIONS)
-    write_ranking(final, f"{folder}/ranking")
+    finish_ranking(final, folder)
     return final.join(stopped, "id").select("id", "rank_at_stop", "rank")
 
 
@@ -388,28 +398,32 @@ def incoming_mass_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(run.path("mass"))
 
 
-def _resume(spark: SparkSession, tables_dir: str, job: str, until: int | None) -> tuple[RankRun, RunDir, int]:
-    run = new_run(spark, job)
+def _resume(spark: SparkSession, tables_dir: str, run: RunDir, until: int | None) -> tuple[RankRun, int]:
     start = _saved_start(spark, tables_dir, run)
     ranks = RankRun(spark, run.path("state"), start.graph, start.teleport, "deferred", start.run_id)
-    ranks.start(start.state, start.iteration, start.dangling_mass)
+    if not ranks.committed_iterations():
+        ranks.start(start.state, start.iteration, start.dangling_mass)
     target = start.iteration + 1 if until is None else until
     ranks.advance(target)
     ranks.graph.unpersist()
-    return ranks, run, target
+    return ranks, target
 
 
 def pagerank_step(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One iteration continued from the last committed saved state."""
-    ranks, _, k = _resume(spark, tables_dir, "pagerank-step", None)
+    ranks, k = _resume(spark, tables_dir, new_run(spark, "pagerank-step"), None)
     return ranks.ranks(k).withColumnRenamed("id", "vertex_id")
 
 
-def pagerank_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Finish a stopped run from its last commit to iteration 7; writes the ranking file."""
-    ranks, run, k = _resume(spark, tables_dir, "pagerank-resume", ITERATIONS)
+def pagerank_resume(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Finish a stopped run from its last commit to iteration 7; writes the ranking file.
+
+    A call that was itself stopped goes on where it was when it is repeated with the same ``folder``.
+    """
+    run = run_at(folder) if folder else new_run(spark, "pagerank-resume")
+    ranks, k = _resume(spark, tables_dir, run, ITERATIONS)
     final = ranks.ranks(k)
-    write_ranking(final, run.path("ranking"))
+    finish_ranking(final, run.root)
     return final.withColumnRenamed("id", "vertex_id")
 
 

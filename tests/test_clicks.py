@@ -170,6 +170,8 @@ def test_reports_from_a_folder_dont_read_the_log(spark, scratch, sf0001):
     later = cr.report_from_counts(stored_click_counts(spark, f"{scratch}/counts"), 10)
     assert not any("click_log" in path for path in later.inputFiles())
     assert_matches_sql(later, cr.TOP_QUERIES_FROM_COUNTS_MIN10_SQL, sf0001)
+    report = cr.top_query_per_host_min100(spark, "no such folder", stored_click_counts(spark, f"{scratch}/counts"))
+    assert_matches_sql(report, cr.TOP_QUERY_PER_HOST_MIN100_SQL, sf0001)
 
 
 def test_files_outside_dated_folders_have_no_day(spark, scratch):

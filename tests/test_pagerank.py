@@ -1,3 +1,4 @@
+import glob
 import re
 
 import numpy as np
@@ -222,3 +223,12 @@ def test_partitioning_does_not_change_ranks(spark, scratch):
     a = open_run(spark, f"{scratch}/p3", build_link_graph(edges.repartition(2), partitions=3)).advance(7)
     b = open_run(spark, f"{scratch}/p8", build_link_graph(edges.repartition(5), partitions=8, block_edges=1)).advance(7)
     close(ranks_dict(a.ranks()), ranks_dict(b.ranks()), 1e-15)
+
+
+def test_jobs_can_be_repeated_in_their_folder(spark, sf0001, scratch):
+    for name, job in (("resumed", lr.pagerank_resume), ("continued", lr.pagerank_continue_in_folder)):
+        first, again = (sorted(map(tuple, job(spark, sf0001, folder=f"{scratch}/{name}").collect())) for _ in range(2))
+        assert first == again
+        with open(glob.glob(f"{scratch}/{name}/ranking/part-*")[0], encoding="utf-8") as file:
+            ranks = [float(line.split("\t")[1]) for line in file]
+        assert len(ranks) == len(first) and ranks == sorted(ranks, reverse=True)
