@@ -54,3 +54,29 @@ def related_queries(clicks: DataFrame, min_shared: int = 2, min_percent: int = 3
         .where((F.col("shared_hosts") >= min_shared) & (100 * F.col("shared_hosts") >= min_percent * either))
         .select("query_a", "query_b", "shared_hosts", (F.col("shared_hosts") / either).alias("similarity"))
     )
+
+
+def query_opportunities(counts: DataFrame, top: int = 20) -> DataFrame:
+    """Up to ``top`` queries per host that don't bring it clicks yet but probably could.
+
+    ``counts (host, query, clicks)`` has one row per pair. A query is proposed when queries that bring the host clicks lead to
+    largely the same hosts as it does. Columns: host, pos, query, likelihood (that at least one of those is right, taking each
+    similarity as a chance), evidence (how many there are), closest_query, query_clicks (clicks of the proposed query
+    on all hosts). The order is by likelihood times clicks.
+    """
+    pairs = related_queries(counts)
+    ways = pairs.selectExpr("query_a AS query", "query_b AS near", "similarity").unionByName(
+        pairs.selectExpr("query_b AS query", "query_a AS near", "similarity")
+    )
+    known = counts.where("host is not null and query is not null").select("host", "query")
+    wrong = F.sum(F.log1p(-F.least("similarity", F.lit(0.999))))
+    proposed = known.join(ways, "query").groupBy("host", F.col("near").alias("proposal")).agg(
+        (1 - F.exp(wrong)).alias("likelihood"),
+        F.count("*").alias("evidence"),
+        F.max(F.struct("similarity", "query")).alias("closest"),
+    )
+    new = proposed.withColumnRenamed("proposal", "query").join(known, ["host", "query"], "left_anti")
+    totals = counts.groupBy("query").agg(F.sum("clicks").alias("query_clicks"))
+    order = Window.partitionBy("host").orderBy(F.desc(F.col("likelihood") * F.col("query_clicks")), "query")
+    ranked = new.join(totals, "query").withColumn("pos", F.row_number().over(order)).where(F.col("pos") <= top)
+    return ranked.select("host", "pos", "query", "likelihood", "evidence", F.col("closest.query").alias("closest_query"), "query_clicks")

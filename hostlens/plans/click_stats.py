@@ -191,6 +191,14 @@ def related_queries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return related.related_queries(ops.click_hosts(_clicks(spark, tables_dir)))
 
 
+def query_opportunities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Queries that don't bring a host clicks yet but probably could."""
+    counts = _counts(spark, tables_dir)
+    path = new_run(spark, "query-opportunities").path("counts")
+    counts.write.parquet(path)  # read several times
+    return related.query_opportunities(spark.read.parquet(path))
+
+
 def query_click_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Periods in which a query draws at least three times its usual share of the clicks."""
     return bursts.query_bursts(ops.click_hosts(_clicks(spark, tables_dir)))

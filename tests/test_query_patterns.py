@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from hostlens.operators.bursts import burst_days, query_bursts
-from hostlens.operators.related_queries import related_queries
+from hostlens.operators.related_queries import query_opportunities, related_queries
 
 
 def test_related_queries_match_all_pairs(spark):
@@ -74,3 +74,22 @@ def test_no_clicks_have_no_patterns(spark):
     none = spark.createDataFrame([], "query string, host string, log_day date")
     assert related_queries(none).count() == 0
     assert query_bursts(none).count() == 0
+
+
+def test_hidden_queries_of_a_topic_are_proposed(spark):
+    # Made-up topics: each has 8 hosts and 6 queries that reach most of them.
+    draw, rows, hidden = random.Random(5), [], set()
+    for topic in range(10):
+        for host, query in itertools.product(range(8), range(6)):
+            pair = (f"t{topic}-h{host}", f"t{topic}-q{query}")
+            if draw.random() < 0.2:
+                hidden.add(pair)
+            else:
+                rows.append((*pair, draw.randint(1, 9)))
+    rows += [(f"t{topic}-h{host}", "everything", 50) for topic in range(10) for host in range(8)]
+    found = query_opportunities(spark.createDataFrame(rows, "host string, query string, clicks long")).collect()
+    proposed = {(r.host, r.query) for r in found}
+    assert not proposed & {row[:2] for row in rows}
+    assert len(proposed & hidden) >= 0.9 * len(hidden)
+    assert len(proposed & hidden) >= 0.9 * len(proposed)
+    assert all(0 < r.likelihood < 1 and r.closest_query != r.query for r in found)
