@@ -98,7 +98,7 @@ NAMES = {
 NAMED_IN = [
     "Released under the {}", "Licensed under {}", "SPDX-License-Identifier: {}", "License: {}", "{}", "published under the {}",
     "This project is distributed under the terms of the {}", "The code is available under the {}", "{} licensed", "see LICENSE for the {}",
-]
+]
 #: Ordinary windows of the corpus that are learned from.
 PROSE_WINDOWS = 2000
 EXAMPLES_PER_FAMILY = 150
