@@ -19,7 +19,7 @@ def user_clicks(spark):
     rows = [
         (1, at(0), "a"), (1, at(0), "a"), (1, at(30), "b"), (1, at(30), "A"), (1, at(61), "b"),
         (2, at(5), "a"), (2, at(10), "b"), (None, at(1), "a"), (3, None, "a"),
-    ]
+    ]
     return spark.createDataFrame(rows, "user_id long, click_time timestamp_ntz, query string")
 
 
