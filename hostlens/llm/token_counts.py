@@ -8,7 +8,8 @@ Two deterministic machines do the work, both as table look-ups over many positio
   maps, which yields the true start state of every chunk.
 * The word machine reads the bytes of a word. Its transitions carry the number of
   tokens they add (or take back, when a byte merges tokens). Its states are compiled when
-  texts first reach them and kept for later texts.
+  texts first reach them and kept for later texts. A very long word is cut into chunks that are read side by
+  side, each from every state in which it may start; the same prefix scan then finds the true ones.
 
 The word machine rests on a property of BPE: a sequence of tokens is what the
 tokenizer makes of its bytes exactly when it makes each two neighbouring tokens of
@@ -26,7 +27,7 @@ from typing import TYPE_CHECKING
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hostlens.llm.byte_bpe import WHITE_SPACE, byte_signs
@@ -38,6 +39,8 @@ if TYPE_CHECKING:
 PART_CHARS = 1 << 21
 CHUNK = 128
 KEPT_STATES = 1 << 19
+LONG_WORD = 1 << 13
+WORD_CHUNK, WARM_UP = 1 << 10, 1 << 6
 
 # Characters as the split machine sees them. A white-space character is "last" when a visible one follows.
 LETTER, NUMBER, OTHER, SPACE, LAST_SPACE, LAST_WHITE, SHORT_SUFFIX, LONG_SUFFIX = range(8)
@@ -196,30 +199,88 @@ class WordMachine:
         self._table[byte * self._room + number] = following * self.SHIFT + change + self.SHIFT // 2
 
     def count(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Tokens of each word ``data[start : start + length]``. All words advance together, byte by byte."""
-        order = np.argsort(-np.minimum(lengths, 32767).astype(np.int16), kind="stable")
-        if len(lengths) and lengths.max() > 32767:
-            order = np.argsort(-lengths, kind="stable")
+        """Tokens of each word ``data[start : start + length]``."""
+        long = lengths > LONG_WORD
+        if not long.any():
+            return self._read(data, starts, lengths)[0]
+        counts = np.empty(len(starts), np.int64)
+        counts[~long] = self._read(data, starts[~long], lengths[~long])[0]
+        for word in np.flatnonzero(long):
+            counts[word] = self._count_long(data[starts[word] : starts[word] + lengths[word]])
+        return counts
+
+    def _read(
+        self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, states: list | None = None
+    ) -> tuple[np.ndarray, list]:
+        """Tokens that each stretch adds, and the states it ends in if ``states`` has those it starts in.
+
+        All stretches advance together, byte by byte.
+        """
+        order = np.argsort(-lengths.astype(np.int16), kind="stable")  # none is longer than LONG_WORD
         at, ends = starts[order], np.searchsorted(-lengths[order], -np.arange(lengths.max(initial=0)), "left")
-        states, tokens = np.zeros(len(at), np.int64), np.zeros(len(at), np.int64)
+        now, tokens = np.zeros(len(at), np.int64), np.zeros(len(at), np.int64)
+        if states is not None:
+            if len(self._states) + len(states) > self._room:
+                self._restart(states)
+            for state in states:
+                if state not in self._numbers:
+                    self._numbers[state] = len(self._states)
+                    self._states.append(state)
+            now = np.array([self._numbers[states[i]] for i in order.tolist()], np.int64)
         for step, active in enumerate(ends):
             read = data[at[:active] + step].astype(np.int64)
-            found = self._table[read * self._room + states[:active]]
+            found = self._table[read * self._room + now[:active]]
             if (missing := np.flatnonzero(found == 0)).size:
                 if len(self._states) + len(missing) > self._room:
-                    live, which = np.unique(states[:active], return_inverse=True)
+                    used = now[:active] if states is None else now
+                    live, which = np.unique(used, return_inverse=True)
                     live = [self._states[s] for s in live.tolist()]
                     self._restart(live)
-                    states[:active] = np.array([self._numbers[s] for s in live])[which]
+                    used[:] = np.array([self._numbers[s] for s in live])[which]
                     missing = np.arange(active)
-                for key in np.unique(read[missing] * self._room + states[missing]).tolist():
+                for key in np.unique(read[missing] * self._room + now[missing]).tolist():
                     self._compile(key % self._room, key // self._room)
-                found = self._table[read * self._room + states[:active]]
+                found = self._table[read * self._room + now[:active]]
             tokens[:active] += found % self.SHIFT - self.SHIFT // 2
-            states[:active] = found // self.SHIFT
+            now[:active] = found // self.SHIFT
         counts = np.empty_like(tokens)
         counts[order] = tokens
-        return counts
+        if states is None:
+            return counts, []
+        last = np.empty_like(now)
+        last[order] = now
+        return counts, [self._states[s] for s in last.tolist()]
+
+    def _count_long(self, word: np.ndarray) -> int:
+        """Tokens of one word, from maps of its chunks: start state to end state and tokens."""
+        borders = np.arange(0, len(word), WORD_CHUNK)
+        sizes = np.diff(borders, append=len(word))
+        # A few bytes usually settle the state, so those before a chunk say how it is likely to start.
+        start = self._states[0]
+        warm = borders[1:] - WARM_UP
+        _, likely = self._read(word, warm, np.full(len(warm), WARM_UP), [start] * len(warm))
+        pending = list(enumerate([start, *likely]))
+        places: list[dict] = [{} for _ in borders]  # the start states of each chunk, numbered
+        for chunk, state in pending:
+            places[chunk][state] = 0
+        steps: list[tuple[int, int, int, int]] = []
+        while pending:
+            chunks = np.array([chunk for chunk, _ in pending])
+            tokens, ends = self._read(word, borders[chunks], sizes[chunks], [state for _, state in pending])
+            reached = []
+            for (chunk, state), added, end in zip(pending, tokens.tolist(), ends):
+                following = places[chunk + 1] if chunk + 1 < len(places) else {end: 0}
+                if end not in following:
+                    following[end] = len(following)
+                    reached.append((chunk + 1, end))
+                steps.append((chunk, places[chunk][state], following[end], added))
+            pending = reached
+        maps = np.zeros((len(places), max(map(len, places))), np.int64)
+        added = np.zeros_like(maps)
+        chunk, before, after, tokens = np.array(steps).T
+        maps[chunk, before], added[chunk, before] = after, tokens
+        true = np.append(0, compose_maps(maps)[:-1, 0])
+        return int(added[np.arange(len(added)), true].sum())
 
 
 class TokenCounter:
@@ -284,6 +345,19 @@ class TokenCounter:
         return np.bincount(np.cumsum(is_border)[~is_border], counts[~is_border], len(parts)).astype(np.int64)
 
 
+def token_count(spark: SparkSession, tokenizer_path: str, text: str = "text") -> Column:
+    """The number of tokens of a text column, for use among other columns; 0 for null."""
+    with open(tokenizer_path, encoding="utf-8") as file:
+        tokenizer = spark.sparkContext.broadcast(file.read())
+
+    @F.pandas_udf("long")
+    def count(texts: pd.Series) -> pd.Series:
+        counter = once_per_worker(("counter", hash(tokenizer.value)), lambda: TokenCounter(tokenizer.value))
+        return pd.Series(counter.count(texts.tolist()))
+
+    return count(F.col(text))
+
+
 def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """``(doc_id, n_bytes, n_tokens)`` for every row of ``docs (doc_id, text)``; a null text has 0 of both.
 
