@@ -49,7 +49,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document of the training mix with its place, small sources read up to four times."""
-    mixed = mixing.mix_sources(read_table(spark, tables_dir, "documents"), max_passes=4.0)
+    tokens = token_counts.token_count(spark, tokenizer_file())
+    mixed = mixing.mix_sources(read_table(spark, tables_dir, "documents"), max_passes=4.0, tokens=tokens)
     return mixed.select("row.doc_id", "row.source", "source_weight", "pass", "position")
 
 

@@ -23,53 +23,71 @@ from hostlens.llm.rows import stored
 from hostlens.workspace import new_run
 
 BLOCKS = 1024
-MAX_SOURCES = 100_000
+SEARCH_WIDTH, SEARCH_ROUNDS = 64, 6
 BROADCAST_ROWS = 500_000
 
 
 @dataclass(frozen=True)
 class Mix:
+    """Weights of sources. The mix holds ``size`` tokens; the sources hold ``total``."""
+
     exponent: float
-    weights: list[float]
-    #: How often each source is read; 1.5 is one whole pass and half of another.
-    passes: list[float]
+    norm: float
+    size: float
+    total: float
+
+    def weight(self, tokens: float | Column) -> float | Column:
+        """The share of the mix that a source with so many tokens (not 0) gets."""
+        return (tokens / self.total) ** self.exponent / self.norm
+
+    def passes(self, tokens: float | Column) -> float | Column:
+        """How often that source is read; 1.5 is one whole pass and half of another."""
+        return self.weight(tokens) * self.size / tokens
 
 
-def _bisect(fits: Callable[[float], bool], low: float = 0.0, high: float = 1.0) -> float:
-    """The smallest exponent that fits, where all larger ones up to ``high`` fit as well."""
-    if fits(low):
-        return low
-    for _ in range(60):
-        middle = (low + high) / 2
-        low, high = (low, middle) if fits(middle) else (middle, high)
-    return high
+#: For each exponent, the sums of ``s ** exponent`` and of ``s ** exponent * log(s)`` over the shares of all sources.
+PowerSums = Callable[[list[float]], list[tuple[float, float]]]
 
 
-def mix_weights(
-    tokens: list[float], max_passes: float | None = None, entropy: float | None = None, budget: float | None = None
+def find_mix(
+    power_sums: PowerSums,
+    total: float,
+    smallest: float,
+    largest: float,
+    max_passes: float | None = None,
+    entropy: float | None = None,
+    budget: float | None = None,
 ) -> Mix:
-    """Weights and passes for sources with so many tokens each.
+    """The flattest mix that meets the limit, from figures that any number of sources can be summed up in.
 
-    Give either ``max_passes`` or the ``entropy`` (in nats) of the weights. An
-    entropy below that of the natural shares gives the natural shares. ``budget`` is the
-    number of tokens in the mix; without it, the mix is just large enough to hold
-    every document at least once.
+    ``smallest`` and ``largest`` are the tokens of those sources that have any. Give either ``max_passes`` or the
+    ``entropy`` (in nats) of the weights. An entropy below that of the natural shares gives the natural shares.
+    ``budget`` is the number of tokens in the mix; without it, the mix is just large enough to hold every document
+    at least once.
     """
     if (max_passes is None) == (entropy is None):
         raise ValueError("give either max_passes or entropy")
-    total = sum(tokens)
     if not total:
-        return Mix(1.0, [0.0] * len(tokens), [1.0] * len(tokens))
-
-    def at(exponent: float) -> Mix:
-        raw = [(t / total) ** exponent if t else 0.0 for t in tokens]
-        weights = [r / sum(raw) for r in raw]
-        size = budget or max(t / w for t, w in zip(tokens, weights) if w)
-        return Mix(exponent, weights, [size * w / t if t else 1.0 for t, w in zip(tokens, weights)])
-
-    if entropy is not None:
-        return at(_bisect(lambda e: -sum(w * math.log(w) for w in at(e).weights if w) <= entropy))
-    return at(_bisect(lambda e: max(at(e).passes) <= max_passes))
+        return Mix(1.0, 1.0, 0.0, 1.0)
+
+    def fits(mix: Mix, logs: float) -> bool:
+        if entropy is not None:
+            return math.log(mix.norm) - mix.exponent * logs / mix.norm <= entropy
+        return mix.passes(smallest) <= max_passes  # no source is read more often than the smallest
+
+    # Bisection, several steps at a time: each look at the sources tries a whole row of exponents.
+    low, high = 0.0, 1.0
+    for _ in range(SEARCH_ROUNDS):
+        tried = [low + (high - low) * i / SEARCH_WIDTH for i in range(SEARCH_WIDTH + 1)]
+        for exponent, (norm, logs) in zip(tried, power_sums(tried)):
+            mix = Mix(exponent, norm, budget or total * norm * (largest / total) ** (1 - exponent), total)
+            if fits(mix, logs):
+                break
+            low = exponent
+        if mix.exponent in (0.0, low):
+            break
+        high = mix.exponent
+    return mix
 
 
 def word_count(text: str = "text") -> Column:
@@ -101,20 +119,31 @@ def mix_sources(
         (word_count() if tokens is None else tokens).cast("double").alias("tokens"),
     ).withColumn("block", F.pmod("draw", F.lit(blocks)))
     sizes = stored(measured.groupBy("source", "block").agg(F.sum("tokens").alias("tokens")), run.path("blocks"))
-    totals = sizes.groupBy("source").agg(F.sum("tokens").alias("total")).limit(MAX_SOURCES + 1).collect()
-    if len(totals) > MAX_SOURCES:
-        raise ValueError(f"more than {MAX_SOURCES} sources")
-    mix = mix_weights([t.total for t in totals], max_passes, entropy, budget)
-    weighted = spark.createDataFrame(
-        [(t.source, t.total, w, p) for t, w, p in zip(totals, mix.weights, mix.passes)],
-        f"of {docs.schema['source'].dataType.simpleString()}, total double, weight double, passes double",
+    totals = stored(sizes.groupBy("source").agg(F.sum("tokens").alias("total")), run.path("sources"))
+    filled = totals.where("total > 0")
+    total, smallest, largest = filled.agg(F.sum("total"), F.min("total"), F.max("total")).first()
+
+    def power_sums(exponents: list[float]) -> list[tuple[float, float]]:
+        share = F.col("total") / F.lit(total)
+        tried = filled.select(share.alias("share"), F.posexplode(F.lit(exponents)).alias("at", "exponent"))
+        power = F.pow("share", "exponent")
+        sums = tried.groupBy("at").agg(F.sum(power).alias("norm"), F.sum(power * F.log("share")).alias("logs"))
+        return [(r.norm, r.logs) for r in sums.orderBy("at").collect()]
+
+    mix = find_mix(power_sums, total or 0.0, smallest or 0.0, largest or 0.0, max_passes, entropy, budget)
+    size = F.col("total")
+    weighted = totals.select(
+        F.col("source").alias("of"),
+        "total",
+        F.when(size > 0, mix.weight(size)).otherwise(0.0).alias("weight"),
+        F.when(size > 0, mix.passes(size)).otherwise(1.0).alias("passes"),
     )
 
     # A block's place in a pass: how much of the source's tokens comes before it.
     order = Window.partitionBy("source", "pass").orderBy(F.xxhash64(F.lit(seed), "source", "pass", "block"), "block")
     share = F.when(F.col("total") > 0, F.col("tokens") / F.col("total")).otherwise(0.0)
     plan = (
-        sizes.join(F.broadcast(weighted), F.col("source").eqNullSafe(F.col("of")))
+        sizes.join(weighted, F.col("source").eqNullSafe(F.col("of")))
         .withColumn("pass", F.explode(F.sequence(F.lit(0), F.greatest(F.lit(0), F.ceil("passes").cast("int") - 1))))
         .withColumn("share", share)
         .withColumn("before", F.sum("share").over(order) - F.col("share"))
@@ -135,6 +164,10 @@ def mix_sources(
     )
 
 
-def mixed_documents(docs: DataFrame, max_passes: float) -> DataFrame:
-    """The mix with the columns of ``docs``: each document once or more, small sources more often."""
-    return mix_sources(docs, max_passes=max_passes).select("row.*")
+def mixed_documents(docs: DataFrame, max_passes: float, tokens: Column | None = None) -> DataFrame:
+    """The mix with the columns of ``docs``: each document once or more, small sources more often.
+
+    The rows are in no order. That suits a reader that draws them at random, as packing does; one that
+    reads them in turn should sort the rows of ``mix_sources`` by position.
+    """
+    return mix_sources(docs, max_passes=max_passes, tokens=tokens).select("row.*")
