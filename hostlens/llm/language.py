@@ -20,11 +20,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from hostlens.llm.rows import once_per_worker
+from hostlens.llm.rows import once_per_worker, stored
+from hostlens.workspace import new_run
 
 UNDETERMINED = "und"
 FEATURES = 4096
 TRAIN_PER_LANGUAGE = 400
+#: Training rows are held in memory together, so many languages share this number.
+TRAIN_ROWS = 16_000
+#: Texts in languages that the model has learned score higher; even short ones rarely fall below 0.6.
+MIN_SCORE = 0.5
 
 #: ISO 639-1 codes by language family; a code that isn't listed is a family of its own.
 FAMILIES = {
@@ -112,11 +117,21 @@ class LanguageModel:
 def fit_languages(docs: DataFrame, train_per_language: int = TRAIN_PER_LANGUAGE) -> LanguageModel:
     """Learn from the labelled rows of ``docs (doc_id, text, lang)``.
 
-    At most ``train_per_language`` rows of each language are used, those with the smallest hashed ids.
+    At most ``train_per_language`` rows of each language are used, and about ``TRAIN_ROWS`` in all: those with the
+    smallest hashed ids. Rows without doc_id are left out; repeated rows count each time.
     """
+    spark = docs.sparkSession
+
+    def turn(*within: str) -> Column:
+        return F.row_number().over(Window.partitionBy("lang", *within).orderBy(F.xxhash64("doc_id"), "doc_id"))
+
     labelled = docs.where("lang is not null and doc_id is not null").select("doc_id", "lang")
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = labelled.withColumn("turn", turn).where(F.col("turn") <= train_per_language).select("doc_id").distinct()
+    # First within parts of the table, so that no task sees all candidates of a common language.
+    parts = labelled.withColumn("part", F.spark_partition_id() % 256).withColumn("turn", turn("part"))
+    first = parts.where(F.col("turn") <= train_per_language).withColumn("turn", turn())
+    first = stored(first.where(F.col("turn") <= train_per_language), new_run(spark, "languages").path("chosen"))
+    share = max(1, TRAIN_ROWS // max(1, first.select("lang").distinct().count()))
+    chosen = first.where(F.col("turn") <= share).select("doc_id").distinct()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -159,12 +174,13 @@ def is_held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
-def drop_undetermined(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` without texts in which no language can be recognised; columns stay as they are.
+def drop_undetermined(docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE) -> DataFrame:
+    """``docs`` without texts that are in none of the learned languages; columns stay as they are.
 
-    A model that has learned no language can't tell, so every text with a letter stays.
+    Texts without a letter (null and empty ones, too) go, and so do those that score below ``min_score``. Repeated
+    rows are judged alike. A model that has learned no language can't tell, so every text with a letter stays.
     """
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     identified = identify_languages(docs.select(F.struct("*").alias("row"), "text"), model)
-    return identified.where(F.col("lang_pred") != UNDETERMINED).select("row.*")
+    return identified.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)).select("row.*")

@@ -146,6 +146,23 @@ def test_texts_without_letters_are_undetermined(spark):
     assert kept.columns == docs.columns and kept.count() == 4
     assert language.fit_languages(docs.limit(0)).predict("word") == ("und", 0.0)
 
+
+def test_texts_in_unknown_languages_go(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").where("text is not null")
+    foreign = ["кот сидит на окне и смотрит", "中文文本没有空格", "ko ia te ngeru i noho ki runga", "qwx zzkq xvvq jjkw"]
+    added = spark.createDataFrame([(-1 - i, text) for i, text in enumerate(foreign)], "doc_id long, text string")
+    kept = corpus_pipeline.recognised_language(spark, docs.unionByName(added, allowMissingColumns=True), "")
+    ids = {r.doc_id for r in kept.select("doc_id").collect()}
+    assert ids == {r.doc_id for r in docs.where(docs.text.rlike(r"\p{L}")).select("doc_id").collect()}
+
+
+def test_training_rows_are_shared_among_languages(spark, monkeypatch):
+    docs = documents(spark, [(i, "the cat" if i % 2 else "le chat") for i in range(80)], {i: "en" if i % 2 else "fr" for i in range(80)})
+    monkeypatch.setattr(language, "TRAIN_ROWS", 10)
+    model = language.fit_languages(docs)
+    assert [model.predict(t)[0] for t in ("the cat", "le chat")] == ["en", "fr"]
+
+
 def test_unlabelled_texts_stay(spark):
     docs = documents(spark, enumerate(["the cat", "кот", "中", "12 !", "", None]))
     kept = corpus_pipeline.recognised_language(spark, docs, "")
@@ -155,15 +172,40 @@ def test_unlabelled_texts_stay(spark):
 # mixing
 
 
+def find_mix(tokens, **limits):
+    """The mix of sources with so many tokens, their weights and passes."""
+    shares = [t / sum(tokens) for t in tokens]
+    sums = lambda exponents: [(sum(s**e for s in shares), sum(s**e * math.log(s) for s in shares)) for e in exponents]
+    mix = mixing.find_mix(sums, sum(tokens), min(tokens), max(tokens), **limits)
+    return [mix.weight(t) for t in tokens], [mix.passes(t) for t in tokens]
+
+
 def test_weights_meet_the_repetition_limit_and_the_entropy():
-    tokens = [8000.0, 1000.0, 500.0, 0.0]
-    mix = mixing.mix_weights(tokens, max_passes=2)
-    assert max(mix.passes) == pytest.approx(2) and min(mix.passes[:3]) == pytest.approx(1)
-    mix = mixing.mix_weights(tokens, entropy=0.9)
-    assert -sum(w * math.log(w) for w in mix.weights if w) == pytest.approx(0.9)
-    assert sum(mix.weights) == pytest.approx(1)
+    tokens = [8000.0, 1000.0, 500.0]
+    weights, passes = find_mix(tokens, max_passes=2)
+    assert max(passes) == pytest.approx(2) and min(passes) == pytest.approx(1)
+    assert sum(weights) == pytest.approx(1)
+    weights, _ = find_mix(tokens, entropy=0.9)
+    assert -sum(w * math.log(w) for w in weights) == pytest.approx(0.9)
+    assert find_mix(tokens, max_passes=1)[1] == pytest.approx([1, 1, 1])
+    assert find_mix(tokens, max_passes=100)[0] == pytest.approx([1 / 3] * 3)
+    assert find_mix(tokens, entropy=0.01)[0] == pytest.approx([t / 9500 for t in tokens])
     with pytest.raises(ValueError):
-        mixing.mix_weights(tokens)
+        find_mix(tokens)
+
+
+def test_every_document_may_be_a_source(spark):
+    texts = [(i, "word " * (1 + i % 3)) for i in range(3000)]
+    docs = documents(spark, texts, sources={i: f"site {i}" for i, _ in texts})
+    uses = Counter(r.row.doc_id for r in mixing.mix_sources(docs, max_passes=2).collect())
+    assert {uses[i] for i in range(2, 3000, 3)} == {1} and {uses[i] for i in range(0, 3000, 3)} == {2}
+
+
+def test_mix_measures_texts_without_spaces_in_tokens(spark, tokenizer_path):
+    texts = [(i, "the quick brown fox" if i < 200 else "\u6587\u5b57\u5217" * 20) for i in range(400)]
+    docs = documents(spark, texts, sources={i: "en" if i < 200 else "zh" for i, _ in texts})
+    rows = mixing.mix_sources(docs, max_passes=1, tokens=token_counts.token_count(spark, tokenizer_path)).collect()
+    assert len(rows) == 400 and {r.source_weight > 0.9 for r in rows if r.row.source == "zh"} == {True}
 
 
 def test_mix_keeps_every_document_and_repeats_small_sources(spark):
@@ -221,6 +263,32 @@ def test_pieces_rebuild_every_document(spark, tokenizer_path, tokenizer, odd_tex
     assert packing.pack_documents(documents(spark, []), tokenizer_path).count() == 0
 
 
+def test_copies_never_share_a_sequence(spark, tokenizer_path):
+    draw = random.Random(6)
+    texts = [(i, "some words " * draw.randint(1, 30)) for i in range(300)] * 3 + [(999, "always the same")] * 500
+    pieces = packing.pack_documents(documents(spark, texts), tokenizer_path, sequence_tokens=64, group_documents=250).collect()
+    starts = Counter((p.sequence_id, p.doc_id, p.start) for p in pieces)
+    assert max(starts.values()) == 1
+    assert sum(p.start == 0 for p in pieces) == len(texts)
+    assert len({p.sequence_id >> 32 for p in pieces if p.doc_id == 999}) > 1
+
+
+def test_copies_take_the_first_bin_without_one():
+    draw = random.Random(7)
+    owners = [draw.randrange(40) for _ in range(300)]
+    sizes = [1 + owner * 7 % 50 for owner in owners]
+    room, held, want = [], [], [0] * len(sizes)
+    for item in sorted(range(len(sizes)), key=lambda i: -sizes[i]):
+        fits = (b for b, r in enumerate(room) if r >= sizes[item] and owners[item] not in held[b])
+        if (bin_ := next(fits, len(room))) == len(room):
+            room.append(100)
+            held.append(set())
+        room[bin_] -= sizes[item]
+        held[bin_].add(owners[item])
+        want[item] = bin_
+    assert packing.first_fit_decreasing(sizes, 100, owners) == want
+
+
 # tokens
 
 
@@ -244,6 +312,15 @@ def test_token_counts_survive_a_full_state_table(tokenizer_path, tokenizer, odd_
     assert counter.count(texts).tolist() == [len(e.ids) for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
 
 
+def test_chunks_of_long_words_add_up(tokenizer_path, tokenizer):
+    draw = random.Random(8)
+    long = ["a" * 300_001, "ab" * 9000, "=" * 20_000, "".join(draw.choice("etaoinshr") for _ in range(60_000)), "\u6587\u5b57" * 9000]
+    with open(tokenizer_path, encoding="utf-8") as file:
+        counter = token_counts.TokenCounter(file.read())
+    texts = [f"some words {word} more" for word in long]
+    assert counter.count(texts).tolist() == [len(e.ids) for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+
+
 def test_state_maps_compose_in_order():
     maps = np.random.default_rng(4).integers(0, 8, (37, 8)).astype(np.uint8)
     states, want = np.arange(8), []
