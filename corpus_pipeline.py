@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hostlens.llm import exact_dedup, jobs, language, mixing, packing, simhash
+from hostlens.llm import exact_dedup, jobs, language, mixing, packing, simhash, token_counts
 from hostlens.llm.rows import stored
 from hostlens.workspace import new_run, read_table
 
@@ -18,7 +18,7 @@ MAX_PASSES = 1.5
 
 
 def recognised_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents in which no language can be recognised."""
+    """Drop documents that are in none of the languages of the labelled ones."""
     model = language.fit_languages(docs.where(~language.is_held_out(F.col("doc_id"))))
     return language.drop_undetermined(docs, model)
 
@@ -35,7 +35,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat documents of small sources, so that large ones weigh less."""
-    return mixing.mixed_documents(docs, MAX_PASSES)
+    return mixing.mixed_documents(docs, MAX_PASSES, token_counts.token_count(spark, jobs.tokenizer_file()))
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
