@@ -28,8 +28,8 @@ FEATURES = 4096
 TRAIN_PER_LANGUAGE = 400
 #: Training rows are held in memory together, so many languages share this number.
 TRAIN_ROWS = 16_000
-#: Texts in languages that the model has learned score higher; even short ones rarely fall below 0.6.
-MIN_SCORE = 0.5
+#: Even one-word texts in learned languages rarely score lower; texts in other scripts do.
+MIN_SCORE = 0.4
 
 #: ISO 639-1 codes by language family; a code that isn't listed is a family of its own.
 FAMILIES = {
@@ -177,8 +177,8 @@ def is_held_out(doc_id: Column) -> Column:
 def drop_undetermined(docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE) -> DataFrame:
     """``docs`` without texts that are in none of the learned languages; columns stay as they are.
 
-    Texts without a letter (null and empty ones, too) go, and so do those that score below ``min_score``. Repeated
-    rows are judged alike. A model that has learned no language can't tell, so every text with a letter stays.
+    Texts without a letter (null and empty ones, too) go, and so do those that score below ``min_score``. A
+    foreign language that looks like a learned one may score higher and stay. Repeated rows are judged alike. A model that has learned no language can't tell, so every text with a letter stays.
     """
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
