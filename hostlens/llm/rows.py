@@ -38,11 +38,13 @@ def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
 
 
 def once_per_worker(key: object, build: Callable[[], T]) -> T:
-    """``build()``, kept for later tasks of the same Python worker process.
+    """``build()``, kept for later tasks of the same Python worker process, until another key is asked for.
 
+    Workers outlive a job, so what they keep for one stage must not add to the memory of the next.
     Task functions are shipped by value, so a module global would start empty in every task.
     """
     store = sys.__dict__.setdefault("_hostlens_worker_store", {})
     if key not in store:
+        store.clear()
         store[key] = build()
     return store[key]
