@@ -6,6 +6,7 @@ import sys
 from collections.abc import Callable
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,5 +47,6 @@ def once_per_worker(key: object, build: Callable[[], T]) -> T:
     store = sys.__dict__.setdefault("_hostlens_worker_store", {})
     if key not in store:
         store.clear()
+        pa.default_memory_pool().release_unused()
         store[key] = build()
     return store[key]

@@ -294,8 +294,9 @@ class TokenCounter:
         split = described["pre_tokenizer"] or {}
         if described["normalizer"] or split.get("type") != "ByteLevel" or split["add_prefix_space"] or not split["use_regex"]:
             raise ValueError("not a byte-level BPE tokenizer with the usual split pattern")
-        tokenizer = Tokenizer.from_str(tokenizer_json)
         special = [re.escape(t["content"]) for t in described["added_tokens"]]
+        del described  # the parsed vocabulary takes more memory than the tokenizer
+        tokenizer = Tokenizer.from_str(tokenizer_json)
         self._special = re.compile("|".join(special)) if special else None
         self._cut = re.compile(f"(?<=[^{WHITE_SPACE}])[{WHITE_SPACE}]")
         self._split, self._words = SplitMachine(tokenizer), WordMachine(tokenizer)
