@@ -38,7 +38,7 @@ if TYPE_CHECKING:
 
 PART_CHARS = 1 << 21
 CHUNK = 128
-KEPT_STATES = 1 << 19
+KEPT_STATES = 1 << 18
 LONG_WORD = 1 << 13
 WORD_CHUNK, WARM_UP = 1 << 10, 1 << 6
 
@@ -141,7 +141,11 @@ class SplitMachine:
 
 
 class WordMachine:
-    """Counts the tokens of words. A table entry holds the next state and the change in tokens."""
+    """Counts the tokens of words. A transition holds the next state and the change in tokens.
+
+    Most states lie within rare words and only ever read one byte. That transition is kept in a list of its own, so only
+    states that read several bytes take up a row for all 256.
+    """
 
     SHIFT = 64  # the change lies between -SHIFT / 2 and SHIFT / 2
 
@@ -169,8 +173,11 @@ class WordMachine:
         self._states = list(dict.fromkeys([start, *kept]))
         self._numbers = {state: n for n, state in enumerate(self._states)}
         self._room = max(KEPT_STATES, 2 * len(self._states))
-        # By byte, then state; 0 is not compiled yet. Only parts that are used take up memory.
-        self._table = np.zeros(256 * self._room, np.int32)
+        # 0 is not compiled yet. Only parts that are used take up memory.
+        self._first = np.zeros(self._room, np.int64)  # a state's first transition, with its byte in the last 8 bits
+        self._row = np.zeros(self._room, np.int32)  # where the state's other transitions are; row 0 stays empty
+        self._rows = 1
+        self._table = np.zeros(256 * (self._room + 1), np.int32)  # by row, then byte
 
     def _neighbours(self, first: str, second: str) -> bool:
         """Whether the tokenizer reads the two tokens' bytes as these two tokens."""
@@ -196,7 +203,22 @@ class WordMachine:
         if (following := self._numbers.get(state)) is None:
             following = self._numbers[state] = len(self._states)
             self._states.append(state)
-        self._table[byte * self._room + number] = following * self.SHIFT + change + self.SHIFT // 2
+        transition = following * self.SHIFT + change + self.SHIFT // 2
+        if not self._first[number]:
+            self._first[number] = transition << 8 | byte
+            return
+        if not self._row[number]:
+            self._row[number] = self._rows
+            self._rows += 1
+        self._table[self._row[number] * 256 + byte] = transition
+
+    def _transitions(self, states: np.ndarray, read: np.ndarray) -> np.ndarray:
+        """The transition of each state for the byte it reads; 0 where it is not compiled yet."""
+        first = self._first[states]
+        found = first >> 8
+        other = np.flatnonzero((first & 255) != read)
+        found[other] = self._table[self._row[states[other]].astype(np.int64) * 256 + read[other]]
+        return found
 
     def count(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Tokens of each word ``data[start : start + length]``."""
@@ -229,18 +251,19 @@ class WordMachine:
             now = np.array([self._numbers[states[i]] for i in order.tolist()], np.int64)
         for step, active in enumerate(ends):
             read = data[at[:active] + step].astype(np.int64)
-            found = self._table[read * self._room + now[:active]]
+            found = self._transitions(now[:active], read)
             if (missing := np.flatnonzero(found == 0)).size:
-                if len(self._states) + len(missing) > self._room:
+                keys = np.unique(read[missing] * self._room + now[missing])
+                if len(self._states) + len(keys) > self._room:
                     used = now[:active] if states is None else now
                     live, which = np.unique(used, return_inverse=True)
                     live = [self._states[s] for s in live.tolist()]
                     self._restart(live)
                     used[:] = np.array([self._numbers[s] for s in live])[which]
-                    missing = np.arange(active)
-                for key in np.unique(read[missing] * self._room + now[missing]).tolist():
+                    keys = np.unique(read * self._room + now[:active])
+                for key in keys.tolist():
                     self._compile(key % self._room, key // self._room)
-                found = self._table[read * self._room + now[:active]]
+                found = self._transitions(now[:active], read)
             tokens[:active] += found % self.SHIFT - self.SHIFT // 2
             now[:active] = found // self.SHIFT
         counts = np.empty_like(tokens)

@@ -328,3 +328,23 @@ def test_state_maps_compose_in_order():
         states = row[states]
         want.append(states)
     assert (token_counts.compose_maps(maps) == np.array(want)).all()
+
+
+def test_states_that_read_one_byte_take_little_memory(tokenizer_path):
+    with open(tokenizer_path, encoding="utf-8") as file:
+        counter = token_counts.TokenCounter(file.read())
+    words = [f"q{n * 7919:x}zz{n:o}" for n in range(5000)]
+    counter.count(words)
+    machine = counter._words
+    assert machine._rows < len(machine._states) / 2
+
+
+def test_many_equal_words_do_not_fill_the_state_table(tokenizer_path, monkeypatch):
+    monkeypatch.setattr(token_counts, "KEPT_STATES", 200)
+    with open(tokenizer_path, encoding="utf-8") as file:
+        counter = token_counts.TokenCounter(file.read())
+    restarts = []
+    restart = counter._words._restart
+    monkeypatch.setattr(counter._words, "_restart", lambda kept: restarts.append(len(kept)) or restart(kept))
+    counter.count(["word " * 1000])
+    assert restarts == []
