@@ -2,58 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from hostlens.functions.lines import split_click_line
 from hostlens.functions.urls import url_accepted
-from hostlens.operators.sessions import sessions
+from hostlens.operators.sessions import GAP, sessions
 from hostlens.streaming.common import BatchTable
 
 SESSION_SCHEMA = (
     "user_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz, clicks bigint, queries bigint, "
     "reformulations bigint, last_query string"
 )
-GAP_MINUTES = 30
-
-
-def _settled_clicks(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Give out the clicks of a user's finished sessions and keep the others.
-
-    Times are in microseconds. No click before the watermark can still arrive, so a session that ended more than the gap
-    before it is finished. The timer is set to when the next one will be.
-    """
-    at, queries = state.get if state.exists else ([], [])
-    clicks = [*zip(at, queries)]
-    for batch in batches:
-        clicks += zip(batch["at"].tolist(), batch["query"].tolist())
-    clicks.sort()
-    gap, known = GAP_MINUTES * 60 * 10**6, state.getCurrentWatermarkMs() * 1000
-    finished = 0
-    for i, (time, _) in enumerate(clicks):
-        last = i + 1 == len(clicks)
-        if last or clicks[i + 1][0] > time + gap:
-            if time + gap >= known:
-                state.setTimeoutTimestamp((time + gap) // 1000 + 1)
-                break
-            finished = i + 1
-    left = clicks[finished:]
-    if left:
-        state.update(([time for time, _ in left], [query for _, query in left]))
-    elif state.exists:
-        state.remove()
-    if finished:
-        yield pd.DataFrame({"user_id": key[0], "at": [c[0] for c in clicks[:finished]], "query": [c[1] for c in clicks[:finished]]})
-
-
-def _timed(clicks: DataFrame) -> DataFrame:
-    """``(user_id, at, query)`` with the time as a timestamp again."""
-    return clicks.select("user_id", F.expr("timestampadd(MICROSECOND, at, TIMESTAMP_NTZ '1970-01-01 00:00:00')").alias("click_time"), "query")
+CLICK_SCHEMA = "user_id bigint, click_time timestamp_ntz, query string"
 
 
 @dataclass
@@ -61,8 +24,8 @@ class SearchSessionsStream:
     """Sessions of each user, from folder days that arrive in ascending order.
 
     A click may be up to ``allowed_days`` older than its folder day. Older ones are too late and take no part. So once
-    a folder day has arrived, sessions that ended before those days can't change any more. The clicks of
-    other sessions wait in the stream's state, which the checkpoint brings back after a restart.
+    a folder day has arrived, sessions that ended before those days can't change any more. Each batch delivers them
+    and stores the clicks of all other sessions, which the next batch takes up, after a restart, too.
     """
 
     root: str
@@ -72,51 +35,48 @@ class SearchSessionsStream:
     def finished(self) -> BatchTable:
         return BatchTable(f"{self.root}/sessions", SESSION_SCHEMA)
 
+    @property
+    def waiting(self) -> BatchTable:
+        return BatchTable(f"{self.root}/waiting", CLICK_SCHEMA)
+
     @property
     def late(self) -> BatchTable:
+        """Clicks that were too late. It has one row for every batch and is written last, so it also says which are complete."""
         return BatchTable(f"{self.root}/late", "late bigint")
 
     def start(self, raw_stream: DataFrame, trigger: dict | None = None):
         query, url = split_click_line("line")
-        known = "user_id is not null and click_time is not null"
-        clicks = raw_stream.where(url_accepted(url)).where(known).select("log_day", "user_id", "click_time", query.alias("query"))
-        # The first moment that a click of this folder day or a later one may have.
         first_day = F.date_sub("log_day", self.allowed_days)
         too_late = F.to_date("click_time") < first_day
-        at = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', click_time)")
-        horizon = F.timestamp_seconds(F.datediff(first_day, F.lit("1970-01-01").cast("date")).cast("long") * 86400)
-        timely = clicks.where(~too_late).select("user_id", at.alias("at"), "query", horizon.alias("horizon"))
-        settled = timely.withWatermark("horizon", "0 seconds").groupBy("user_id").applyInPandasWithState(
-            _settled_clicks,
-            "user_id bigint, at bigint, query string",
-            "at array<bigint>, queries array<string>",
-            "append",
-            GroupStateTimeout.EventTimeTimeout,
-        )
-
-        def write_sessions(batch: DataFrame, batch_id: int) -> None:
-            self.finished.write(sessions(_timed(batch), f"{GAP_MINUTES} minutes"), batch_id)
-
-        def write_late(batch: DataFrame, batch_id: int) -> None:
-            self.late.write(batch.agg(F.count_if(too_late).alias("late")), batch_id)
-
-        return [
-            stream.writeStream.foreachBatch(write)
-            .option("checkpointLocation", f"{self.root}/_checkpoint_{name}")
-            .trigger(**(trigger or {"availableNow": True}))
-            .start()
-            for name, stream, write in (("sessions", settled, write_sessions), ("late", clicks, write_late))
-        ]
+
+        def write_batch(batch: DataFrame, batch_id: int) -> None:
+            spark = batch.sparkSession
+            clicks = batch.where(url_accepted(url)).where("user_id is not null and click_time is not null")
+            timely = clicks.where(~too_late).select("user_id", "click_time", query.alias("query"))
+            earlier = self.waiting.read(spark).where(F.col("batch_id") == batch_id - 1).drop("batch_id")
+            known = earlier.unionByName(timely)
+            # No click before this day can still arrive.
+            settled = F.lit(batch.agg(F.max(first_day)).first()[0]).cast("timestamp_ntz")
+            over = F.col("ended_at") + F.expr(f"interval {GAP}") < settled
+            self.finished.write(sessions(known).where(over), batch_id)
+            ends = self.finished.read(spark).where(F.col("batch_id") == batch_id).groupBy("user_id").agg(F.max("ended_at").alias("end"))
+            left = known.join(ends, "user_id", "left").where("end is null or click_time > end").drop("end")
+            self.waiting.write(left, batch_id)
+            self.late.write(clicks.agg(F.count_if(too_late).alias("late")), batch_id)
+
+        writer = raw_stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", f"{self.root}/_checkpoint")
+        return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+    def _last_batch(self, spark: SparkSession) -> int:
+        return self.late.read(spark).agg(F.coalesce(F.max("batch_id"), F.lit(-1))).first()[0]
 
     def open_sessions(self, spark: SparkSession) -> DataFrame:
         """Sessions that later clicks may still change, as they stand now."""
-        state = spark.read.format("statestore").load(f"{self.root}/_checkpoint_sessions")
-        kept = state.select("key.user_id", F.explode(F.arrays_zip("value.groupState.at", "value.groupState.queries")).alias("click"))
-        return sessions(_timed(kept.select("user_id", "click.at", F.col("click.queries").alias("query"))), f"{GAP_MINUTES} minutes")
+        return sessions(self.waiting.read(spark).where(F.col("batch_id") == self._last_batch(spark)).drop("batch_id"))
 
     def all_sessions(self, spark: SparkSession) -> DataFrame:
         """Finished and open sessions."""
-        return self.finished.read(spark).drop("batch_id").unionByName(self.open_sessions(spark))
+        return self.finished.read(spark, upto=self._last_batch(spark)).drop("batch_id").unionByName(self.open_sessions(spark))
 
     def late_clicks(self, spark: SparkSession) -> int:
         """How many clicks were too late to take part."""
