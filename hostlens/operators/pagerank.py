@@ -36,11 +36,14 @@ Two models are provided, as documented on ``RankRun``:
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import json
 import logging
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -51,9 +54,13 @@ from hostlens.workspace import list_dir, path_exists, read_small_file, write_sma
 log = logging.getLogger(__name__)
 
 DEFAULT_BLOCK_EDGES = 1 << 20
-#: Distinct edges in a partition of the persisted blocks, at about 30 bytes each.
+#: Distinct edges in a partition of the persisted blocks, at about 30 bytes each. Starting a task costs
+#: as much as passing rank along some 100,000 edges, so a small graph is not cut into as many partitions as a large one.
 PARTITION_EDGES = 4_000_000
+LEAST_PARTITION_EDGES = 250_000
 DEFAULT_TELEPORT = 0.01
+#: Iterations towards a fixed point after which their results are mixed.
+MIX_EVERY = 12
 STATE_COLUMNS = ["id", "out_weight", "blocks", "has_in", "seed", "rank", "prev"]
 
 
@@ -100,8 +107,10 @@ def _vertex_table(pairs: DataFrame, block_edges: int) -> DataFrame:
 def _in_place(links: DataFrame, partitions: int | None) -> DataFrame:
     """Edge blocks persisted where each iteration's join needs them, in its order."""
     default = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    parts = partitions or max(default, -(-links.count() // PARTITION_EDGES))
-    placed = links.repartition(parts, "src", "block").sortWithinPartitions("src", "block")
+    if not partitions:
+        n = links.count()
+        partitions = max(1, min(default, -(-n // LEAST_PARTITION_EDGES)), -(-n // PARTITION_EDGES))
+    placed = links.repartition(partitions, "src", "block").sortWithinPartitions("src", "block")
     placed = placed.persist(StorageLevel.MEMORY_AND_DISK)
     placed.count()
     return placed
@@ -328,6 +337,44 @@ def step(
     )
 
 
+def mix_shares(states: Sequence[DataFrame]) -> list[float]:
+    """How to mix successive states ``(id, value, lack)`` of a linear iteration so that the least is still lacking.
+
+    ``lack`` is what an iteration would still change. The shares add up to 1. Of all such mixes, theirs has the least sum of
+    ``lack^2 / value``, with the values of the last state. In this measure an iteration never adds to what is lacking, so a mix
+    is at least as good as the last state. Rank that circles in a group of vertices without a way out hardly changes from one
+    iteration to the next, and a mix settles it at once. An id that a state doesn't have lacks nothing there.
+    """
+    n = len(states)
+    rows = [s.select("id", F.lit(i).alias("i"), "value", "lack") for i, s in enumerate(states)]
+    together = rows[0]
+    for more in rows[1:]:
+        together = together.unionByName(more)
+    lacks = [F.sum(F.when(F.col("i") == i, F.col("lack")).otherwise(0.0)).alias(f"lack_{i}") for i in range(n)]
+    per_id = together.groupBy("id").agg(F.max(F.when(F.col("i") == n - 1, F.col("value"))).alias("value"), *lacks)
+    cells = list(itertools.combinations_with_replacement(range(n), 2))
+    sums = [F.coalesce(F.sum(F.col(f"lack_{i}") * F.col(f"lack_{j}") / F.col("value")), F.lit(0.0)) for i, j in cells]
+    products = np.zeros((n, n))
+    for (i, j), total in zip(cells, per_id.where("value > 0").agg(*sums).first()):
+        products[i, j] = products[j, i] = total
+    # In terms of steps from the last state, which may well depend on each other.
+    steps = np.hstack([np.eye(n - 1), -np.ones((n - 1, 1))])
+    between, towards = steps @ products @ steps.T, -(steps @ products)[:, -1]
+    size = np.sqrt(np.maximum(np.diag(between), 0.0))
+    size[size == 0] = 1.0
+    shares = np.linalg.lstsq(between / np.outer(size, size), towards / size, rcond=1e-13)[0] / size
+    return [*map(float, shares), float(1.0 - shares.sum())]
+
+
+def mixed(states: Sequence[DataFrame], shares: Sequence[float], columns: Sequence[str]) -> DataFrame:
+    """The sums ``(id, *columns)`` of several states, each times its share."""
+    parts = [s.select("id", *[(F.lit(share) * F.col(c)).alias(c) for c in columns]) for s, share in zip(states, shares)]
+    together = parts[0]
+    for more in parts[1:]:
+        together = together.unionByName(more)
+    return together.groupBy("id").agg(*[F.sum(c).alias(c) for c in columns])
+
+
 # ------------------------------------------------------------------ runs
 
 
@@ -493,8 +540,9 @@ class RankRun:
         dangling vertices. What an iteration still lacks is about ``1/a`` times the
         change it made. Iteration stops once twice that is below ``rel_tol`` for the
         vertex with the largest relative change, whatever the size of the graph, or once the
-        summed error is below ``abs_tol``. Returns the iterations used; raises
-        when ``max_iterations`` don't reach the precision.
+        summed error is below ``abs_tol``. Every ``MIX_EVERY`` iterations their results are mixed
+        (see ``mix_shares``), and the mix is saved as an iteration of its own. Returns the
+        iterations used; raises when ``max_iterations`` don't reach the precision.
         """
         if self.model != "stationary":
             raise ValueError("converge() needs model='stationary'")
@@ -502,13 +550,20 @@ class RankRun:
         dangling = float(self.commit_record(k)["dangling_rank"])
         state = self.state(k)
         c = 1.0 - self.teleport
-        used = 0
+        used, since_mix = 0, []
         while used < max_iterations:
+            if len(since_mix) == MIX_EVERY:
+                stats = self._write_state(k + 1, self._mixed(since_mix))
+                self._commit(k + 1, stats["dangling_rank"], stats)
+                state, dangling = self.state(k + 1), stats["dangling_rank"]
+                k, used, since_mix = k + 1, used + 1, []
+                continue
             new = step(self.graph, state, teleport=self.teleport, keep="all", extra_teleport=c * dangling)
             stats = self._write_state(k + 1, new)
             self._commit(k + 1, stats["dangling_rank"], stats)
             state = self.state(k + 1)
             dangling = stats["dangling_rank"]
+            since_mix.append(state)
             k += 1
             used += 1
             bound = c / (1.0 - c) * (stats["delta"] or 0.0)
@@ -520,6 +575,14 @@ class RankRun:
         self.iterations_used = used
         return used
 
+    def _mixed(self, states: list[DataFrame]) -> DataFrame:
+        """The best mix of successive stationary states, as a state to go on from."""
+        changes = [s.select("id", F.col("rank").alias("value"), (F.col("rank") - F.col("prev")).alias("lack")) for s in states]
+        best = mixed(states, mix_shares(changes), ["rank"]).withColumnRenamed("rank", "mixed")
+        # No vertex can have less than its share of the teleport.
+        rank = F.greatest("mixed", F.lit(self.teleport) * F.col("seed"))
+        return states[-1].drop("rank", "prev").join(best, "id").withColumn("rank", rank).withColumn("prev", F.lit(None).cast("double"))
+
     def _dangling_seed_share(self) -> float:
         if not hasattr(self, "_dss"):
             row = self.graph.vertices.agg(

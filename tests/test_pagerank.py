@@ -133,6 +133,18 @@ def test_stationary_matches_linear_solve(spark, scratch):
         assert abs(got[k] - v) <= max(1e-6 * v, 1e-12)
 
 
+def test_rank_that_circles_settles_in_few_iterations(spark, scratch):
+    # Groups without a way out (1 alone, 2-3, 4-5-6) keep 99% of what is lacking in every iteration.
+    links = [(1, 1), (2, 3), (3, 2), (4, 5), (5, 6), (6, 4), (7, 1), (7, 2), (7, 4), (8, 7), (9, 7), (8, 10)]
+    exact = numpy_stationary(*np.array(links).T)
+    graph = build_link_graph(spark.createDataFrame(links, "src long, dst long"), store_path=f"{scratch}/graph")
+    run = open_run(spark, f"{scratch}/state", graph, model="stationary")
+    assert run.converge(max_iterations=60) == run.last_committed()
+    got = ranks_dict(run.ranks())
+    for k, v in exact.items():
+        assert abs(got[k] - v) <= 1e-6 * v
+
+
 RANK_JOBS = [
     (lr.pagerank_deferred, lr.PAGERANK_DEFERRED_SQL),
     (lr.pagerank_drop_dangling, lr.PAGERANK_DROP_DANGLING_SQL),
