@@ -145,6 +145,18 @@ def test_rank_that_circles_settles_in_few_iterations(spark, scratch):
         assert abs(got[k] - v) <= 1e-6 * v
 
 
+def test_trust_that_circles_settles_in_few_iterations(spark, scratch):
+    links = [(1, 1), (2, 3), (3, 2), (7, 1), (7, 2), (8, 7), (9, 7), (8, 10)]
+    exact = numpy_stationary(*np.array(links).T, seeds=[8])
+    seeds = spark.createDataFrame([(8,)], "id long")
+    graph = build_link_graph(spark.createDataFrame(links, "src long, dst long"), store_path=f"{scratch}/graph", seeds=seeds)
+    run = open_run(spark, f"{scratch}/state", graph, model="stationary")
+    run.converge(max_iterations=60, abs_tol=5e-13)
+    got = ranks_dict(run.ranks())
+    for k, v in exact.items():
+        assert abs(got[k] - v) <= max(1e-6 * v, 1e-12)
+
+
 RANK_JOBS = [
     (lr.pagerank_deferred, lr.PAGERANK_DEFERRED_SQL),
     (lr.pagerank_drop_dangling, lr.PAGERANK_DROP_DANGLING_SQL),
