@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from hostlens.operators import related_queries as related
 from hostlens.operators.bursts import burst_days, query_bursts
 from hostlens.operators.related_queries import query_opportunities, related_queries
 
@@ -31,6 +32,25 @@ def test_related_queries_match_all_pairs(spark):
     assert len(found) == len(want) > 100
 
 
+def test_candidates_are_compared_in_bounded_portions(monkeypatch):
+    monkeypatch.setattr(related, "CANDIDATES", 64)
+    monkeypatch.setattr(related, "DIGEST_BYTES", 4096)
+    draw = np.random.default_rng(3)
+    topics = [draw.choice(4000, 150, replace=False) for _ in range(8)]
+    sets = [np.unique(np.concatenate([draw.choice(topics[i % 8], n), draw.choice(4000, n // 8)])) for i, n in enumerate(draw.integers(1, 250, 160))]
+    first = np.arange(160) < 100
+    portions = list(related._candidates(sets, np.array([len(s) for s in sets]), first, ~first, 2, 30))
+    assert len(portions) > 100 and max(len(a) for a, _ in portions) <= 64
+    for one, other in ((first, ~first), (first | True, first | True)):
+        want = set()
+        for i, j in itertools.combinations(range(160), 2):
+            shared, either = len(np.intersect1d(sets[i], sets[j])), len(np.union1d(sets[i], sets[j]))
+            if one[i] and other[j] and shared >= 2 and 10 * shared >= 3 * either:
+                want.add((i, j, shared, either))
+        found = [tuple(map(int, row)) for row in zip(*related.similar_sets(sets, one, other, 2, 30))]
+        assert set(found) == want and len(found) == len(want) > 50
+
+
 def cost_of(states, clicks, totals):
     """Cost of a sequence of states as the model defines it."""
     p, cost, before = sum(clicks) / sum(totals), 0.0, 0
