@@ -154,9 +154,8 @@ def query_opportunities(counts: DataFrame, top: int = 20) -> DataFrame:
     on all hosts). The order is by likelihood times clicks.
     """
     pairs = related_queries(counts)
-    ways = pairs.selectExpr("query_a AS query", "query_b AS near", "similarity").unionByName(
-        pairs.selectExpr("query_b AS query", "query_a AS near", "similarity")
-    )
+    both = F.array(*[F.struct(F.col(x).alias("query"), F.col(y).alias("near"), "similarity") for x, y in (("query_a", "query_b"), ("query_b", "query_a"))])
+    ways = pairs.select(F.inline(both))
     known = counts.where("host is not null and query is not null").select("host", "query")
     wrong = F.sum(F.log1p(-F.least("similarity", F.lit(0.999))))
     proposed = known.join(ways, "query").groupBy("host", F.col("near").alias("proposal")).agg(

@@ -113,3 +113,10 @@ def test_hidden_queries_of_a_topic_are_proposed(spark):
     assert len(proposed & hidden) >= 0.9 * len(hidden)
     assert len(proposed & hidden) >= 0.9 * len(proposed)
     assert all(0 < r.likelihood < 1 and r.closest_query != r.query for r in found)
+
+
+def test_proposals_find_related_queries_once(spark, capsys):
+    rows = [(f"h{host}", f"q{query}", 1) for host in range(6) for query in range(4) if host != query]
+    query_opportunities(spark.createDataFrame(rows, "host string, query string, clicks long")).explain("simple")
+    plan = capsys.readouterr().out
+    assert sum("shared_hosts" in line or "either" in line for line in plan.splitlines() if "FileScan" in line) == 1
