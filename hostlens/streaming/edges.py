@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hostlens.sources.edges import MALFORMED, VALID, classify_edge_lines
+from hostlens.sources.edges import edge_line_rejects, read_edge_list
 from hostlens.streaming.common import BatchTable
 
 PAIR_SCHEMA = "src bigint, dst bigint, lines bigint"
@@ -18,55 +18,32 @@ REJECT_SCHEMA = "file_name string, line_no bigint, line string"
 class InDegreeStream:
     """Running line counts per (src, dst) pair; malformed lines quarantined.
 
-    The pair counts live in the state store; each batch writes the pairs it
-    changed. In-degrees (by lines and by distinct sources) and the vertex
-    set follow from the latest pair counts.
+    Every batch adds the pairs it counted, so nothing is kept in memory between batches.
+    In-degrees (by lines and by distinct sources) and the vertex
+    set follow from the sums.
     """
 
     root: str
 
     @property
-    def pairs(self) -> BatchTable:
-        return BatchTable(f"{self.root}/pairs", PAIR_SCHEMA)
+    def added(self) -> BatchTable:
+        return BatchTable(f"{self.root}/added", PAIR_SCHEMA)
 
     @property
     def quarantine(self) -> BatchTable:
-        return BatchTable(f"{self.root}/quarantine", REJECT_SCHEMA)
+        return BatchTable(f"{self.root}/rejects", REJECT_SCHEMA)
 
     def start(self, raw_stream: DataFrame, trigger: dict | None = None):
-        classified = classify_edge_lines(raw_stream)
-        pairs = (
-            classified.where(F.col("kind") == VALID)
-            .select(F.col("src_text").cast("long").alias("src"), F.col("dst_text").cast("long").alias("dst"))
-            .groupBy("src", "dst")
-            .agg(F.count(F.lit(1)).alias("lines"))
-        )
-
-        def write_pairs(changed: DataFrame, batch_id: int) -> None:
-            self.pairs.write(changed, batch_id)
-
-        def write_rejects(batch: DataFrame, batch_id: int) -> None:
-            rejects = classify_edge_lines(batch).where(F.col("kind") == MALFORMED).select("file_name", "line_no", "line")
-            self.quarantine.write(rejects, batch_id)
+        def write_batch(batch: DataFrame, batch_id: int) -> None:
+            pairs = read_edge_list(batch).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("lines"))
+            self.added.write(pairs, batch_id)
+            self.quarantine.write(edge_line_rejects(batch), batch_id)
 
-        trig = trigger or {"availableNow": True}
-        q1 = (
-            pairs.writeStream.outputMode("update")
-            .foreachBatch(write_pairs)
-            .option("checkpointLocation", f"{self.root}/_checkpoint_pairs")
-            .trigger(**trig)
-            .start()
-        )
-        q2 = (
-            raw_stream.writeStream.foreachBatch(write_rejects)
-            .option("checkpointLocation", f"{self.root}/_checkpoint_rejects")
-            .trigger(**trig)
-            .start()
-        )
-        return [q1, q2]
+        writer = raw_stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", f"{self.root}/_checkpoint")
+        return writer.trigger(**(trigger or {"availableNow": True})).start()
 
     def in_degrees(self, spark: SparkSession) -> DataFrame:
-        pairs = self.pairs.latest(spark, ["src", "dst"])
+        pairs = self.added.read(spark).groupBy("src", "dst").agg(F.sum("lines").alias("lines"))
         zero = F.lit(0).cast("long")
         ends = pairs.select(F.col("src").alias("id"), zero.alias("in_lines"), zero.alias("in_distinct")).unionByName(
             pairs.select(F.col("dst").alias("id"), F.col("lines").alias("in_lines"), F.lit(1).cast("long").alias("in_distinct"))
