@@ -111,6 +111,18 @@ def test_core_numbers_match_peeling(spark, tangle):
     assert {r.id: r.core for r in structure.core_numbers(edge_frame(spark, tangle)).collect()} == want
 
 
+def test_core_numbers_read_the_pairs_once(spark, tangle, monkeypatch):
+    store, reads = structure._stored, []
+
+    def noted(frame, path):
+        reads.append(any("/pairs/" in file for file in frame.inputFiles()))
+        return store(frame, path)
+
+    monkeypatch.setattr(structure, "_stored", noted)
+    structure.core_numbers(edge_frame(spark, tangle))
+    assert len(reads) > 3 and sum(reads) <= 1
+
+
 def test_reach_is_close_to_a_plain_search(spark, tangle):
     targets = {}
     for a, b in tangle:
