reciprocal_link_ratio: move links with digests of hosts instead of their names

Symptom: the share of returned links shuffled 143 MB for tables of 20 MB.
Evidence: the grouping by pair of hosts wrote 49 MB and the one by host 25 MB, mostly host names that went along with every link. Rows of the latter also held hosts without links that way, which add nothing.
Fix: links carry a 64-bit digest of each host, and names join at the end. Hosts are grouped by digest first, and another seed is taken if two share one, so results stay exact. Sides without links are left out before the last grouping.
Effect: at 1 GB of input CPU 420 -> 360 s, shuffle 1.51 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.14 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 377 -> 277 MB; at 6 GB of input CPU 1455 -> 1122 s, shuffle 9.78 -> 6.12 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.86 GB, longest task 40 -> 28 s, peak JVM execution memory of a task 776 -> 856 MB; with hot keys, at 1 GB of input CPU 380 -> 358 s, shuffle 1.51 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.14 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 377 -> 277 MB.

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import itertools
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hostlens.operators.graph import edge_pairs
@@ -16,26 +19,41 @@ def host_links(edges: DataFrame, hosts: DataFrame) -> DataFrame:
     return edge_pairs(edges).join(sources, "src").join(targets, "dst").where("from_host <> to_host")
 
 
-def reciprocal_link_ratio(edges: DataFrame, hosts: DataFrame) -> DataFrame:
-    """Per host: links to other hosts, how many of them the target host returns, and the share."""
+def _seeded_digest(host: Column, seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), host)
+
+
+def reciprocal_link_ratio(
+    edges: DataFrame, hosts: DataFrame, digest: Callable[[Column, int], Column] = _seeded_digest
+) -> DataFrame:
+    """Per host: links to other hosts, how many of them the target host returns, and the share.
+
+    Links carry a digest of each host, which is shorter than its name. Another seed is
+    taken when two hosts share a digest; ``digest(host, seed)`` must differ by seed.
+    """
+    named = hosts.where("host is not null")
+    for seed in itertools.count():
+        key = digest(F.col("host"), seed)
+        every = named.groupBy(key.alias("key")).agg(F.min("host").alias("host"), F.max("host").alias("last"))
+        if every.where("host <> last").isEmpty():
+            break
     forward = F.col("from_host") < F.col("to_host")
-    both = host_links(edges, hosts).groupBy(
+    both = host_links(edges, named.select("id", key.alias("host"))).groupBy(
         F.least("from_host", "to_host").alias("a"), F.greatest("from_host", "to_host").alias("b")
     ).agg(
         F.coalesce(F.sum(F.when(forward, F.col("lines"))), F.lit(0)).alias("ab"),
         F.coalesce(F.sum(F.when(~forward, F.col("lines"))), F.lit(0)).alias("ba"),
     )
     sides = F.array(
-        F.struct(F.col("a").alias("host"), F.col("ab").alias("links"), F.col("ba").alias("back")),
-        F.struct(F.col("b").alias("host"), F.col("ba").alias("links"), F.col("ab").alias("back")),
+        F.struct(F.col("a").alias("key"), F.col("ab").alias("links"), F.col("ba").alias("back")),
+        F.struct(F.col("b").alias("key"), F.col("ba").alias("links"), F.col("ab").alias("back")),
     )
-    linked = both.select(F.inline(sides)).groupBy("host").agg(
+    linked = both.select(F.inline(sides)).where("links > 0").groupBy("key").agg(
         F.sum("links").alias("out_links"),
         F.sum(F.when(F.col("back") > 0, F.col("links")).otherwise(0)).alias("returned_links"),
     )
-    every = hosts.where("host is not null").select("host").distinct().join(linked, "host", "left").na.fill(0)
     ratio = F.when(F.col("out_links") > 0, F.col("returned_links") / F.col("out_links"))
-    return every.select("host", "out_links", "returned_links", ratio.alias("ratio"))
+    return every.join(linked, "key", "left").na.fill(0).select("host", "out_links", "returned_links", ratio.alias("ratio"))
 
 
 def backlinks(edges: DataFrame, hosts: DataFrame, ranks: DataFrame) -> DataFrame:

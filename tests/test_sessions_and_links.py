@@ -1,8 +1,10 @@
 """Hand-worked examples for sessions, query standings, host links and components. All inputs are made up."""
 
 import datetime as dt
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from hostlens.operators.clicks import keyword_competition, query_click_trend
 from hostlens.operators.components import connected_components
@@ -71,6 +73,31 @@ def test_links_between_hosts(spark):
     assert links == {("b", "a"): (2, 0.2), ("a", "b"): (1, 0.1), ("c", "a"): (1, 0.1)}
 
 
+def test_returned_links_of_odd_rows(spark):
+    # Vertex 2 is there twice, vertex 3 belongs to two hosts, and one host has no vertex.
+    mapped = [(1, "a"), (2, "b"), (2, "b"), (3, "c"), (3, "a"), (None, "lost"), (4, None), (5, ""), (6, "A")]
+    hosts = spark.createDataFrame(mapped, "id long, host string")
+    lines = [(1, 2), (2, 1), (2, 1), (3, 2), (1, 3), (5, 1), (1, 5), (6, 1), (4, 1), (None, 1), (1, None), (9, 1)]
+    edges = spark.createDataFrame(lines, "src long, dst long")
+    links = Counter((a, b) for s, d in lines for i, a in mapped for j, b in mapped if None not in (s, d, a, b) and (s, d) == (i, j) and a != b)
+    want = {}
+    for host in {h for _, h in mapped if h is not None}:
+        out = sum(n for (a, _), n in links.items() if a == host)
+        back = sum(n for (a, b), n in links.items() if a == host and (b, a) in links)
+        want[host] = (out, back, back / out if out else None)
+    same_at_first = lambda host, seed: F.xxhash64(F.lit(seed), F.when(F.lit(seed > 0), host).otherwise(F.left(host, F.lit(0))))
+    for found in (reciprocal_link_ratio(edges, hosts), reciprocal_link_ratio(edges, hosts, same_at_first)):
+        assert sorted((r.host, tuple(r)[1:]) for r in found.collect()) == sorted(want.items())
+    assert reciprocal_link_ratio(edges, hosts.limit(0)).count() == 0
+
+
+def test_links_are_moved_without_host_names(spark):
+    edges = spark.createDataFrame([(1, 2)], "src long, dst long")
+    plan = reciprocal_link_ratio(edges, spark.createDataFrame([(1, "a"), (2, "b")], "id long, host string"))._jdf.queryExecution().optimizedPlan()
+    joined = [line for line in plan.toString().splitlines() if "from_host" in line and " AS from_host" in line]
+    assert joined and all("xxhash64(" in line for line in joined)
+
+
 def test_components_of_a_long_path_and_a_star(spark):
     path = [(i, i + 1) for i in range(10, 60)]
     star = [(100 + i, 100) for i in range(1, 50)]
